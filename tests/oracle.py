@@ -31,12 +31,14 @@ def _norm(v, digits):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
