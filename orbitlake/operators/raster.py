@@ -32,8 +32,12 @@ _XML_SCHEMA = (
 
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """One row per block key (repeated rows are identical copies)."""
-    return blocks.dropDuplicates(BLOCK_KEY)
+    """One row per block key.
+
+    Repeated block rows are identical copies, so whole-row ``distinct`` removes them with a
+    hash aggregate (partial on the map side) instead of sorting the pixel arrays.
+    """
+    return blocks.distinct()
 
 
 # ---------------------------------------------------------------- product metadata
