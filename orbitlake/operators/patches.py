@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from orbitlake.functions import geo, names, raster as rf, times
 from orbitlake.operators import raster
+from orbitlake.session import shared_dir
 
 PATCH_BANDS = ("B04", "B08", "B11", "B12")
 PATCH_KEY = ["product_name", "patch_row", "patch_col"]
@@ -217,6 +218,7 @@ def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, max_iteratio
     iterative minimum-label propagation until no label changes, with lineage cut by
     checkpointing each round.
     """
+    shared_dir(kept.sparkSession)
     x0, y0, L = _footprint(size)
     p = kept.select(*PATCH_KEY, "epsg", x0.alias("x0"), y0.alias("y0")).withColumn(
         "pkey", F.concat_ws(":", "product_name", F.col("patch_row").cast("string"),

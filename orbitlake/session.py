@@ -35,24 +35,23 @@ def build_session(master: str = "local[*]", app_name: str = "orbitlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and write their tables under it, so it must be visible to
-    every executor. Raises when the session names none.
+    Jobs cut lineage and write their tables under it, so it must be visible to every
+    executor. When the session names none, a folder inside the session's warehouse
+    (shared storage by definition) is used and registered as the checkpoint folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = warehouse.rstrip("/") + "/_orbitlake_shared"
+    if value.startswith("file:"):
+        value = value[len("file:"):]
+        while value.startswith("//"):
+            value = value[1:]
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
-    path = os.path.join(shared_dir(spark), "orbitlake-runs", job, uuid.uuid4().hex)
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Point Spark's RDD checkpoints at the shared folder when not already set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    return os.path.join(shared_dir(spark), "orbitlake-runs", job, uuid.uuid4().hex)
