@@ -51,3 +51,102 @@ def dataset_metrics(spark: SparkSession, data_dir: str, size: int = SIZE) -> Dat
 def tile_coverage(spark: SparkSession, data_dir: str, size: int = SIZE) -> DataFrame:
     """Tiles contributing patches, with patch and kept counts."""
     return patches.tile_coverage(patch_quality(spark, data_dir, size))
+
+
+# ---------------------------------------------------------------- writes
+
+def write_patches(split_patches: DataFrame, out_path: str, run_id: str) -> DataFrame:
+    """Write split patches partitioned by tile and month, clustered for selective reads.
+
+    Rows are shuffled by (tile_id, year_month) so each partition folder is written by few
+    tasks, sorted within partitions by split, product and position so Parquet min/max
+    statistics let readers skip row groups; every row carries the run id.
+    """
+    rows = (split_patches.withColumn("year_month", F.date_format("acquisition_date", "yyyy-MM"))
+            .withColumn("run_id", F.lit(run_id)))
+    (rows.repartition("tile_id", "year_month")
+     .sortWithinPartitions("split", "product_name", "patch_row", "patch_col")
+     .write.mode("append").partitionBy("tile_id", "year_month").parquet(out_path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(out_path).filter(F.col("run_id") == run_id)
+
+
+def _split_with_bands(spark, data_dir, size, cell_m):
+    t = Tables(spark, data_dir)
+    a = patches.assemble_patches(t.band_blocks, t.band_grids, t.product_xml, size, True).checkpoint()
+    kept = a.join(patches.patch_quality(a, size).filter("kept").select(*patches.PATCH_KEY),
+                  patches.PATCH_KEY, "left_semi")
+    split = patches.spatial_split(kept, size, cell_m)
+    return patches.make_patches(a, size).join(split, patches.PATCH_KEY)
+
+
+def patch_write(spark: SparkSession, data_dir: str, size: int = SIZE, cell_m: float = 10000.0,
+                run_id: str = "interactive", out_path: str | None = None) -> DataFrame:
+    """Write kept, split patches by tile and month; report patches per (tile, month, split)."""
+    from orbitlake.session import new_run_dir
+    import os
+
+    path = out_path or os.path.join(new_run_dir(spark, "patch_write"), "patches")
+    written = write_patches(_split_with_bands(spark, data_dir, size, cell_m), path, run_id)
+    return written.groupBy("tile_id", "year_month", "split").agg(F.count(F.lit(1)).alias("n_patches"))
+
+
+def gold_patch_dataset(spark: SparkSession, data_dir: str, size: int = SIZE, cell_m: float = 10000.0,
+                       run_id: str = "interactive", out_path: str | None = None) -> DataFrame:
+    """Training dataset: patches of catalogued, fetched scenes that pass quality, split by ground cell.
+
+    Only products that some area catalogues and that were fetched successfully feed the
+    dataset; the written rows (partitioned by tile and month, stamped with the run id) are
+    returned with the areas each patch's scene serves.
+    """
+    from orbitlake.operators import catalog
+    from orbitlake.session import new_run_dir
+    import os
+
+    t = Tables(spark, data_dir)
+    rows = catalog.catalogue_rows(catalog.parse_items(t.stac_items), t.search_areas)
+    fetched = rows.join(catalog.ingested_set(t.ingestion_log), "id", "left_semi")
+    areas = fetched.groupBy(F.col("id").alias("product_name")).agg(F.array_sort(F.collect_set("aoi_id")).alias("aoi_ids"))
+    ds = _split_with_bands(spark, data_dir, size, cell_m).join(areas, "product_name")
+    path = out_path or os.path.join(new_run_dir(spark, "gold_patch_dataset"), "patches")
+    return write_patches(ds, path, run_id)
+
+
+LINEAGE_DEFAULTS = {"patch_size": SIZE, "stride": SIZE, "max_invalid_share": 0.2, "cell_m": 10000.0,
+                    "split_ratios": [70, 15, 15], "invalid_classes": [0, 1, 2, 3, 7, 8, 9, 10, 11]}
+
+
+def dataset_lineage(spark: SparkSession, data_dir: str, run_id: str = "interactive", params: dict | None = None,
+                    lineage_path: str | None = None) -> DataFrame:
+    """Record a dataset build and answer which scenes, dates and thresholds fed it.
+
+    The build's parameters are stored as JSON with a dataset version: a hash of the
+    parameters and an order-independent digest (bit-xor of 64-bit hashes) of the scene
+    set, so two builds over the same scenes and settings share a version. One lineage row
+    per scene gives its sensing date, grid and the latest successful processing
+    configuration; rows are appended to the lineage table and the run's rows returned.
+    """
+    import json
+    import os
+
+    from orbitlake.functions import names
+    from orbitlake.session import new_run_dir
+
+    p = dict(LINEAGE_DEFAULTS, **(params or {}))
+    t = Tables(spark, data_dir)
+    scenes = t.band_grids.filter(F.col("band") == "B04").select("product_name", "epsg").distinct()
+    runs = t.silver_runs.filter(F.col("status") == "success").groupBy("product_name").agg(
+        F.max_by("config_hash", "processed_at").alias("config_hash"), F.max("processed_at").alias("processed_at"))
+    rows = scenes.join(runs, "product_name", "left").select(
+        F.lit(run_id).alias("run_id"), "product_name", names.mgrs_tile(F.col("product_name")).alias("tile_id"),
+        names.sensing_date(F.col("product_name")).alias("acquisition_date"), "epsg", "config_hash", "processed_at")
+    digest = rows.agg(F.bit_xor(F.xxhash64("product_name")).alias("d"), F.count(F.lit(1)).alias("n_scenes"))
+    params_json = json.dumps(p, sort_keys=True)
+    version = F.sha2(F.concat(F.lit(params_json), F.lit("|"), F.col("d").cast("string")), 256)
+    build = digest.select(F.lit(run_id).alias("run_id"), F.lit(params_json).alias("params"),
+                          version.alias("dataset_version"), "n_scenes", F.current_timestamp().alias("built_at"))
+    base = lineage_path or new_run_dir(spark, "dataset_lineage")
+    build.write.mode("append").parquet(os.path.join(base, "builds"))
+    b = spark.read.parquet(os.path.join(base, "builds")).filter(F.col("run_id") == run_id)
+    rows.join(b.select("run_id", "dataset_version", "params"), "run_id").write.mode("append").parquet(
+        os.path.join(base, "scenes"))
+    return spark.read.parquet(os.path.join(base, "scenes")).filter(F.col("run_id") == run_id)
