@@ -201,3 +201,11 @@ def read_band_blocks(spark: SparkSession, data_dir: str, block_px_10m: int = 24)
         F.lit(None).cast("array<int>").alias("block_dn"), "status")
     return out.unionByName(failed).withColumnsRenamed(
         {"block_height": "height", "block_width": "width", "block_dn": "dn"})
+
+
+def reproject(spark: SparkSession, data_dir: str, target_epsg: int = 32719) -> DataFrame:
+    """Every product's bands on one target UTM zone at 10 m, nearest neighbour."""
+    from orbitlake.operators import reproject as rp
+
+    t = Tables(spark, data_dir)
+    return rp.reproject(t.band_blocks, t.band_grids, target_epsg)

@@ -103,3 +103,32 @@ def test_approx_quantile_ranks(spark, sf001):
         hi = n - v[::-1].index(got["p50"])
         target = math.ceil(0.5 * n)
         assert lo - max(1, 0.01 * n) <= target <= hi + max(1, 0.01 * n)
+
+
+def test_reproject_pixels_follow_exact_projection(spark, sf001):
+    from orbitlake.plans import silver_jobs as sj
+
+    out = sj.reproject(spark, sf001, target_epsg=32719)
+    grids = Tables(spark, sf001).band_grids.filter("band = 'B04'").dropDuplicates(["product_name"])
+    moved = grids.filter("epsg != 32719").limit(1).collect()[0]
+    blk = out.filter((F.col("product_name") == moved["product_name"]) & (F.col("band") == "B04")
+                     & (F.size(F.filter("dn", lambda x: x.isNotNull())) > 100)).limit(1).collect()[0]
+    src = {(b["block_row"], b["block_col"]): b for b in Tables(spark, sf001).band_blocks.filter(
+        (F.col("product_name") == moved["product_name"]) & (F.col("band") == "B04")).collect()}
+    pts = []
+    for k in (0, 37, 300, blk["height"] * blk["width"] - 1):
+        r, c = divmod(k, blk["width"])
+        x = blk["origin_x"] + (blk["block_col"] * 24 + c + 0.5) * 10
+        y = blk["origin_y"] - (blk["block_row"] * 24 + r + 0.5) * 10
+        pts.append((k, x, y))
+    df = spark.createDataFrame(pts, "k int, x double, y double")
+    ll = geo.utm_to_lonlat(F.col("x"), F.col("y"), F.lit(32719))
+    df = df.withColumn("s", geo.lonlat_to_utm(ll["lon"], ll["lat"], F.lit(moved["epsg"])))
+    for row in df.collect():
+        px = math.floor((row["s"]["easting"] - moved["origin_x"]) / 10)
+        py = math.floor((moved["origin_y"] - row["s"]["northing"]) / 10)
+        b = src.get((py // 24, px // 24))
+        expect = None
+        if 0 <= px < moved["width"] and 0 <= py < moved["height"] and b is not None and b["dn"] is not None:
+            expect = b["dn"][(py % 24) * b["width"] + px % 24]
+        assert blk["dn"][row["k"]] == expect
