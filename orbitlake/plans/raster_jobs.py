@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.operators import catalog, raster
+from orbitlake.plans.catalog_jobs import CATALOGUE_CTE_SQL
 from orbitlake.sources.tables import Tables
 
 
@@ -183,3 +184,170 @@ SELECT a.product_name, a.block_row, a.block_col, a.height, a.width,
 FROM r a JOIN r n ON a.product_name = n.product_name AND a.block_row = n.block_row AND a.block_col = n.block_col
  AND a.band = 'B04' AND n.band = 'B08' AND a.height = n.height AND a.width = n.width
 """
+
+_TILE_OF_PRODUCT = "list_filter(string_split(replace(product_name, '.SAFE', ''), '_'), lambda x: x LIKE 'T%' AND length(x) = 6)[1]"
+_SENSING_DATE = r"CAST(strptime(regexp_extract(product_name, '(\d{8})T\d{6}', 1), '%Y%m%d') AS DATE)"
+_INVALID = "(0, 1, 2, 3, 7, 8, 9, 10, 11)"
+
+
+def _refl_sql(b: str, k: str) -> str:
+    return (f"CASE WHEN {b}.dn[{k} + 1] = {b}.nodata OR {b}.dn[{k} + 1] = {b}.saturated THEN NULL "
+            f"ELSE ({b}.dn[{k} + 1] + {b}.add_offset) / {b}.quantification END")
+
+
+NDVI_MONTHLY_SQL = "WITH " + CALIBRATION_CTE_SQL + f""",
+r AS (SELECT b.*, c.add_offset, c.quantification, c.nodata, c.saturated
+      FROM blk b JOIN cal c USING (product_name, band) WHERE b.dn IS NOT NULL),
+s AS (SELECT product_name, block_row, block_col, width AS sw, dn AS scl FROM blk WHERE band = 'SCL' AND dn IS NOT NULL),
+pairs AS (
+  SELECT a.product_name, a.width, a.dn AS adn, a.add_offset AS ao, a.quantification AS aq, a.nodata AS an, a.saturated AS asat,
+         n.dn AS ndn, n.add_offset AS no_, n.quantification AS nq, n.nodata AS nn, n.saturated AS nsat, s.sw, s.scl
+  FROM r a JOIN r n ON a.product_name = n.product_name AND a.block_row = n.block_row AND a.block_col = n.block_col
+   AND a.band = 'B04' AND n.band = 'B08' AND a.height = n.height AND a.width = n.width
+  JOIN s ON s.product_name = a.product_name AND s.block_row = a.block_row AND s.block_col = a.block_col),
+px AS (
+  SELECT product_name, k,
+    CASE WHEN adn[k + 1] = an OR adn[k + 1] = asat THEN NULL ELSE (adn[k + 1] + ao) / aq END AS red,
+    CASE WHEN ndn[k + 1] = nn OR ndn[k + 1] = nsat THEN NULL ELSE (ndn[k + 1] + no_) / nq END AS nir,
+    scl[((k // width) // 2) * sw + (k % width) // 2 + 1] AS cls
+  FROM (SELECT *, unnest(range(len(adn))) AS k FROM pairs)),
+v AS (SELECT product_name, CASE WHEN red + nir <> 0 THEN (nir - red) / (red + nir) END AS ndvi, cls FROM px)
+SELECT {_TILE_OF_PRODUCT} AS tile_id, strftime({_SENSING_DATE}, '%Y-%m') AS month,
+       count(*) AS n_pixels, avg(ndvi) AS mean_ndvi, count(DISTINCT product_name) AS products
+FROM v WHERE ndvi IS NOT NULL AND cls IS NOT NULL AND cls NOT IN {_INVALID}
+GROUP BY ALL
+"""
+
+_USABLE_CTE_SQL = f""",
+vg AS ({VALIDATE_GRIDS_SQL}),
+ok AS (SELECT product_name FROM vg WHERE verdict = 'ok' AND product_name IN (SELECT product_name FROM docs)),
+g04 AS (SELECT DISTINCT ON (product_name) product_name, epsg, origin_x, origin_y, width, height
+        FROM band_grids WHERE band = 'B04')
+"""
+
+TEMPORAL_COMPOSITE_SQL = "WITH " + CALIBRATION_CTE_SQL + _USABLE_CTE_SQL + f""",
+r AS (SELECT b.*, c.add_offset, c.quantification, c.nodata, c.saturated
+      FROM blk b JOIN cal c USING (product_name, band) WHERE b.dn IS NOT NULL AND b.product_name IN (SELECT product_name FROM ok)),
+s AS (SELECT product_name, block_row, block_col, width AS sw, dn AS scl FROM blk WHERE band = 'SCL' AND dn IS NOT NULL),
+px AS (
+  SELECT r.product_name, r.band, r.block_row, r.block_col, k,
+    CASE WHEN r.dn[k + 1] = r.nodata OR r.dn[k + 1] = r.saturated THEN NULL
+         ELSE (r.dn[k + 1] + r.add_offset) / r.quantification END AS refl,
+    CASE WHEN r.band IN ('B04', 'B08') THEN s.scl[((k // r.width) // 2) * s.sw + (k % r.width) // 2 + 1]
+         ELSE s.scl[k + 1] END AS cls
+  FROM (SELECT *, unnest(range(len(dn))) AS k FROM r) r
+  LEFT JOIN s ON s.product_name = r.product_name AND s.block_row = r.block_row AND s.block_col = r.block_col),
+u AS (SELECT g.epsg, g.origin_x, g.origin_y, g.width, g.height,
+             year({_SENSING_DATE.replace('product_name', 'px.product_name')}) || '-Q' || quarter({_SENSING_DATE.replace('product_name', 'px.product_name')}) AS quarter,
+             px.band, px.block_row, px.block_col, px.k,
+             CASE WHEN cls IS NOT NULL AND cls NOT IN {_INVALID} THEN refl END AS v
+      FROM px JOIN g04 g ON g.product_name = px.product_name),
+per AS (SELECT epsg, origin_x, origin_y, width, height, quarter, band, block_row, block_col, k,
+               CAST(count(v) AS INTEGER) AS n, CAST(avg(v) AS FLOAT) AS m
+        FROM u GROUP BY ALL)
+SELECT epsg, origin_x, origin_y, quarter, band, block_row, block_col,
+       list(n ORDER BY k) AS n_used, list(m ORDER BY k) AS mean
+FROM per GROUP BY epsg, origin_x, origin_y, width, height, quarter, band, block_row, block_col
+"""
+
+SCENE_QA_CTE_SQL = CALIBRATION_CTE_SQL + _USABLE_CTE_SQL + f""",
+products AS (SELECT DISTINCT product_name FROM band_grids),
+meta AS (SELECT product_name,
+           nullif(trim(regexp_extract(xml, '<PROCESSING_BASELINE>([^<]*)<', 1)), '') AS baseline FROM docs),
+offs AS (SELECT product_name, map_from_entries(list({{'key': band, 'value': add_offset}})) AS offsets FROM cal GROUP BY product_name),
+sclpx AS (
+  SELECT b.product_name, b.res_m, b.block_row, b.block_col, b.width, k, b.dn[k + 1] AS cls, g.width AS W, g.height AS H
+  FROM (SELECT *, unnest(range(len(dn))) AS k FROM blk WHERE band = 'SCL' AND dn IS NOT NULL) b
+  JOIN g04 g ON g.product_name = b.product_name),
+valid AS (
+  SELECT product_name, sum(
+    greatest(least(((block_row * (240 // res_m) + k // width) * (res_m // 10)) + res_m // 10, H)
+             - (block_row * (240 // res_m) + k // width) * (res_m // 10), 0)
+  * greatest(least(((block_col * (240 // res_m) + k % width) * (res_m // 10)) + res_m // 10, W)
+             - (block_col * (240 // res_m) + k % width) * (res_m // 10), 0)) AS valid_px
+  FROM sclpx WHERE cls IS NOT NULL AND cls NOT IN {_INVALID} GROUP BY product_name),
+bstat AS (
+  SELECT product_name, band, avg(v) FILTER (WHERE v NOT IN (0, 65535)) AS mean_dn
+  FROM (SELECT product_name, band, unnest(dn) AS v FROM blk WHERE band IN ('B04', 'B08', 'B11', 'B12') AND dn IS NOT NULL)
+  GROUP BY ALL),
+means AS (SELECT s.product_name, map_from_entries(list({{'key': s.band, 'value': (s.mean_dn + c.add_offset) / c.quantification}})) AS bm
+          FROM bstat s JOIN cal c USING (product_name, band) GROUP BY s.product_name),
+qa AS (
+  SELECT p.product_name,
+    CASE WHEN vg.verdict = 'ok' AND m.product_name IS NOT NULL THEN 'success' ELSE 'failed_permanent' END AS status,
+    (SELECT any_value(res_m) FROM band_grids x WHERE x.product_name = p.product_name AND x.band = 'B04') AS res_m,
+    o.offsets, m.baseline,
+    CASE WHEN g.width IS NOT NULL THEN coalesce(v.valid_px, 0) / (g.width * g.height) END AS valid_fraction,
+    means.bm
+  FROM products p LEFT JOIN vg USING (product_name) LEFT JOIN meta m USING (product_name)
+  LEFT JOIN offs o USING (product_name) LEFT JOIN g04 g USING (product_name)
+  LEFT JOIN valid v USING (product_name) LEFT JOIN means USING (product_name))
+"""
+
+SCENE_QA_SQL = "WITH " + SCENE_QA_CTE_SQL + """
+SELECT product_name, status, res_m, offsets, baseline, valid_fraction, 1 - valid_fraction AS invalid_fraction,
+       CASE WHEN status = 'success' THEN MAP(['B04', 'B08', 'B11', 'B12'], [bm['B04'], bm['B08'], bm['B11'], bm['B12']]) END AS band_means
+FROM qa
+"""
+
+QA_SUMMARY_SQL = "WITH " + SCENE_QA_CTE_SQL + ",\n" + CATALOGUE_CTE_SQL + """
+SELECT c.aoi_id, q.status, count(*) AS n_products, avg(q.valid_fraction) AS mean_valid_fraction
+FROM cat c JOIN qa q ON q.product_name = c.scene_id GROUP BY ALL
+"""
+
+
+def _utm_forward_sql(lon: str, lat: str, epsg: str) -> tuple[str, str]:
+    """Easting and northing SQL of the UTM projection, with sinh/atanh written via exp/ln."""
+    from orbitlake.functions import geo
+
+    e = repr(geo._E)
+
+    def sinh(x):
+        return f"((exp({x}) - exp(-({x}))) / 2)"
+
+    def cosh(x):
+        return f"((exp({x}) + exp(-({x}))) / 2)"
+
+    def atanh(x):
+        return f"(0.5 * ln((1 + ({x})) / (1 - ({x}))))"
+
+    lam = f"(radians({lon}) - radians(({epsg} - CASE WHEN {epsg} >= 32701 THEN 32700 ELSE 32600 END) * 6 - 183))"
+    sphi = f"sin(radians({lat}))"
+    t = sinh(f"{atanh(sphi)} - {e} * {atanh(f'{e} * {sphi}')}")
+    xi_p = f"atan2({t}, cos({lam}))"
+    eta_p = atanh(f"sin({lam}) / sqrt(1 + ({t}) * ({t}))")
+    xi = xi_p
+    eta = eta_p
+    for j, a in enumerate(geo._ALPHA, start=1):
+        xi += f" + {a!r} * sin({2 * j} * {xi_p}) * {cosh(f'{2 * j} * {eta_p}')}"
+        eta += f" + {a!r} * cos({2 * j} * {xi_p}) * {sinh(f'{2 * j} * {eta_p}')}"
+    k = repr(geo.UTM_K0 * geo._A_RECT)
+    easting = f"(500000.0 + {k} * ({eta}))"
+    northing = f"(CASE WHEN {epsg} >= 32701 THEN 10000000.0 ELSE 0.0 END + {k} * ({xi}))"
+    return easting, northing
+
+
+def _aoi_window_sql() -> str:
+    corners = {"a": ("aoi_bbox[1]", "aoi_bbox[2]"), "b": ("aoi_bbox[3]", "aoi_bbox[2]"),
+               "c": ("aoi_bbox[3]", "aoi_bbox[4]"), "d": ("aoi_bbox[1]", "aoi_bbox[4]")}
+    cols = []
+    for name, (lon, lat) in corners.items():
+        e, n = _utm_forward_sql(lon, lat, "g.epsg")
+        cols.append(f"round({e}, 3) AS e_{name}, round({n}, 3) AS n_{name}")
+    return "WITH " + CATALOGUE_CTE_SQL + f""",
+g04 AS (SELECT DISTINCT ON (product_name) * FROM band_grids WHERE band = 'B04'),
+p AS (SELECT c.aoi_id, c.scene_id AS product_name, g.origin_x, g.origin_y, g.width, g.height, {", ".join(cols)}
+      FROM cat c JOIN g04 g ON g.product_name = c.scene_id),
+w AS (SELECT aoi_id, product_name, width, height,
+        CAST(floor((least(e_a, e_b, e_c, e_d) - origin_x) / 10) AS INTEGER) AS col0,
+        CAST(floor((greatest(e_a, e_b, e_c, e_d) - origin_x) / 10) AS INTEGER) AS col1,
+        CAST(floor((origin_y - greatest(n_a, n_b, n_c, n_d)) / 10) AS INTEGER) AS row0,
+        CAST(floor((origin_y - least(n_a, n_b, n_c, n_d)) / 10) AS INTEGER) AS row1 FROM p)
+SELECT aoi_id, product_name,
+  CASE WHEN col0 >= 0 AND col1 < width AND row0 >= 0 AND row1 < height THEN 'ok' ELSE 'failed_permanent' END AS status,
+  row0, col0, row1 - row0 + 1 AS height_px, col1 - col0 + 1 AS width_px
+FROM w
+"""
+
+
+AOI_WINDOW_SQL = _aoi_window_sql()

@@ -12,6 +12,11 @@ CASES = [
     (rj.band_statistics, rj.BAND_STATISTICS_SQL),
     (rj.scl_class_distribution, rj.SCL_CLASS_DISTRIBUTION_SQL),
     (rj.ndvi, rj.NDVI_SQL),
+    (rj.ndvi_monthly, rj.NDVI_MONTHLY_SQL),
+    (rj.temporal_composite, rj.TEMPORAL_COMPOSITE_SQL),
+    (rj.scene_qa, rj.SCENE_QA_SQL),
+    (rj.qa_summary, rj.QA_SUMMARY_SQL),
+    (rj.aoi_window, rj.AOI_WINDOW_SQL),
 ]
 
 
