@@ -49,7 +49,8 @@ def _routed_blocks(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size: in
         "product_name", "epsg", "origin_x", "origin_y", F.col("width").alias("W"), F.col("height").alias("H"))
     cal = raster.product_metadata(xml).select("product_name", "band", "quantification", "add_offset",
                                               "nodata", "saturated")
-    b = raster.distinct_blocks(blocks.filter(F.col("band").isin([*PATCH_BANDS, "SCL"]) & F.col("dn").isNotNull()))
+    # repeated block rows are dropped inside each patch group, so the pixel arrays move once
+    b = blocks.filter(F.col("band").isin([*PATCH_BANDS, "SCL"]) & F.col("dn").isNotNull())
     b = b.join(g, "product_name").join(cal, ["product_name", "band"], "left")
     f = (F.col("res_m") / 10).cast("int")
     r0 = F.col("block_row") * (raster.BLOCK_GROUND_M // 10)
@@ -75,16 +76,24 @@ def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
     schema = T.StructType(fields)
 
     def fn(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
+        rows = table.drop_columns(["dn"]).to_pylist()
+        dn_col = table.column("dn").combine_chunks()
+        offsets = dn_col.offsets.to_numpy()
+        values = dn_col.values.to_numpy(zero_copy_only=False).astype(np.float64)
         first = rows[0]
         pr, pc = first["patch_row"], first["patch_col"]
         top, left = pr * size, pc * size
         bands = {b: np.full((size, size), np.nan, dtype=np.float64) for b in PATCH_BANDS}
         scl = np.full((size, size), -1, dtype=np.int16)
-        for r in rows:
+        seen = set()
+        for i, r in enumerate(rows):
+            key = (r["band"], r["block_row"], r["block_col"])
+            if key in seen:
+                continue
+            seen.add(key)
             f = r["res_m"] // 10
             h, w = r["height"], r["width"]
-            dn = np.asarray(r["dn"], dtype=np.float64).reshape(h, w)
+            dn = values[offsets[i]:offsets[i + 1]].reshape(h, w)
             if f > 1:
                 dn = np.repeat(np.repeat(dn, f, axis=0), f, axis=1)
             br = r["block_row"] * raster.BLOCK_GROUND_M // 10 - top

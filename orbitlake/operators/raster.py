@@ -40,6 +40,60 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.distinct()
 
 
+CELL_KEY = ["product_name", "block_row", "block_col"]
+
+
+def block_cells(blocks: DataFrame, bands) -> DataFrame:
+    """One row per (product, block_row, block_col) with one column per band (struct or NULL).
+
+    All bands' blocks cover the same 240 m of ground, so one shuffle on the cell key both
+    removes repeated block rows and brings every band of a cell together; later joins and
+    aggregations by cell reuse that partitioning. A group holds at most one block per band
+    and its copies. Blocks with NULL dn are left out.
+    """
+    b = blocks.filter(F.col("band").isin(list(bands)) & F.col("dn").isNotNull())
+    piece = F.struct("band", "res_m", "height", "width", "dn")
+    g = b.groupBy(*CELL_KEY).agg(F.array_distinct(F.collect_list(piece)).alias("pieces"))
+    return g.select(*CELL_KEY, *[F.get(F.filter("pieces", _band_is(band)), 0).alias(band.lower())
+                                 for band in bands])
+
+
+def _band_is(band: str):
+    return lambda p: p["band"] == band
+
+
+def calibration_wide(calibration: DataFrame) -> DataFrame:
+    """One row per product with a calibration struct per optical band (NULL when absent)."""
+    c = F.struct("quantification", "add_offset", "nodata", "saturated")
+    g = calibration.groupBy("product_name").agg(F.collect_list(F.struct("band", c.alias("c"))).alias("cs"))
+    return g.select("product_name", *[F.get(F.filter("cs", _band_is(band)), 0)["c"].alias("cal_" + band.lower())
+                                      for band in OPTICAL_BANDS])
+
+
+def refl_array(piece: str, cal: str) -> Column:
+    """Reflectance (double) array of a band piece under its calibration; NULL for special values."""
+    c = F.col(cal)
+    return F.transform(F.col(piece)["dn"], lambda x: F.when((x == c["nodata"]) | (x == c["saturated"]),
+                                                            F.lit(None).cast("double"))
+                       .otherwise((x + c["add_offset"]).cast("double") / c["quantification"]))
+
+
+def scl_array_for(piece: str, scl: str = "scl") -> Column:
+    """Classification array aligned with a band piece (2 x 2 replicated for 10 m pieces).
+
+    When the cell has no classification block, an all-NULL array of the piece's length.
+    """
+    p = F.col(piece)
+    sc = F.col(scl)
+    aligned = F.when(p["res_m"] == 10, rf.upsample2(sc["dn"], sc["height"], sc["width"])).otherwise(sc["dn"])
+    return F.coalesce(aligned, F.array_repeat(F.lit(None).cast("int"), F.size(p["dn"])))
+
+
+def keep_where_valid(values: Column, classes_arr: Column, classes) -> Column:
+    """Values whose classification is present and valid; NULL elsewhere."""
+    return F.zip_with(values, classes_arr, lambda v, c: F.when(rf.class_is_valid(c, classes), v))
+
+
 # ---------------------------------------------------------------- product metadata
 
 def parse_metadata(xml: DataFrame) -> DataFrame:
@@ -153,19 +207,26 @@ def scl_mask(blocks: DataFrame, classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame
 
 
 def band_statistics(blocks: DataFrame) -> DataFrame:
-    """Per product and optical band: valid, no-data and saturated counts; range, mean, spread of valid DN."""
-    b = distinct_blocks(blocks.filter(F.col("band").isin(list(OPTICAL_BANDS))))
+    """Per product and optical band: valid, no-data and saturated counts; range, mean, spread of valid DN.
+
+    Each block is reduced to a few numbers where it is read; only those small rows are
+    shuffled to drop repeated blocks and then summed per product and band.
+    """
+    b = blocks.filter(F.col("band").isin(list(OPTICAL_BANDS)))
     dn = F.coalesce(F.col("dn"), F.array().cast("array<int>"))
     valid = F.filter(dn, rf.is_valid_dn)
-    per_block = b.select(
-        "product_name", "band",
+    stats = F.struct(
         F.size(valid).cast("long").alias("n"),
         F.size(F.filter(dn, lambda x: x == rf.NODATA_DN)).cast("long").alias("n0"),
         F.size(F.filter(dn, lambda x: x == rf.SATURATED_DN)).cast("long").alias("ns"),
         F.array_min(valid).alias("mn"), F.array_max(valid).alias("mx"),
-        F.aggregate(valid, F.lit(0).cast("long"), lambda s, x: s + x).alias("s1"),
-        F.aggregate(valid, F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x).alias("s2"),
+        F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x).alias("s1"),
+        F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x.cast("long") * x).alias("s2"),
     )
+    fields = ["n", "n0", "ns", "mn", "mx", "s1", "s2"]
+    # copies of a block give identical numbers, so max over the copies keeps one of them
+    per_block = (b.select(*BLOCK_KEY, stats.alias("st")).select(*BLOCK_KEY, "st.*").groupBy(*BLOCK_KEY)
+                 .agg(*[F.max(c).alias(c) for c in fields]))
     g = per_block.groupBy("product_name", "band").agg(
         F.sum("n").alias("n_valid"), F.sum("n0").alias("n_nodata"), F.sum("ns").alias("n_saturated"),
         F.min("mn").alias("min_dn"), F.max("mx").alias("max_dn"),
@@ -179,10 +240,18 @@ def band_statistics(blocks: DataFrame) -> DataFrame:
 
 
 def scl_class_distribution(blocks: DataFrame) -> DataFrame:
-    """Pixels per classification class and product, with the class share of the product."""
-    scl = distinct_blocks(blocks.filter((F.col("band") == "SCL") & (F.col("res_m") == 20)))
-    px = scl.select("product_name", F.explode("dn").alias("class")).filter(F.col("class").isNotNull())
-    g = px.groupBy("product_name", "class").agg(F.count(F.lit(1)).alias("n_pixels"))
+    """Pixels per classification class and product, with the class share of the product.
+
+    Each block becomes a short (class, count) list where it is read (at most one entry per
+    class present), so the shuffle that drops repeated blocks moves only those lists.
+    """
+    scl = blocks.filter((F.col("band") == "SCL") & (F.col("res_m") == 20) & F.col("dn").isNotNull())
+    present = F.filter(F.col("dn"), lambda x: x.isNotNull())
+    hist = F.transform(F.array_distinct(present),
+                       lambda c: F.struct(c.alias("class"), F.size(F.filter(present, lambda x: x == c)).alias("n")))
+    per_block = (scl.select(*BLOCK_KEY, F.explode(hist).alias("e"))
+                 .groupBy(*BLOCK_KEY, F.col("e.class").alias("class")).agg(F.max("e.n").alias("n")))
+    g = per_block.groupBy("product_name", "class").agg(F.sum("n").cast("long").alias("n_pixels"))
     total = F.sum("n_pixels").over(Window.partitionBy("product_name"))
     return g.select("product_name", F.col("class").cast("int").alias("class"), "n_pixels",
                     (F.col("n_pixels") / total).alias("share"))
@@ -198,64 +267,36 @@ def approx_dn_quantiles(blocks: DataFrame, accuracy: int = 1000) -> DataFrame:
                     F.col("q")[1].cast("int").alias("p98")))
 
 
-def _band(blocks: DataFrame, band: str, prefix: str) -> DataFrame:
-    b = distinct_blocks(blocks.filter((F.col("band") == band) & F.col("dn").isNotNull()))
-    return b.select("product_name", "block_row", "block_col",
-                    F.col("height").alias(prefix + "_h"), F.col("width").alias(prefix + "_w"),
-                    F.col("dn").alias(prefix))
+def _ndvi_cells(blocks: DataFrame, calibration: DataFrame, with_scl: bool) -> DataFrame:
+    bands = ("B04", "B08", "SCL") if with_scl else ("B04", "B08")
+    cells = block_cells(blocks, bands)
+    cells = cells.filter(F.col("b04").isNotNull() & F.col("b08").isNotNull()
+                         & (F.col("b04.height") == F.col("b08.height")) & (F.col("b04.width") == F.col("b08.width")))
+    if with_scl:
+        cells = cells.filter(F.col("scl").isNotNull())
+    return cells.join(calibration_wide(calibration).select("product_name", "cal_b04", "cal_b08"), "product_name")
 
 
-def _calibrated(blocks: DataFrame, calibration: DataFrame, band: str, prefix: str) -> DataFrame:
-    """Blocks of one band with raw DN and that product's calibration columns beside them."""
-    cal = calibration.filter(F.col("band") == band).select(
-        "product_name", F.col("quantification").alias(prefix + "_q"),
-        F.col("add_offset").alias(prefix + "_o"), F.col("nodata").alias(prefix + "_nd"),
-        F.col("saturated").alias(prefix + "_sat"))
-    return _band(blocks, band, prefix).join(cal, "product_name")
-
-
-def _refl_at(prefix: str, k: Column) -> Column:
-    """Reflectance (double) of element k of a block prepared by ``_calibrated``."""
-    x = F.get(F.col(prefix), k)
-    return F.when((x == F.col(prefix + "_nd")) | (x == F.col(prefix + "_sat")), F.lit(None).cast("double")) \
-        .otherwise((x + F.col(prefix + "_o")).cast("double") / F.col(prefix + "_q"))
-
-
-def _ndvi_at(k: Column) -> Column:
-    r = _refl_at("red", k)
-    n = _refl_at("nir", k)
-    return F.when((r + n) != 0, (n - r) / (r + n))
-
-
-def ndvi_pairs(blocks: DataFrame, calibration: DataFrame) -> DataFrame:
-    """B04 and B08 reflectance blocks of equal size side by side, per block."""
-    red = _calibrated(blocks, calibration, "B04", "red")
-    nir = _calibrated(blocks, calibration, "B08", "nir")
-    return red.join(nir, ["product_name", "block_row", "block_col"]) \
-        .filter((F.col("red_h") == F.col("nir_h")) & (F.col("red_w") == F.col("nir_w")))
+def _ndvi_array() -> Column:
+    return F.zip_with(refl_array("b04", "cal_b04"), refl_array("b08", "cal_b08"),
+                      lambda r, n: F.when((r + n) != 0, (n - r) / (r + n)))
 
 
 def ndvi(blocks: DataFrame, calibration: DataFrame) -> DataFrame:
     """Normalised difference vegetation index per 10 m block."""
-    p = ndvi_pairs(blocks, calibration)
-    v = F.transform(F.sequence(F.lit(0), F.size("red") - 1), lambda k: _ndvi_at(k).cast("float"))
-    return p.select("product_name", "block_row", "block_col", F.col("red_h").alias("height"),
-                    F.col("red_w").alias("width"), v.alias("ndvi"))
+    c = _ndvi_cells(blocks, calibration, with_scl=False)
+    v = F.transform(_ndvi_array(), lambda x: x.cast("float"))
+    return c.select("product_name", "block_row", "block_col", F.col("b04.height").alias("height"),
+                    F.col("b04.width").alias("width"), v.alias("ndvi"))
 
 
 def ndvi_monthly(blocks: DataFrame, calibration: DataFrame,
                  classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame:
     """Mean NDVI over pixels with a valid classification, per tile and sensing month."""
-    p = ndvi_pairs(blocks, calibration)
-    scl = _band(blocks, "SCL", "scl")
-    j = p.join(scl, ["product_name", "block_row", "block_col"])
-    counted = F.filter(
-        F.transform(F.sequence(F.lit(0), F.size("red") - 1),
-                    lambda k: F.when(rf.class_is_valid(F.get(F.col("scl"), rf.scl_index_10m(
-                        k, F.col("red_w"), F.col("scl_w"))), classes), _ndvi_at(k))),
-        lambda x: x.isNotNull())
-    per_block = j.select("product_name", F.size(counted).cast("long").alias("n"),
-                         F.aggregate(counted, F.lit(0.0), lambda s, x: s + x).alias("s"))
+    c = _ndvi_cells(blocks, calibration, with_scl=True)
+    counted = F.filter(keep_where_valid(_ndvi_array(), scl_array_for("b04"), classes), lambda x: x.isNotNull())
+    per_block = c.select("product_name", F.size(counted).cast("long").alias("n"),
+                         F.aggregate(counted, F.lit(0.0), lambda s_, x: s_ + x).alias("s"))
     tile = names.mgrs_tile(F.col("product_name"))
     month = times.year_month(names.sensing_date(F.col("product_name")))
     g = per_block.filter(F.col("n") > 0).groupBy(tile.alias("tile_id"), month.alias("month")).agg(
@@ -276,30 +317,25 @@ def temporal_composite(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     """Per grid, calendar quarter, band and block: per-pixel count and mean of usable reflectance.
 
     A pixel is usable when its reflectance is present and the classification under it is
-    present and valid. Each group holds one block array per product of that grid and
+    present and valid. Block cells bring each product's bands and SCL together in one
+    shuffle; each output group then holds one block array per product of that grid and
     quarter (bounded by the revisit frequency), reduced element-wise on the JVM.
     """
     ok = usable_products(grids, xml)
-    cal = product_metadata(xml)
     g = b04_grids(grids).join(ok, "product_name", "left_semi")
-    scl = _band(blocks, "SCL", "scl")
-    parts = []
+    cal = calibration_wide(product_metadata(xml))
+    cells = block_cells(blocks, (*OPTICAL_BANDS, "SCL")).join(g, "product_name").join(cal, "product_name")
+    per_band = []
     for band in OPTICAL_BANDS:
-        b = _calibrated(blocks, cal, band, "v").join(scl, ["product_name", "block_row", "block_col"], "left")
-        ten = F.lit(band in ("B04", "B08"))
-        idx = (lambda k: F.when(ten, rf.scl_index_10m(k, F.col("v_w"), F.col("scl_w"))).otherwise(k.cast("int")))
-        usable = F.transform(
-            F.sequence(F.lit(0), F.size("v") - 1),
-            lambda k: F.when(rf.class_is_valid(F.get(F.col("scl"), idx(k)), classes), _refl_at("v", k)))
-        parts.append(b.select("product_name", F.lit(band).alias("band"), "block_row", "block_col",
-                              usable.alias("vals")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    u = u.join(g, "product_name")
+        lb = band.lower()
+        usable = keep_where_valid(refl_array(lb, "cal_" + lb), scl_array_for(lb), classes)
+        per_band.append(F.when(F.col(lb).isNotNull(), F.struct(F.lit(band).alias("band"), usable.alias("vals"))))
+    u = cells.select("product_name", "epsg", "origin_x", "origin_y", "width", "height", "block_row", "block_col",
+                     F.explode(F.filter(F.array(*per_band), lambda x: x.isNotNull())).alias("b"))
     quarter = times.year_quarter(names.sensing_date(F.col("product_name")))
     grouped = u.groupBy("epsg", "origin_x", "origin_y", "width", "height", quarter.alias("quarter"),
-                        "band", "block_row", "block_col").agg(F.collect_list("vals").alias("stack"))
+                        F.col("b.band").alias("band"), "block_row", "block_col").agg(
+        F.collect_list("b.vals").alias("stack"))
     n = F.size(F.get(F.col("stack"), 0))
 
     def per_pixel(k):
@@ -328,7 +364,7 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     g04 = b04_grids(grids).select("product_name", F.col("res_m"), F.col("width").alias("W"),
                                  F.col("height").alias("H"))
 
-    scl = distinct_blocks(blocks.filter((F.col("band") == "SCL") & F.col("dn").isNotNull())).join(
+    scl = blocks.filter((F.col("band") == "SCL") & F.col("dn").isNotNull()).join(
         g04.select("product_name", "W", "H"), "product_name")
     f = (F.col("res_m") / 10).cast("int")
     s = (F.lit(BLOCK_GROUND_M) / F.col("res_m")).cast("int")
@@ -340,10 +376,17 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
         cols = F.greatest(F.least(c + f, F.col("W")) - c, F.lit(0))
         return (rows * cols).cast("long")
 
-    valid_w = F.aggregate(F.sequence(F.lit(0), F.size("dn") - 1), F.lit(0).cast("long"),
-                          lambda acc, k: acc + F.when(rf.class_is_valid(F.get(F.col("dn"), k), classes),
-                                                      weight(k)).otherwise(F.lit(0).cast("long")))
-    valid = scl.groupBy("product_name").agg(F.sum(valid_w).alias("valid_px"))
+    edge_w = F.aggregate(F.sequence(F.lit(0), F.size("dn") - 1), F.lit(0).cast("long"),
+                         lambda acc, k: acc + F.when(rf.class_is_valid(F.get(F.col("dn"), k), classes),
+                                                     weight(k)).otherwise(F.lit(0).cast("long")))
+    # a block wholly inside the B04 grid weighs every valid pixel f * f; only edge blocks are clipped per pixel
+    inside = (((F.col("block_row") * s + F.col("height")) * f <= F.col("H"))
+              & ((F.col("block_col") * s + F.col("width")) * f <= F.col("W")))
+    n_valid = F.size(F.filter("dn", lambda x: rf.class_is_valid(x, classes))).cast("long")
+    valid_w = F.when(inside, n_valid * f * f).otherwise(edge_w)
+    valid = (scl.select("product_name", "block_row", "block_col", valid_w.alias("w"))
+             .groupBy("product_name", "block_row", "block_col").agg(F.max("w").alias("w"))
+             .groupBy("product_name").agg(F.sum("w").alias("valid_px")))
 
     stats = band_statistics(blocks).join(cal.select("product_name", "band", "quantification", "add_offset"),
                                          ["product_name", "band"])
