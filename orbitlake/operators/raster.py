@@ -364,7 +364,9 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     g04 = b04_grids(grids).select("product_name", F.col("res_m"), F.col("width").alias("W"),
                                  F.col("height").alias("H"))
 
-    scl = blocks.filter((F.col("band") == "SCL") & F.col("dn").isNotNull()).join(
+    # one scan of the blocks: SCL blocks give valid 10 m pixel weights, optical blocks give
+    # valid-DN counts and sums; copies are dropped on these small per-block rows
+    b = blocks.filter(F.col("band").isin([*OPTICAL_BANDS, "SCL"]) & F.col("dn").isNotNull()).join(
         g04.select("product_name", "W", "H"), "product_name")
     f = (F.col("res_m") / 10).cast("int")
     s = (F.lit(BLOCK_GROUND_M) / F.col("res_m")).cast("int")
@@ -382,16 +384,26 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     # a block wholly inside the B04 grid weighs every valid pixel f * f; only edge blocks are clipped per pixel
     inside = (((F.col("block_row") * s + F.col("height")) * f <= F.col("H"))
               & ((F.col("block_col") * s + F.col("width")) * f <= F.col("W")))
-    n_valid = F.size(F.filter("dn", lambda x: rf.class_is_valid(x, classes))).cast("long")
-    valid_w = F.when(inside, n_valid * f * f).otherwise(edge_w)
-    valid = (scl.select("product_name", "block_row", "block_col", valid_w.alias("w"))
-             .groupBy("product_name", "block_row", "block_col").agg(F.max("w").alias("w"))
-             .groupBy("product_name").agg(F.sum("w").alias("valid_px")))
-
-    stats = band_statistics(blocks).join(cal.select("product_name", "band", "quantification", "add_offset"),
-                                         ["product_name", "band"])
-    means = stats.groupBy("product_name").agg(F.map_from_entries(F.collect_list(F.struct(
-        "band", ((F.col("mean_dn") + F.col("add_offset")) / F.col("quantification")).alias("m")))).alias("bm"))
+    n_cls = F.size(F.filter("dn", lambda x: rf.class_is_valid(x, classes))).cast("long")
+    valid_dn = F.filter("dn", rf.is_valid_dn)
+    is_scl = F.col("band") == "SCL"
+    per_block = b.select(
+        *BLOCK_KEY,
+        F.when(is_scl, F.when(inside, n_cls * f * f).otherwise(edge_w)).alias("w"),
+        F.when(~is_scl, F.size(valid_dn)).cast("long").alias("n"),
+        F.when(~is_scl, F.aggregate(valid_dn, F.lit(0).cast("long"), lambda a, x: a + x)).alias("s1"),
+    ).groupBy(*BLOCK_KEY).agg(F.max("w").alias("w"), F.max("n").alias("n"), F.max("s1").alias("s1"))
+    sums = per_block.groupBy("product_name").agg(
+        F.sum("w").alias("valid_px"),
+        *[F.sum(F.when(F.col("band") == band, F.col(c))).alias(f"{c}_{band}")
+          for band in OPTICAL_BANDS for c in ("n", "s1")])
+    cal_w = calibration_wide(cal)
+    valid = sums.select("product_name", "valid_px")
+    means = sums.join(cal_w, "product_name").select("product_name", F.map_from_arrays(
+        F.array(*[F.lit(band) for band in OPTICAL_BANDS]),
+        F.array(*[F.when(F.col(f"n_{band}") > 0,
+                         (F.col(f"s1_{band}") / F.col(f"n_{band}") + F.col(f"cal_{band.lower()}.add_offset"))
+                         / F.col(f"cal_{band.lower()}.quantification")) for band in OPTICAL_BANDS])).alias("bm"))
 
     j = (products.join(verdict, "product_name", "left").join(meta, "product_name", "left")
          .join(offsets, "product_name", "left").join(g04, "product_name", "left")
