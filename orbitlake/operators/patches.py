@@ -248,7 +248,7 @@ def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, max_iteratio
              .select(F.col("a.label").alias("u"), F.col("b.label").alias("v")))
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     labels = nodes.select(F.col("label").alias("node"), F.col("label").alias("comp")).checkpoint()
-    for _ in range(max_iterations):
+    for _ in range(max_iterations if not both.isEmpty() else 0):
         nb = (both.join(labels.withColumnRenamed("node", "v"), "v")
               .groupBy(F.col("u").alias("node")).agg(F.min("comp").alias("nb")))
         new = (labels.join(nb, "node", "left")

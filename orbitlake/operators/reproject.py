@@ -18,6 +18,7 @@ from orbitlake.operators import raster
 
 BLOCK_PX = raster.BLOCK_GROUND_M // 10
 RES = 10.0
+BLOCK_KEY_SPAN = 1 << 20
 
 
 def _target_grids(moving: DataFrame, target_epsg: int) -> DataFrame:
@@ -86,7 +87,7 @@ def reproject(blocks: DataFrame, grids: DataFrame, target_epsg: int = 32719) ->
            "bh", "bw", "c00", "c01", "c10", "c11"]
     grouped = j.groupBy(*key).agg(F.collect_list(F.struct("src_row", "src_col", "sw", "dn")).alias("srcs"))
 
-    def sample(k):
+    def sample(k, by_block):
         r = F.floor(k / F.col("bw"))
         c = k % F.col("bw")
         u = (c + 0.5) / BLOCK_PX
@@ -102,14 +103,18 @@ def reproject(blocks: DataFrame, grids: DataFrame, target_epsg: int = 32719) ->
         s = (F.lit(raster.BLOCK_GROUND_M) / F.col("src_res")).cast("int")
         R = F.floor(py / f).cast("int")
         C = F.floor(px / f).cast("int")
-        hit = F.get(F.filter(F.col("srcs"), lambda b: (b["src_row"] == F.floor(R / s)) & (b["src_col"] == F.floor(C / s))), 0)
+        hit = F.element_at(by_block, (F.floor(R / s) * BLOCK_KEY_SPAN + F.floor(C / s)).cast("long"))
         inside = (px >= 0) & (py >= 0) & (px < F.col("src_w")) & (py < F.col("src_h"))
         return F.when(inside, F.get(hit["dn"], ((R % s) * hit["sw"] + (C % s)).cast("int")))
 
+    # the few source blocks of a target block, keyed by block index and bound once per row
+    by_block = F.map_from_entries(F.transform(F.col("srcs"), lambda b: F.struct(
+        (b["src_row"].cast("long") * BLOCK_KEY_SPAN + b["src_col"]).alias("k"), b.alias("v"))))
+    pixels = F.get(F.transform(F.array(by_block), lambda m: F.transform(
+        F.sequence(F.lit(0), F.col("bh") * F.col("bw") - 1), lambda k: sample(k, m))), 0)
     moved = grouped.select(
         "product_name", "band", F.lit(10).alias("res_m"), "block_row", "block_col",
-        F.col("bh").alias("height"), F.col("bw").alias("width"),
-        F.transform(F.sequence(F.lit(0), F.col("bh") * F.col("bw") - 1), sample).alias("dn"),
+        F.col("bh").alias("height"), F.col("bw").alias("width"), pixels.alias("dn"),
         F.lit(target_epsg).alias("epsg"), F.col("tx0").alias("origin_x"), F.col("ty0").alias("origin_y"))
     return still.select(*moved.columns).unionByName(moved)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.operators import catalog, selection
+
+log = logging.getLogger(__name__)
 from orbitlake.sources.tables import Tables
 
 
@@ -38,10 +42,19 @@ def normalize_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_search(spark: SparkSession, data_dir: str,
-                   collection: str = catalog.DEFAULT_COLLECTION) -> DataFrame:
-    """Per area, distinct raw item ids of ``collection`` whose box meets the area in its dates."""
+                   collection: str = catalog.DEFAULT_COLLECTION, report_missing: bool = True) -> DataFrame:
+    """Per area, distinct raw item ids of ``collection`` whose box meets the area in its dates.
+
+    Every area the search finds nothing for is reported as an error in the job log; the
+    other areas' results are still returned.
+    """
     t = Tables(spark, data_dir)
-    return catalog.catalog_search(catalog.parse_items(t.stac_items), t.search_areas, collection)
+    found = catalog.catalog_search(catalog.parse_items(t.stac_items), t.search_areas, collection)
+    if report_missing:
+        found = found.persist()
+        for row in catalog.areas_without_match(t.search_areas, found).collect():
+            log.error("catalogue search found no %s item for area %s", collection, row["aoi_id"])
+    return found
 
 
 def catalog_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

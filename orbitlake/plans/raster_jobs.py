@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,23 @@ from orbitlake.operators import catalog, raster
 from orbitlake.plans.catalog_jobs import CATALOGUE_CTE_SQL
 from orbitlake.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+
+def product_metadata(spark: SparkSession, data_dir: str, report_unparsable: bool = True) -> DataFrame:
+    """Calibration per product and optical band read from each metadata document.
 
-def product_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibration per product and optical band read from each metadata document."""
-    return raster.product_metadata(Tables(spark, data_dir).product_xml)
+    Products whose document is not well-formed XML give no rows; their number and the
+    first of their names are reported in the job log (``unparsable_metadata`` lists all).
+    """
+    xml = Tables(spark, data_dir).product_xml
+    if report_unparsable:
+        bad = raster.unparsable_documents(xml)
+        n = bad.count()
+        if n:
+            sample = [r["product_name"] for r in bad.orderBy("product_name").take(20)]
+            log.error("%d product metadata documents cannot be parsed, e.g. %s", n, ", ".join(sample))
+    return raster.product_metadata(xml)
 
 
 def unparsable_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,10 @@ def write_silver(blocks: DataFrame, grids: DataFrame, xml: DataFrame, out_dir: s
     ok = qa.filter(F.col("status") == "success").select("product_name")
     refl = raster.reflectance(blocks, raster.product_metadata(xml)).join(ok, "product_name", "left_semi")
     scl = raster.distinct_blocks(blocks.filter(F.col("band") == "SCL")).join(ok, "product_name", "left_semi")
-    sinks.overwrite_partitions(refl, os.path.join(out_dir, "reflectance"), ["product_name"])
-    sinks.overwrite_partitions(scl, os.path.join(out_dir, "scl"), ["product_name"])
+    cell = ["block_row", "block_col"]
+    sinks.overwrite_partitions(refl, os.path.join(out_dir, "reflectance"), ["product_name"], cell,
+                               sort_by=["band", *cell])
+    sinks.overwrite_partitions(scl, os.path.join(out_dir, "scl"), ["product_name"], cell, sort_by=cell)
     qa.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(out_dir, "qa"))
     spark = blocks.sparkSession
     written = (spark.read.parquet(os.path.join(out_dir, "reflectance")).select("product_name")
