@@ -206,6 +206,22 @@ def scl_mask(blocks: DataFrame, classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame
             .withColumn("n_invalid", F.size(F.filter("invalid", lambda v: v)).cast("int")))
 
 
+def blank_invalid(reflectance_blocks: DataFrame, blocks: DataFrame,
+                  classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame:
+    """Reflectance blocks with pixels over an invalid classification set to NULL.
+
+    Optional step of the cloud mask: the classification is taken at the band's own
+    resolution (replicated 2 x 2 for 10 m bands); a block without a classification block
+    is blanked entirely.
+    """
+    scl = block_cells(blocks, ("SCL",))
+    r = reflectance_blocks.withColumn("piece", F.struct("res_m", F.col("reflectance").alias("dn")))
+    j = r.join(scl, CELL_KEY, "left")
+    kept = keep_where_valid(F.col("reflectance"), scl_array_for("piece"), classes)
+    return j.select("product_name", "band", "res_m", "block_row", "block_col", "height", "width",
+                    kept.alias("reflectance"))
+
+
 def band_statistics(blocks: DataFrame) -> DataFrame:
     """Per product and optical band: valid, no-data and saturated counts; range, mean, spread of valid DN.
 

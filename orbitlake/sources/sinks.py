@@ -95,3 +95,23 @@ def publish_files(files: DataFrame) -> DataFrame:
                                              names=["target", "bytes_written"])
 
     return files.select("target", F.col("content").cast("binary")).mapInArrow(write_batches, PUBLISH_RESULT)
+
+
+def reset_tables(spark: SparkSession, tables: list[str], confirm: bool = False,
+                 namespace: str | None = None) -> list[str]:
+    """Empty the named metastore tables (e.g. the catalogue or the log), keeping their schemas.
+
+    Nothing happens unless ``confirm`` is true. The namespace is created when absent and a
+    table that does not exist is skipped. Returns the tables emptied.
+    """
+    if not confirm:
+        return []
+    if namespace:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    done = []
+    for name in tables:
+        full = f"{namespace}.{name}" if namespace and "." not in name else name
+        if spark.catalog.tableExists(full):
+            spark.sql(f"TRUNCATE TABLE {full}")
+            done.append(full)
+    return done

@@ -132,3 +132,20 @@ def test_reproject_pixels_follow_exact_projection(spark, sf001):
         if 0 <= px < moved["width"] and 0 <= py < moved["height"] and b is not None and b["dn"] is not None:
             expect = b["dn"][(py % 24) * b["width"] + px % 24]
         assert blk["dn"][row["k"]] == expect
+
+
+def test_blank_invalid_matches_mask(spark, sf001):
+    from orbitlake.operators import raster
+
+    t = Tables(spark, sf001)
+    cal = raster.product_metadata(t.product_xml)
+    refl = raster.reflectance(t.band_blocks, cal).filter("band = 'B04'")
+    blanked = raster.blank_invalid(refl, t.band_blocks)
+    mask = raster.scl_mask(t.band_blocks).select("product_name", "block_row", "block_col", "invalid")
+    rows = blanked.join(refl.select("product_name", "block_row", "block_col",
+                                    F.col("reflectance").alias("orig")), ["product_name", "block_row", "block_col"]) \
+        .join(mask, ["product_name", "block_row", "block_col"]).limit(20).collect()
+    assert rows
+    for r in rows:
+        for v, o, bad in zip(r["reflectance"], r["orig"], r["invalid"]):
+            assert v == (None if bad else o)

@@ -83,3 +83,12 @@ def test_stream_ingest_equals_batch(spark, sf001):
     a = ingest_stream.stream_ingest_new_scenes(spark, sf001).select(*cols)
     b = bj.ingest_pending(spark, sf001).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_reset_tables_needs_confirmation(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS control_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("control_test.log_copy")
+    assert sinks.reset_tables(spark, ["log_copy", "missing"], confirm=False, namespace="control_test") == []
+    assert spark.table("control_test.log_copy").count() == 3
+    done = sinks.reset_tables(spark, ["log_copy", "missing"], confirm=True, namespace="control_test")
+    assert done == ["control_test.log_copy"] and spark.table("control_test.log_copy").count() == 0
