@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
@@ -28,7 +28,7 @@ def box_cells(bbox: Column, cell_deg: float) -> Column:
 
 def box_join(left: DataFrame, right: DataFrame, left_box: str, right_box: str,
              condition, equi: list[tuple[str, str]] | None = None,
-             max_broadcast_rows: int = BROADCAST_ROW_LIMIT, cell_deg: float = 1.0) -> DataFrame:
+             max_broadcast_rows: int | None = None, cell_deg: float = 1.0) -> DataFrame:
     """Inner join of ``left`` rows with ``right`` rows whose boxes meet and ``condition`` holds.
 
     ``condition(l, r)`` receives the two aliased frames. When ``right`` is small it is
@@ -40,7 +40,8 @@ def box_join(left: DataFrame, right: DataFrame, left_box: str, right_box: str,
     equi = equi or []
     l = left.alias("l")
     r = right.alias("r")
-    if fits_broadcast(right, max_broadcast_rows):
+    limit = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
+    if fits_broadcast(right, limit):
         cond = condition(l, r)
         for a, b in equi:
             cond = cond & (l[a] == r[b])

@@ -17,3 +17,23 @@ CASES = [
 def test_catalogue_jobs_match_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_cell_join_fallback_equals_broadcast(spark, sf001, monkeypatch):
+    from orbitlake.operators import catalog, joins
+    from orbitlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    parsed = catalog.parse_items(t.stac_items)
+    cols = ["aoi_id", "id", "acquisition_time", "cloud_cover", "harvested_at"]
+    broadcast = catalog.catalogue(parsed, t.search_areas).select(*cols)
+    search_b = catalog.catalog_search(parsed, t.search_areas)
+    # force the grid-cell equi-join used when the area list is too large to broadcast
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    cells = catalog.catalogue(parsed, t.search_areas).select(*cols)
+    search_c = catalog.catalog_search(parsed, t.search_areas)
+    assert broadcast.count() > 0
+    assert broadcast.exceptAll(cells).count() == 0 and cells.exceptAll(broadcast).count() == 0
+    assert search_b.exceptAll(search_c).count() == 0 and search_c.exceptAll(search_b).count() == 0
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan
