@@ -366,3 +366,15 @@ FROM w
 
 
 AOI_WINDOW_SQL = _aoi_window_sql()
+
+
+def masked_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optical reflectance blocks with pixels over invalid classification classes set to NULL."""
+    t = Tables(spark, data_dir)
+    refl = raster.reflectance(t.band_blocks, raster.product_metadata(t.product_xml))
+    return raster.blank_invalid(refl, t.band_blocks)
+
+
+UNPARSABLE_METADATA_SQL = """
+SELECT product_name FROM product_xml WHERE NOT contains(xml, '</n1:Level-2A_User_Product>')
+"""

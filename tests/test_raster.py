@@ -17,6 +17,7 @@ CASES = [
     (rj.scene_qa, rj.SCENE_QA_SQL),
     (rj.qa_summary, rj.QA_SUMMARY_SQL),
     (rj.aoi_window, rj.AOI_WINDOW_SQL),
+    (rj.unparsable_metadata, rj.UNPARSABLE_METADATA_SQL),
 ]
 
 
