@@ -1,4 +1,5 @@
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,69 @@ def test_reset_tables_needs_confirmation(spark):
     assert spark.table("control_test.log_copy").count() == 3
     done = sinks.reset_tables(spark, ["log_copy", "missing"], confirm=True, namespace="control_test")
     assert done == ["control_test.log_copy"] and spark.table("control_test.log_copy").count() == 0
+
+
+def _split_table(spark, data_dir, name, folder, parts):
+    rows = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    paths = []
+    for i, part in enumerate(rows.randomSplit([1.0] * parts, seed=11)):
+        p = os.path.join(folder, f"{name}-{i}.parquet")
+        part.toPandas().to_parquet(p, coerce_timestamps="us")
+        paths.append(p)
+    return paths
+
+
+def test_index_stream_restart_loses_and_duplicates_nothing(spark, sf001, tmp_path):
+    staging = tmp_path / "staging"
+    src = tmp_path / "src"
+    staging.mkdir()
+    src.mkdir()
+    parts = _split_table(spark, sf001, "stac_items", str(staging), 4)
+    shutil.copy(os.path.join(sf001, "search_areas.parquet"), src / "search_areas.parquet")
+    run = new_run_dir(spark, "test_stream_restart")
+    for p in parts[:2]:
+        os.link(p, src / os.path.basename(p))
+    catalog_stream.index_catalog_stream(spark, str(src), files_per_trigger=1, run_dir=run)
+    for p in parts[2:]:
+        os.link(p, src / os.path.basename(p))
+    streamed = catalog_stream.index_catalog_stream(spark, str(src), files_per_trigger=1, run_dir=run)
+    batch = bj.index_catalog(spark, sf001)
+    a, b = streamed.select(*CAT_COLS), batch.select(*CAT_COLS)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hourly_stream_restart_counts_no_row_twice(spark, sf001, tmp_path):
+    staging = tmp_path / "staging"
+    src = tmp_path / "src"
+    staging.mkdir()
+    src.mkdir()
+    parts = _split_table(spark, sf001, "ingestion_log", str(staging), 3)
+    run = new_run_dir(spark, "test_hourly_restart")
+    os.link(parts[0], src / os.path.basename(parts[0]))
+    log_stream.stream_hourly_outcomes(spark, str(src), files_per_trigger=1, run_dir=run)
+    for p in parts[1:]:
+        os.link(p, src / os.path.basename(p))
+    h = log_stream.stream_hourly_outcomes(spark, str(src), files_per_trigger=1, run_dir=run)
+    log = spark.read.parquet(os.path.join(sf001, "ingestion_log.parquet"))
+    assert h.agg(F.sum("n")).first()[0] == log.count()
+    assert h.count() == log.select(F.date_trunc("hour", "ingestion_completed_at"), "status").distinct().count()
+
+
+def test_ingest_stream_restart_fetches_no_success_twice(spark, sf001, tmp_path):
+    staging = tmp_path / "staging"
+    src = tmp_path / "src"
+    staging.mkdir()
+    src.mkdir()
+    parts = _split_table(spark, sf001, "stac_items", str(staging), 3)
+    for name in ("search_areas", "ingestion_log", "odata_products", "archives"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src / f"{name}.parquet")
+    run = new_run_dir(spark, "test_ingest_stream_restart")
+    os.link(parts[0], src / os.path.basename(parts[0]))
+    ingest_stream.stream_ingest_new_scenes(spark, str(src), files_per_trigger=1, run_dir=run)
+    for p in parts[1:]:
+        os.link(p, src / os.path.basename(p))
+    out = ingest_stream.stream_ingest_new_scenes(spark, str(src), files_per_trigger=1, run_dir=run)
+    assert out.count() == out.select("product_name").distinct().count()
+    ok = out.filter(F.col("status") == "success").count()
+    batch = bj.ingest_pending(spark, sf001)
+    assert ok == batch.filter(F.col("status") == "success").count()
