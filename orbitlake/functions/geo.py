@@ -75,11 +75,6 @@ def box_overlap_area(a: Column, b: Column) -> Column:
     return F.greatest(w, _lit(0.0)) * F.greatest(h, _lit(0.0))
 
 
-def box_area(b: Column) -> Column:
-    b0, b1, b2, b3 = box_parts(b)
-    return (b2 - b0) * (b3 - b1)
-
-
 def padded_extent(bbox: Column, zoom_out_factor: float = 2.0, min_padding: float = 0.5) -> Column:
     """[west, east, south, north] padded by max(factor * span, min_padding) per axis, unclamped."""
     b0, b1, b2, b3 = box_parts(bbox)

@@ -40,10 +40,3 @@ def is_valid_dn(x: Column) -> Column:
 def class_is_valid(x: Column, invalid_classes=DEFAULT_INVALID_CLASSES) -> Column:
     """A classification value that is present and not in the invalid set."""
     return x.isNotNull() & ~x.isin(list(invalid_classes))
-
-
-def scl_index_10m(k: Column, width10: Column, scl_width: Column) -> Column:
-    """Index in a 20 m block of the pixel under 10 m pixel k of the matching 10 m block."""
-    i = F.floor(k / width10)
-    j = k % width10
-    return (F.floor(i / 2) * scl_width + F.floor(j / 2)).cast("int")

@@ -180,9 +180,6 @@ def reflectance(blocks: DataFrame, calibration: DataFrame) -> DataFrame:
                     refl.alias("reflectance"))
 
 
-TWENTY_M_BANDS = ("B11", "B12", "SCL")
-
-
 def resample(blocks: DataFrame) -> DataFrame:
     """20 m bands and SCL to 10 m by nearest neighbour (2 x 2 replication); 10 m bands pass through."""
     d = distinct_blocks(blocks)

@@ -24,18 +24,23 @@ from orbitlake.sources.tables import Tables, read_or_empty
 DEFAULT_CUTOFF = "2024-07-01T00:00:00Z"
 
 
-def index_into(items: DataFrame, areas: DataFrame, catalogue_path: str) -> tuple[int, DataFrame]:
+def index_into(items: DataFrame, areas: DataFrame, catalogue_path: str,
+               source_catalog: str | None = None) -> tuple[int, DataFrame]:
     """Append catalogue pairs not yet in the table at ``catalogue_path``; returns (count, rows).
 
     Idempotent: a rerun on the same items appends nothing, and a later run appends only
-    pairs it has not seen. The table is partitioned by collection.
+    pairs it has not seen. The table is partitioned by collection. With ``source_catalog``
+    the rows also record which catalogue they were harvested from (an added column, which
+    the table accepts on append).
     """
     spark = items.sparkSession
     existing = sinks.read_catalogue(spark, catalogue_path)
     cand = catalog.catalogue(catalog.parse_items(items), areas)
     new = catalog.new_pairs(cand, existing).withColumn("ingested_at", F.current_timestamp())
-    return sinks.append_new_rows(new.select(*[f.name for f in schemas.CATALOGUE.fields]),
-                                 catalogue_path, ["collection"])
+    cols = [F.col(f.name) for f in schemas.CATALOGUE.fields]
+    if source_catalog is not None:
+        cols.append(F.lit(source_catalog).alias("source_catalog"))
+    return sinks.append_new_rows(new.select(*cols), catalogue_path, ["collection"])
 
 
 def index_catalog(spark: SparkSession, data_dir: str, catalogue_path: str | None = None) -> DataFrame:

@@ -205,11 +205,6 @@ _SENSING_DATE = r"CAST(strptime(regexp_extract(product_name, '(\d{8})T\d{6}', 1)
 _INVALID = "(0, 1, 2, 3, 7, 8, 9, 10, 11)"
 
 
-def _refl_sql(b: str, k: str) -> str:
-    return (f"CASE WHEN {b}.dn[{k} + 1] = {b}.nodata OR {b}.dn[{k} + 1] = {b}.saturated THEN NULL "
-            f"ELSE ({b}.dn[{k} + 1] + {b}.add_offset) / {b}.quantification END")
-
-
 NDVI_MONTHLY_SQL = "WITH " + CALIBRATION_CTE_SQL + f""",
 r AS (SELECT b.*, c.add_offset, c.quantification, c.nodata, c.saturated
       FROM blk b JOIN cal c USING (product_name, band) WHERE b.dn IS NOT NULL),
