@@ -180,17 +180,118 @@ def reflectance(blocks: DataFrame, calibration: DataFrame) -> DataFrame:
                     refl.alias("reflectance"))
 
 
-def resample(blocks: DataFrame) -> DataFrame:
-    """20 m bands and SCL to 10 m by nearest neighbour (2 x 2 replication); 10 m bands pass through."""
+def resample(blocks: DataFrame, method: str = "nearest") -> DataFrame:
+    """20 m bands and SCL to 10 m; 10 m bands pass through.
+
+    ``nearest`` (default) replicates each 20 m pixel 2 x 2. ``bilinear`` interpolates the
+    optical 20 m bands from the four surrounding 20 m pixel centres, reading across block
+    borders from the neighbouring blocks; a 10 m pixel whose four sources are not all
+    present and valid (grid edges, missing blocks, special values) takes the nearest value.
+    SCL classes are always replicated, never interpolated.
+    """
     d = distinct_blocks(blocks)
     ten = d.filter(F.col("res_m") == 10)
     twenty = d.filter((F.col("res_m") == 20) & F.col("dn").isNotNull())
-    up = (twenty.withColumn("dn", rf.upsample2(F.col("dn"), F.col("height"), F.col("width")))
-          .select("product_name", "band", F.lit(10).alias("res_m"), "block_row", "block_col",
-                  (F.col("height") * 2).alias("height"), (F.col("width") * 2).alias("width"), "dn"))
+    if method == "bilinear":
+        near = _nearest_up(twenty.filter(F.col("band") == "SCL"))
+        interp = _bilinear_up(twenty.filter(F.col("band") != "SCL"))
+        return ten.select(*near.columns).unionByName(near).unionByName(interp.select(*near.columns))
+    if method != "nearest":
+        raise ValueError(f"unknown resampling method {method!r}")
+    up = _nearest_up(twenty)
     return ten.select(*up.columns).unionByName(up)
 
 
+def _nearest_up(twenty: DataFrame) -> DataFrame:
+    return (twenty.withColumn("dn", rf.upsample2(F.col("dn"), F.col("height"), F.col("width")))
+            .select("product_name", "band", F.lit(10).alias("res_m"), "block_row", "block_col",
+                    (F.col("height") * 2).alias("height"), (F.col("width") * 2).alias("width"), "dn"))
+
+
+def _neighbourhoods(b: DataFrame) -> DataFrame:
+    """Each block with its (up to) eight neighbours of the same band, as a map (dr, dc) -> block.
+
+    Every block is sent to the nine blocks it neighbours and grouped there; a group holds
+    at most nine blocks, whatever the size of the product.
+    """
+    shifts = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
+                       for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
+    sent = b.select("product_name", "band", F.explode(shifts).alias("sh"), "block_row", "block_col", "height",
+                    "width", "dn")
+    sent = sent.select("product_name", "band",
+                       (F.col("block_row") - F.col("sh.dr")).alias("t_row"),
+                       (F.col("block_col") - F.col("sh.dc")).alias("t_col"),
+                       F.struct(((F.col("sh.dr") + 1) * 3 + F.col("sh.dc") + 1).alias("k"),
+                                F.struct("height", "width", "dn").alias("v")).alias("e"))
+    g = sent.groupBy("product_name", "band", "t_row", "t_col").agg(
+        F.map_from_entries(F.collect_list("e")).alias("nb"))
+    return g.filter(F.col("nb")[4].isNotNull()).select(
+        "product_name", "band", F.col("t_row").alias("block_row"), F.col("t_col").alias("block_col"),
+        F.col("nb")[4]["height"].alias("height"), F.col("nb")[4]["width"].alias("width"), "nb")
+
+
+def _bilinear_up(twenty: DataFrame) -> DataFrame:
+    n = _neighbourhoods(twenty)
+    h, w = F.col("height"), F.col("width")
+    centre = F.col("nb")[4]
+
+    def sample(yy, xx):
+        dr = F.when(yy < 0, -1).when(yy >= h, 1).otherwise(0)
+        dc = F.when(xx < 0, -1).when(xx >= w, 1).otherwise(0)
+        blk = F.col("nb")[(dr + 1) * 3 + dc + 1]
+        ly = F.when(dr == -1, yy + blk["height"]).when(dr == 1, yy - h).otherwise(yy)
+        lx = F.when(dc == -1, xx + blk["width"]).when(dc == 1, xx - w).otherwise(xx)
+        return F.get(blk["dn"], (ly * blk["width"] + lx).cast("int"))
+
+    def pixel(k):
+        R = F.floor(k / (w * 2))
+        C = k % (w * 2)
+        y = (R + 0.5) / 2 - 0.5
+        x = (C + 0.5) / 2 - 0.5
+        y0 = F.floor(y)
+        x0 = F.floor(x)
+        fy = y - y0
+        fx = x - x0
+        v00, v01 = sample(y0, x0), sample(y0, x0 + 1)
+        v10, v11 = sample(y0 + 1, x0), sample(y0 + 1, x0 + 1)
+        ok = rf.is_valid_dn(v00) & rf.is_valid_dn(v01) & rf.is_valid_dn(v10) & rf.is_valid_dn(v11)
+        interp = ((v00 * (1 - fx) + v01 * fx) * (1 - fy) + (v10 * (1 - fx) + v11 * fx) * fy)
+        near = F.get(centre["dn"], (F.floor(R / 2) * w + F.floor(C / 2)).cast("int"))
+        return F.when(ok, F.round(interp).cast("int")).otherwise(near)
+
+    out = n.withColumn("up", F.transform(F.sequence(F.lit(0), h * w * 4 - 1), pixel))
+    return out.select("product_name", "band", F.lit(10).alias("res_m"), "block_row", "block_col",
+                      (h * 2).alias("height"), (w * 2).alias("width"), F.col("up").alias("dn"))
+
+
+def coarsen_mean(blocks: DataFrame, bands=("B04", "B08")) -> DataFrame:
+    """10 m optical blocks brought to 20 m by the mean of each 2 x 2 group's valid pixels.
+
+    A 20 m pixel with no valid 10 m pixel is no data (0). Blocks keep their index, as every
+    block covers the same 240 m at any resolution.
+    """
+    b = distinct_blocks(blocks.filter(F.col("band").isin(list(bands)) & (F.col("res_m") == 10)
+                                      & F.col("dn").isNotNull()))
+    h2 = ((F.col("height") + 1) / 2).cast("int")
+    w2 = ((F.col("width") + 1) / 2).cast("int")
+
+    def pixel(k):
+        r = F.floor(k / w2) * 2
+        c = (k % w2) * 2
+        idx = [(r + dy) * F.col("width") + c + dx for dy in (0, 1) for dx in (0, 1)]
+        inb = [((r + dy) < F.col("height")) & ((c + dx) < F.col("width")) for dy in (0, 1) for dx in (0, 1)]
+        vals = [F.when(i_ok, F.get(F.col("dn"), i.cast("int"))) for i, i_ok in zip(idx, inb)]
+        valid = [F.when(rf.is_valid_dn(v), v) for v in vals]
+        n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in valid), F.lit(0))
+        total = sum((F.coalesce(v, F.lit(0)) for v in valid), F.lit(0))
+        return F.when(n > 0, F.round(total / n).cast("int")).otherwise(F.lit(rf.NODATA_DN))
+
+    out = b.withColumn("down", F.transform(F.sequence(F.lit(0), h2 * w2 - 1), pixel)) \
+        .withColumn("h2", h2).withColumn("w2", w2)
+    return out.select("product_name", "band", F.lit(20).alias("res_m"), "block_row", "block_col",
+                      F.col("h2").alias("height"), F.col("w2").alias("width"), F.col("down").alias("dn"))
+
+
 def scl_mask(blocks: DataFrame, classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame:
     """Invalid-pixel flags at 10 m from the classification layer, per SCL block."""
     scl = distinct_blocks(blocks.filter((F.col("band") == "SCL") & F.col("dn").isNotNull()))

@@ -149,3 +149,64 @@ def test_blank_invalid_matches_mask(spark, sf001):
     for r in rows:
         for v, o, bad in zip(r["reflectance"], r["orig"], r["invalid"]):
             assert v == (None if bad else o)
+
+
+def _raster(blocks, band, product):
+    """Assemble one band of one product into a numpy array (NaN where no block)."""
+    rows = [b for b in blocks if b["band"] == band and b["product_name"] == product and b["dn"] is not None]
+    H = max((b["block_row"] * 12 + b["height"]) for b in rows)
+    W = max((b["block_col"] * 12 + b["width"]) for b in rows)
+    a = np.full((H, W), np.nan)
+    for b in rows:
+        a[b["block_row"] * 12:b["block_row"] * 12 + b["height"],
+          b["block_col"] * 12:b["block_col"] * 12 + b["width"]] = np.array(b["dn"], float).reshape(b["height"], b["width"])
+    return a
+
+
+def test_bilinear_resample_against_numpy(spark, sf001):
+    from orbitlake.operators import raster
+
+    t = Tables(spark, sf001)
+    product = t.band_grids.filter("band = 'B11'").orderBy("product_name").first()["product_name"]
+    blocks = t.band_blocks.filter(F.col("product_name") == product)
+    src = _raster(blocks.collect(), "B11", product)
+    out = raster.resample(blocks, "bilinear").filter("band = 'B11'").collect()
+    H, W = src.shape
+
+    def at(y, x):
+        return src[y, x] if 0 <= y < H and 0 <= x < W else np.nan
+
+    checked = 0
+    for b in out[:6]:
+        for k in (0, 5, 47, len(b["dn"]) - 1):
+            R = b["block_row"] * 24 + k // b["width"]
+            C = b["block_col"] * 24 + k % b["width"]
+            y, x = (R + 0.5) / 2 - 0.5, (C + 0.5) / 2 - 0.5
+            y0, x0 = math.floor(y), math.floor(x)
+            fy, fx = y - y0, x - x0
+            v = [at(y0, x0), at(y0, x0 + 1), at(y0 + 1, x0), at(y0 + 1, x0 + 1)]
+            if all(not np.isnan(q) and q not in (0, 65535) for q in v):
+                exp = math.floor((v[0] * (1 - fx) + v[1] * fx) * (1 - fy) + (v[2] * (1 - fx) + v[3] * fx) * fy + 0.5)
+            else:
+                exp = src[R // 2, C // 2]
+            assert b["dn"][k] == exp
+            checked += 1
+    assert checked > 0
+
+
+def test_coarsen_mean_against_numpy(spark, sf001):
+    from orbitlake.operators import raster
+
+    t = Tables(spark, sf001)
+    product = t.band_grids.filter("band = 'B04'").orderBy("product_name").first()["product_name"]
+    blocks = t.band_blocks.filter(F.col("product_name") == product)
+    out = raster.coarsen_mean(blocks, ("B04",)).collect()
+    src = {(b["block_row"], b["block_col"]): b for b in blocks.filter("band = 'B04'").collect()}
+    for b in out[:5]:
+        s = src[(b["block_row"], b["block_col"])]
+        a = np.array(s["dn"], float).reshape(s["height"], s["width"])
+        for k in range(len(b["dn"])):
+            r, c = divmod(k, b["width"])
+            q = a[2 * r:2 * r + 2, 2 * c:2 * c + 2].ravel()
+            q = q[(q != 0) & (q != 65535)]
+            assert b["dn"][k] == (int(np.floor(q.mean() + 0.5)) if q.size else 0)
