@@ -139,3 +139,42 @@ def test_dataset_lineage_version_is_stable(spark, sf001):
     assert len(a) == 1 and a == b and a != c
     n = duck_rows("SELECT count(DISTINCT product_name) FROM band_grids WHERE band = 'B04'", sf001)[1][0][0]
     assert gj.dataset_lineage(spark, sf001, run_id="r4").count() == n
+
+
+def test_streaming_fetch_by_link(spark, tmp_path):
+    import hashlib
+
+    from orbitlake.sources import fetch
+
+    # made-up objects for the test, served from local files
+    src = tmp_path / "remote"
+    src.mkdir()
+    payloads = {"ok": os.urandom(20_000), "badsize": b"x" * 100, "badmd5": b"y" * 50, "flaky": b"z" * 70}
+    for k, v in payloads.items():
+        (src / f"{k}.zip").write_bytes(v)
+    store = tmp_path / "store"
+    rows = [
+        ("ok", f"file://{src}/ok.zip", str(store / "ok.zip"), len(payloads["ok"]), hashlib.md5(payloads["ok"]).hexdigest()),
+        ("badsize", f"file://{src}/badsize.zip", str(store / "badsize.zip"), 99, None),
+        ("badmd5", f"file://{src}/badmd5.zip", str(store / "badmd5.zip"), None, "0" * 32),
+        ("flaky", f"file://{src}/flaky.zip", str(store / "flaky.zip"), None, None),
+        ("missing", f"file://{src}/missing.zip", str(store / "missing.zip"), None, None),
+    ]
+    work = spark.createDataFrame(rows, "product_name string, href string, target string, content_length long, expected_md5 string")
+    calls = {}
+
+    def opener(href):
+        calls[href] = calls.get(href, 0) + 1
+        if "flaky" in href:
+            raise fetch.TransientError("503 Service Unavailable")
+        return fetch.default_opener(href)
+
+    out = {r["product_name"]: r for r in fetch.fetch_archives(work, opener=opener, sleep=lambda s: None,
+                                                                chunk_bytes=4096).collect()}
+    assert out["ok"]["status"] == "success" and (store / "ok.zip").read_bytes() == payloads["ok"]
+    assert out["badsize"]["status"] == "failed_permanent" and out["badsize"]["error_message"].startswith("Size mismatch")
+    assert out["badmd5"]["status"] == "failed_permanent" and out["badmd5"]["error_message"].startswith("Checksum mismatch")
+    assert out["flaky"]["status"] == "failed_retryable" and out["flaky"]["attempts"] == 3
+    # a missing object is a failed download, which is retried on later runs
+    assert out["missing"]["status"] == "failed_retryable" and out["missing"]["attempts"] == 3
+    assert sorted(os.listdir(store)) == ["ok.zip"]
