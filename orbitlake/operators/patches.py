@@ -49,8 +49,8 @@ def _routed_blocks(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size: in
         "product_name", "epsg", "origin_x", "origin_y", F.col("width").alias("W"), F.col("height").alias("H"))
     cal = raster.product_metadata(xml).select("product_name", "band", "quantification", "add_offset",
                                               "nodata", "saturated")
-    # repeated block rows are dropped inside each patch group, so the pixel arrays move once
-    b = blocks.filter(F.col("band").isin([*PATCH_BANDS, "SCL"]) & F.col("dn").isNotNull())
+    # copies of a block collapse in a partial hash aggregate before any pixel array is shuffled
+    b = raster.distinct_blocks(blocks.filter(F.col("band").isin([*PATCH_BANDS, "SCL"]) & F.col("dn").isNotNull()))
     b = b.join(g, "product_name").join(cal, ["product_name", "band"], "left")
     f = (F.col("res_m") / 10).cast("int")
     r0 = F.col("block_row") * (raster.BLOCK_GROUND_M // 10)

@@ -47,13 +47,13 @@ def block_cells(blocks: DataFrame, bands) -> DataFrame:
     """One row per (product, block_row, block_col) with one column per band (struct or NULL).
 
     All bands' blocks cover the same 240 m of ground, so one shuffle on the cell key both
-    removes repeated block rows and brings every band of a cell together; later joins and
-    aggregations by cell reuse that partitioning. A group holds at most one block per band
-    and its copies. Blocks with NULL dn are left out.
+    removes repeated block rows and brings every band of a cell together. The set is built
+    partially on the map side, so copies of a block collapse before they are shuffled and a
+    group holds at most one block per band. Blocks with NULL dn are left out.
     """
     b = blocks.filter(F.col("band").isin(list(bands)) & F.col("dn").isNotNull())
     piece = F.struct("band", "res_m", "height", "width", "dn")
-    g = b.groupBy(*CELL_KEY).agg(F.array_distinct(F.collect_list(piece)).alias("pieces"))
+    g = b.groupBy(*CELL_KEY).agg(F.collect_set(piece).alias("pieces"))
     return g.select(*CELL_KEY, *[F.get(F.filter("pieces", _band_is(band)), 0).alias(band.lower())
                                  for band in bands])
 

@@ -19,12 +19,14 @@ def winning_copies(parsed: DataFrame) -> DataFrame:
 
 
 def asset_keys(items: DataFrame) -> DataFrame:
-    """Per scene, the sorted distinct asset keys over all its copies."""
-    keys = F.coalesce(F.transform(F.col("assets"), lambda a: a["key"]), F.array().cast("array<string>"))
-    g = (items.select(names.strip_safe(F.col("id")).alias("id"), keys.alias("k"))
-         .groupBy("id").agg(F.array_sort(F.array_distinct(F.filter(F.flatten(F.collect_list("k")),
-                                                                   lambda x: x.isNotNull())))
-                            .alias("asset_keys")))
+    """Per scene, the sorted distinct asset keys over all its copies.
+
+    Keys are exploded and de-duplicated per scene first (partially on the map side), so a
+    scene harvested very many times contributes each key once to its group.
+    """
+    pairs = items.select(names.strip_safe(F.col("id")).alias("id"),
+                         F.explode_outer(F.transform("assets", lambda a: a["key"])).alias("key")).distinct()
+    g = pairs.groupBy("id").agg(F.array_sort(F.collect_list("key")).alias("asset_keys"))
     return g.select("id", "asset_keys", F.size("asset_keys").cast("int").alias("n_assets"))
 
 
