@@ -328,15 +328,19 @@ def band_statistics(blocks: DataFrame) -> DataFrame:
     """
     b = blocks.filter(F.col("band").isin(list(OPTICAL_BANDS)))
     dn = F.coalesce(F.col("dn"), F.array().cast("array<int>"))
-    valid = F.filter(dn, rf.is_valid_dn)
-    stats = F.struct(
-        F.size(valid).cast("long").alias("n"),
-        F.size(F.filter(dn, lambda x: x == rf.NODATA_DN)).cast("long").alias("n0"),
-        F.size(F.filter(dn, lambda x: x == rf.SATURATED_DN)).cast("long").alias("ns"),
-        F.array_min(valid).alias("mn"), F.array_max(valid).alias("mx"),
-        F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x).alias("s1"),
-        F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x.cast("long") * x).alias("s2"),
-    )
+
+    def moments(valid):
+        return F.struct(
+            F.size(valid).cast("long").alias("n"),
+            F.size(F.filter(dn, lambda x: x == rf.NODATA_DN)).cast("long").alias("n0"),
+            F.size(F.filter(dn, lambda x: x == rf.SATURATED_DN)).cast("long").alias("ns"),
+            F.array_min(valid).alias("mn"), F.array_max(valid).alias("mx"),
+            F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x).alias("s1"),
+            F.aggregate(valid, F.lit(0).cast("long"), lambda s_, x: s_ + x.cast("long") * x).alias("s2"),
+        )
+
+    # the valid values are filtered once per block and shared by every statistic
+    stats = F.get(F.transform(F.array(F.filter(dn, rf.is_valid_dn)), moments), 0)
     fields = ["n", "n0", "ns", "mn", "mx", "s1", "s2"]
     # copies of a block give identical numbers, so max over the copies keeps one of them
     per_block = (b.select(*BLOCK_KEY, stats.alias("st")).select(*BLOCK_KEY, "st.*").groupBy(*BLOCK_KEY)
@@ -499,14 +503,15 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     inside = (((F.col("block_row") * s + F.col("height")) * f <= F.col("H"))
               & ((F.col("block_col") * s + F.col("width")) * f <= F.col("W")))
     n_cls = F.size(F.filter("dn", lambda x: rf.class_is_valid(x, classes))).cast("long")
-    valid_dn = F.filter("dn", rf.is_valid_dn)
+    # valid DN are filtered once per block and shared by their count and sum
+    sums_dn = F.get(F.transform(F.array(F.filter("dn", rf.is_valid_dn)), lambda v: F.struct(
+        F.size(v).cast("long").alias("n"), F.aggregate(v, F.lit(0).cast("long"), lambda a, x: a + x).alias("s1"))), 0)
     is_scl = F.col("band") == "SCL"
     per_block = b.select(
         *BLOCK_KEY,
         F.when(is_scl, F.when(inside, n_cls * f * f).otherwise(edge_w)).alias("w"),
-        F.when(~is_scl, F.size(valid_dn)).cast("long").alias("n"),
-        F.when(~is_scl, F.aggregate(valid_dn, F.lit(0).cast("long"), lambda a, x: a + x)).alias("s1"),
-    ).groupBy(*BLOCK_KEY).agg(F.max("w").alias("w"), F.max("n").alias("n"), F.max("s1").alias("s1"))
+        F.when(~is_scl, sums_dn).alias("sd"),
+    ).groupBy(*BLOCK_KEY).agg(F.max("w").alias("w"), F.max("sd.n").alias("n"), F.max("sd.s1").alias("s1"))
     sums = per_block.groupBy("product_name").agg(
         F.sum("w").alias("valid_px"),
         *[F.sum(F.when(F.col("band") == band, F.col(c))).alias(f"{c}_{band}")
