@@ -455,19 +455,15 @@ def temporal_composite(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
                         F.col("b.band").alias("band"), "block_row", "block_col").agg(
         F.collect_list("b.vals").alias("stack"))
     n = F.size(F.get(F.col("stack"), 0))
-
-    def per_pixel(k):
-        return F.aggregate(
-            F.col("stack"), F.struct(F.lit(0).alias("c"), F.lit(0.0).alias("s")),
-            lambda acc, a: F.when(F.get(a, k).isNotNull(),
-                                  F.struct((acc["c"] + 1).alias("c"), (acc["s"] + F.get(a, k)).alias("s")))
-            .otherwise(acc))
-
-    cs = F.transform(F.sequence(F.lit(0), n - 1), per_pixel)
-    return grouped.select(
-        "epsg", "origin_x", "origin_y", "quarter", "band", "block_row", "block_col",
-        F.transform(cs, lambda x: x["c"]).alias("n_used"),
-        F.transform(cs, lambda x: F.when(x["c"] > 0, (x["s"] / x["c"]).cast("float"))).alias("mean"))
+    idx = F.sequence(F.lit(0), n - 1)
+    # per pixel, count and sum the products' usable values with plain numeric accumulators
+    counts = F.transform(idx, lambda k: F.aggregate(
+        F.col("stack"), F.lit(0), lambda acc, a: acc + F.when(F.get(a, k).isNotNull(), 1).otherwise(0)))
+    sums = F.transform(idx, lambda k: F.aggregate(
+        F.col("stack"), F.lit(0.0), lambda acc, a: acc + F.coalesce(F.get(a, k), F.lit(0.0))))
+    return grouped.withColumn("n_used", counts).withColumn("s", sums).select(
+        "epsg", "origin_x", "origin_y", "quarter", "band", "block_row", "block_col", "n_used",
+        F.zip_with("n_used", "s", lambda c, x: F.when(c > 0, (x / c).cast("float"))).alias("mean"))
 
 
 def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
