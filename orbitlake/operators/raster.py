@@ -365,8 +365,9 @@ def scl_class_distribution(blocks: DataFrame) -> DataFrame:
     """
     scl = blocks.filter((F.col("band") == "SCL") & (F.col("res_m") == 20) & F.col("dn").isNotNull())
     present = F.filter(F.col("dn"), lambda x: x.isNotNull())
-    hist = F.transform(F.array_distinct(present),
-                       lambda c: F.struct(c.alias("class"), F.size(F.filter(present, lambda x: x == c)).alias("n")))
+    # the present classes are filtered once per block and shared by every class count
+    hist = F.get(F.transform(F.array(present), lambda p: F.transform(
+        F.array_distinct(p), lambda c: F.struct(c.alias("class"), F.size(F.filter(p, lambda x: x == c)).alias("n")))), 0)
     per_block = (scl.select(*BLOCK_KEY, F.explode(hist).alias("e"))
                  .groupBy(*BLOCK_KEY, F.col("e.class").alias("class")).agg(F.max("e.n").alias("n")))
     g = per_block.groupBy("product_name", "class").agg(F.sum("n").cast("long").alias("n_pixels"))
