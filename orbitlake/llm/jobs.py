@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.llm import isolation_rules, lexicon_bpe, near_duplicates, quality_discriminant
+from orbitlake.llm import decontamination, isolation_rules, lexicon_bpe, near_duplicates, quality_discriminant
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scores = quality_discriminant.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out("id"))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
