@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,21 +84,24 @@ class Index(dict):
         number = self[word] = self.terms.get(_EDGES.sub("", word.lower()), 0)
         return number
 
-    def retrieve(self, terms: np.ndarray) -> list[tuple[int, int]]:
-        """Every (passage start, item) with a score of THRESHOLD or more.
+    def retrieve(self, terms: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
+        """Every (text, passage start, item) with a score of THRESHOLD or more; ``terms`` holds texts of ``sizes`` words.
 
         A passage is dropped when the highest weights of its terms together stay below the threshold, then each block of items by
         the block's own highest weights. Only items of blocks that are left are scored.
         """
-        starts = np.arange(0, max(len(terms) - STRIDE, 1), STRIDE)
-        ends = np.minimum(starts + PASSAGE, len(terms))
+        count = np.maximum(-(-(sizes - STRIDE) // STRIDE), 1)
+        text = np.repeat(np.arange(len(sizes)), count)
+        offset = (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
+        first = np.cumsum(sizes) - sizes
+        starts = first[text] + offset
+        ends = np.minimum(starts + PASSAGE, first[text] + sizes[text])
         total = np.concatenate([[0], np.cumsum(self.highest[terms])])
         hopeful = np.flatnonzero(total[ends] - total[starts] >= THRESHOLD - 1e-9)
         if not len(hopeful):
             return []
-        sizes = (ends - starts)[hopeful]
-        keys = np.repeat(hopeful, sizes) * len(self.highest) + gather(terms, starts, ends - starts, hopeful)
-        keys = np.unique(keys)
+        asked, passage = gather(terms, starts, ends - starts, hopeful), np.repeat(hopeful, (ends - starts)[hopeful])
+        keys = np.unique((passage * len(self.highest) + asked)[asked > 0])
         passage, term = keys // len(self.highest), keys % len(self.highest)
         blocks = len(self.items) // BLOCK + 1
         p, b, bound = self.by_block.sums(passage, term, blocks)
@@ -107,7 +111,7 @@ class Index(dict):
         again = np.isin(passage, left // blocks)
         p, item, score = self.by_item.sums(passage[again], term[again], len(self.items))
         hit = (score >= THRESHOLD - 1e-9) & np.isin(p * blocks + item // BLOCK, left)
-        return list(zip(starts[p[hit]].tolist(), item[hit].tolist()))
+        return list(zip(text[p[hit]].tolist(), offset[p[hit]].tolist(), item[hit].tolist()))
 
     def verify(self, words: list[str], start: int, item: int) -> tuple[float, float, float]:
         """Shares of the 5-word shingles of the item, its question and its answer that stand near a passage."""
@@ -147,18 +151,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 def _search(shared):
     def fn(batches):
         index: Index = shared.value
-        for batch in batches:
-            out = []
-            for key, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = (body or "").split()
-                if not words or not index.items:
-                    continue
-                best: dict[int, tuple] = {}
-                for start, item in index.retrieve(np.fromiter(map(index.__getitem__, words), np.int64, len(words))):
-                    shares = index.verify(words, start, item)
-                    if shares[0] >= OVERLAP and min(shares) >= PART_OVERLAP:
-                        best[item] = max(best.get(item, shares), shares)
-                out += [(key, index.items[item][0], *shares) for item, shares in sorted(best.items())]
+        for batch in (whole.slice(k, 200) for whole in batches for k in range(0, len(whole), 200)):
+            texts, best = [(x or "").split() for x in batch.column(1).to_pylist()], {}
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            terms = np.fromiter(map(index.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+            for k, start, item in index.retrieve(terms, sizes):
+                shares = index.verify(texts[k], start, item)
+                if shares[0] >= OVERLAP and min(shares) >= PART_OVERLAP:
+                    best[k, item] = max(best.get((k, item), shares), shares)
+            out = [(batch.column(0)[k].as_py(), index.items[item][0], *shares) for (k, item), shares in sorted(best.items())]
             cols = list(zip(*out)) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, [pa.int64()] * 2 + [pa.float64()] * 3)],
                                              names=["id", "item_id", "overlap", "question_overlap", "answer_overlap"])
