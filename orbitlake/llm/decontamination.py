@@ -61,15 +61,15 @@ class Index(dict):
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.terms: dict[str, int] = {}
-        self.items = [(i, *question_and_answer(t)) for i, t in items]
-        self.items = [x for x in self.items if x[1] or x[2]]
-        rows = [(self.terms.setdefault(w, len(self.terms) + 1), k) for k, (_, q, a) in enumerate(self.items) for w in q + a]
+        self.tests = [(i, *question_and_answer(t)) for i, t in items]
+        self.tests = [x for x in self.tests if x[1] or x[2]]
+        rows = [(self.terms.setdefault(w, len(self.terms) + 1), k) for k, (_, q, a) in enumerate(self.tests) for w in q + a]
         pairs, times = np.unique(np.array(rows, np.int64).reshape(-1, 2), axis=0, return_counts=True)
         term, item, size = pairs[:, 0], pairs[:, 1], len(self.terms) + 1
-        length = np.bincount(item, times, len(self.items))
+        length = np.bincount(item, times, len(self.tests))
         spread = np.bincount(term, minlength=size)[term]
-        weight = np.log(1 + (len(self.items) - spread + 0.5) / (spread + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / max(length.mean(), 1) if len(length) else 1))
-        weight /= np.bincount(item, weight, len(self.items))[item]
+        weight = np.log(1 + (len(self.tests) - spread + 0.5) / (spread + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / max(length.mean(), 1) if len(length) else 1))
+        weight /= np.bincount(item, weight, len(self.tests))[item]
         self.by_item = Postings(term, item, weight, size)
         blocks, place = np.unique(np.stack([term, item // BLOCK], axis=1), axis=0, return_inverse=True)
         highest = np.zeros(len(blocks))
@@ -103,19 +103,19 @@ class Index(dict):
         asked, passage = gather(terms, starts, ends - starts, hopeful), np.repeat(hopeful, (ends - starts)[hopeful])
         keys = np.unique((passage * len(self.highest) + asked)[asked > 0])
         passage, term = keys // len(self.highest), keys % len(self.highest)
-        blocks = len(self.items) // BLOCK + 1
+        blocks = len(self.tests) // BLOCK + 1
         p, b, bound = self.by_block.sums(passage, term, blocks)
         left = (p * blocks + b)[bound >= THRESHOLD - 1e-9]
         if not len(left):
             return []
         again = np.isin(passage, left // blocks)
-        p, item, score = self.by_item.sums(passage[again], term[again], len(self.items))
+        p, item, score = self.by_item.sums(passage[again], term[again], len(self.tests))
         hit = (score >= THRESHOLD - 1e-9) & np.isin(p * blocks + item // BLOCK, left)
         return list(zip(text[p[hit]].tolist(), offset[p[hit]].tolist(), item[hit].tolist()))
 
     def verify(self, words: list[str], start: int, item: int) -> tuple[float, float, float]:
         """Shares of the 5-word shingles of the item, its question and its answer that stand near a passage."""
-        _, question, answer = self.items[item]
+        _, question, answer = self.tests[item]
         near = len(question) + len(answer)
         text = normal_words(" ".join(words[max(0, start - near):start + PASSAGE + near]))
 
@@ -159,7 +159,7 @@ def _search(shared):
                 shares = index.verify(texts[k], start, item)
                 if shares[0] >= OVERLAP and min(shares) >= PART_OVERLAP:
                     best[k, item] = max(best.get((k, item), shares), shares)
-            out = [(batch.column(0)[k].as_py(), index.items[item][0], *shares) for (k, item), shares in sorted(best.items())]
+            out = [(batch.column(0)[k].as_py(), index.tests[item][0], *shares) for (k, item), shares in sorted(best.items())]
             cols = list(zip(*out)) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, [pa.int64()] * 2 + [pa.float64()] * 3)],
                                              names=["id", "item_id", "overlap", "question_overlap", "answer_overlap"])
