@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitlake.llm.tables import row_groups, stored
-from orbitlake.llm.words import WordHashes, mix, shingles, split_words
+from orbitlake.llm.words import MIX, WordHashes, mix, shingles, split_words
 from orbitlake.operators.components import connected_components
 
 BANDS, ROWS = 32, 6
@@ -91,7 +91,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _likely(similarity: float):
-    """Keep the members of a block whose sketch comes close to that of another member."""
+    """Keep the members of a block whose sketch comes close to that of another member.
+
+    The block is renamed after those members: the same few documents, which mostly meet in many bands, are then one block.
+    """
     limit = similarity - MARGIN
 
     def fn(batches):
@@ -106,7 +109,10 @@ def _likely(similarity: float):
                 if close.any():
                     near[k] = True
                     near[k + 1:] |= close
-            yield from rows.select(["block", "id"]).filter(pa.array(near)).to_batches()
+            if near.any():
+                ids = np.sort(rows["id"].to_numpy()[near])
+                group = np.full(len(ids), np.bitwise_xor.reduce(mix(ids.view(np.uint64) + MIX)) ^ np.uint64(len(ids))).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(ids)], names=["block", "id"])
     return fn
 
 
@@ -177,12 +183,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = stored(signatures(docs, doc_id, text), "near-duplicates")
     sets = rows.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "d1", "d2").agg(
         F.min_by(F.struct("id", "bands", "sketch"), "id").alias("one"))
-    members = sets.select(F.explode("one.bands").alias("bucket"), F.col("one.id").alias("id"), F.col("one.sketch").alias("sketch"))
-    blocks = _in_blocks(members)
+    members = sets.select(F.explode("one.bands").alias("bucket"), F.col("one.id").alias("id"))
+    blocks = stored(_in_blocks(members), "near-duplicates").join(sets.select("one.id", "one.sketch"), "id")
     likely = stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
-        _likely(percent / 100), "block long, id long"), "near-duplicates")
+        _likely(percent / 100), "block long, id long").distinct(), "near-duplicates")
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    full = _shingle_sets(texts.join(likely.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"])
+    # Written first, so that Spark knows how small the table is and needn't shuffle the texts if it can be broadcast.
+    wanted = stored(likely.select("id").distinct(), "near-duplicates")
+    full = _shingle_sets(texts.join(wanted, "id", "left_semi")).dropDuplicates(["id"])
     links = likely.join(full, "id").repartition("block").sortWithinPartitions("block").mapInArrow(_confirmed(percent), "u long, v long")
     groups = connected_components(links)
     classes = (sets.select("n_shingles", "d1", "d2", F.col("one.id").alias("node")).join(groups, "node", "left")
