@@ -12,8 +12,12 @@ from orbitlake.llm.tables import stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``dropped``; a document without an id stays."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those whose doc_id is in ``dropped``; a document without an id stays.
+
+    The ids are written first: Spark then knows their size, and shuffles the texts only if it can't broadcast the ids.
+    """
+    ids = stored(dropped.select("doc_id").distinct(), "corpus-pipeline")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
