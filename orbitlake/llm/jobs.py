@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.llm import decontamination, isolation_rules, lexicon_bpe, near_duplicates, personal_data, quality_discriminant
+from orbitlake.llm import decontamination, html_content, isolation_rules, lexicon_bpe, near_duplicates, personal_data, quality_discriminant, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE))
     return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    return repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = html_content.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
