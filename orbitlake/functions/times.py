@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+_ZONE_SUFFIX = r"(Z|z|\d{2}:\d{2}\S*[+-]\d{2}(:?\d{2})?)$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
-    """ISO 8601 text to a timestamp; a text without zone designator is read as UTC.
+    """ISO 8601 text to a timestamp; a text without zone designator is read as UTC, a date as its first instant.
 
     Unparsable or NULL text gives NULL (no row fails).
     """
     trimmed = F.trim(text)
-    zoned = F.when(trimmed.rlike(_ZONE_SUFFIX), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    zoned = F.when(trimmed.rlike(_ZONE_SUFFIX), trimmed).when(trimmed.rlike(_DATE_ONLY), F.concat(trimmed, F.lit("T00:00:00Z"))).otherwise(F.concat(trimmed, F.lit("Z")))
     return zoned.try_cast("timestamp")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from orbitlake.functions import geo, names, raster as rf, times
 from orbitlake.operators import raster
-from orbitlake.session import shared_dir
+from orbitlake.operators.components import connected_components
 
 PATCH_BANDS = ("B04", "B08", "B11", "B12")
 PATCH_KEY = ["product_name", "patch_row", "patch_col"]
@@ -64,9 +64,14 @@ def _routed_blocks(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size: in
     b = b.filter((pr_lo <= pr_hi) & (pc_lo <= pc_hi))
     b = b.withColumn("patch_row", F.explode(F.sequence(pr_lo, pr_hi))) \
         .withColumn("patch_col", F.explode(F.sequence(pc_lo, pc_hi)))
-    return b.select("product_name", "patch_row", "patch_col", "band", "res_m", "block_row", "block_col",
-                    "height", "width", "dn", "quantification", "add_offset", "nodata", "saturated",
-                    "epsg", "origin_x", "origin_y")
+    found = b.select("product_name", "patch_row", "patch_col", "band", "res_m", "block_row", "block_col",
+                     "height", "width", "dn", "quantification", "add_offset", "nodata", "saturated",
+                     "epsg", "origin_x", "origin_y")
+    # every whole patch of a grid exists, even where none of its blocks does
+    every = (g.filter((n_pr > 0) & (n_pc > 0)).withColumn("patch_row", F.explode(F.sequence(F.lit(0), n_pr - 1)))
+             .withColumn("patch_col", F.explode(F.sequence(F.lit(0), n_pc - 1)))
+             .select("product_name", "patch_row", "patch_col", "epsg", "origin_x", "origin_y"))
+    return found.unionByName(every, allowMissingColumns=True)
 
 
 def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
@@ -87,6 +92,8 @@ def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
         scl = np.full((size, size), -1, dtype=np.int16)
         seen = set()
         for i, r in enumerate(rows):
+            if r["band"] is None:
+                continue
             key = (r["band"], r["block_row"], r["block_col"])
             if key in seen:
                 continue
@@ -218,16 +225,14 @@ def spatial_split(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float
                                      split.alias("split"))
 
 
-def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, max_iterations: int = 10_000) -> DataFrame:
+def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE) -> DataFrame:
     """Connected components of patches whose footprints overlap with positive area (same EPSG).
 
     Identical footprints (the same grid position seen on several dates) collapse into one
     node first, so a much-revisited position adds no pairwise edges. Distinct footprints
-    are linked by a spatial join on footprint-sized cells, and components are found by
-    iterative minimum-label propagation until no label changes, with lineage cut by
-    checkpointing each round.
+    are linked by a spatial join on footprint-sized cells, and components are found in a number of
+    rounds that grows with the logarithm of the longest chain.
     """
-    shared_dir(kept.sparkSession)
     x0, y0, L = _footprint(size)
     p = kept.select(*PATCH_KEY, "epsg", x0.alias("x0"), y0.alias("y0")).withColumn(
         "pkey", F.concat_ws(":", "product_name", F.col("patch_row").cast("string"),
@@ -246,18 +251,9 @@ def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, max_iteratio
                     & (F.col("a.cy") == F.col("b.cy")) & (F.col("a.label") < F.col("b.label")))
              .filter(overlap & owner)
              .select(F.col("a.label").alias("u"), F.col("b.label").alias("v")))
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = nodes.select(F.col("label").alias("node"), F.col("label").alias("comp")).checkpoint()
-    for _ in range(max_iterations if not both.isEmpty() else 0):
-        nb = (both.join(labels.withColumnRenamed("node", "v"), "v")
-              .groupBy(F.col("u").alias("node")).agg(F.min("comp").alias("nb")))
-        new = (labels.join(nb, "node", "left")
-               .select("node", F.least(F.col("comp"), F.coalesce(F.col("nb"), F.col("comp"))).alias("comp"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("comp", "old"), "node").filter(F.col("comp") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
+    found = connected_components(edges)
+    labels = nodes.select(F.col("label").alias("node")).join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("comp"))
     member = p.join(nodes.select("epsg", "x0", "y0", F.col("label").alias("node")), ["epsg", "x0", "y0"]) \
         .join(labels, "node")
     sizes = member.groupBy("comp").agg(F.count(F.lit(1)).alias("group_size"))

@@ -96,11 +96,19 @@ def keep_where_valid(values: Column, classes_arr: Column, classes) -> Column:
 
 # ---------------------------------------------------------------- product metadata
 
+def _ends_with_root(xml: Column) -> Column:
+    """Whether the first element is closed once and nothing but comments and white space follows it."""
+    bare = F.regexp_replace(xml, r"(?s)<!--.*?-->", "")
+    closing = F.concat(F.lit("</"), F.regexp_extract(bare, r"<([A-Za-z_][^\s/>]*)", 1), F.lit(">"))
+    parts = F.split(bare, F.concat(F.lit(r"\Q"), closing, F.lit(r"\E")), -1)
+    return (F.size(parts) == 2) & ~F.element_at(parts, -1).rlike(r"\S")
+
+
 def parse_metadata(xml: DataFrame) -> DataFrame:
     """Per product: well_formed flag, baseline, quantification, special values and offsets list."""
     p = F.from_xml(F.col("xml"), _XML_SCHEMA,
                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    x = xml.select("product_name", p.alias("p"))
+    x = xml.select("product_name", p.alias("p"), _ends_with_root(F.col("xml")).alias("one_root"))
     info = F.col("p.`n1:General_Info`")
     chars = info["Product_Image_Characteristics"]
     specials = chars["Special_Values"]
@@ -111,7 +119,7 @@ def parse_metadata(xml: DataFrame) -> DataFrame:
 
     return x.select(
         "product_name",
-        (F.col("p._corrupt_record").isNull() & F.col("p").isNotNull()).alias("well_formed"),
+        (F.col("p._corrupt_record").isNull() & F.col("p").isNotNull() & F.col("one_root")).alias("well_formed"),
         F.trim(info["Product_Info"]["PROCESSING_BASELINE"]).alias("baseline"),
         F.trim(chars["QUANTIFICATION_VALUES_LIST"]["BOA_QUANTIFICATION_VALUE"]["_VALUE"])
         .try_cast("double").alias("quantification"),

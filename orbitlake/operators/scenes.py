@@ -9,9 +9,12 @@ from orbitlake.functions import geo, items as itemf, names, paths, times
 from orbitlake.operators.catalog import copy_order
 
 
-def winning_copies(parsed: DataFrame) -> DataFrame:
-    """One row per scene from its earliest harvested copy (ties: smallest raw id, then properties)."""
-    payload = F.struct(*[F.col(c) for c in parsed.columns if c != "scene_id"])
+def winning_copies(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each scene's earliest harvested copy (ties: smallest raw id, then properties).
+
+    Only the named columns are read and shuffled, besides those that order the copies.
+    """
+    payload = F.struct(*[F.col(c) for c in columns])
     return (parsed.groupBy("scene_id")
             .agg(F.min_by(payload, copy_order(F.col("harvested_at"), F.col("id"), F.col("properties")))
                  .alias("w"))
@@ -36,7 +39,7 @@ BAND_HREF_KEYS = {"b04": "B04_10m", "b08": "B08_10m", "b11": "B11_20m", "b12": "
 
 
 def band_hrefs(parsed: DataFrame) -> DataFrame:
-    w = winning_copies(parsed)
+    w = winning_copies(parsed, "cloud_cover", "assets")
     return w.select(F.col("scene_id").alias("id"), "cloud_cover",
                     *[itemf.asset_href(F.col("assets"), k).alias(c) for c, k in BAND_HREF_KEYS.items()])
 
@@ -51,7 +54,7 @@ def product_tiles(parsed: DataFrame) -> DataFrame:
 
 
 def storage_paths(parsed: DataFrame, root: str = paths.DEFAULT_STORAGE_ROOT) -> DataFrame:
-    w = winning_copies(parsed)
+    w = winning_copies(parsed, "acquisition_time")
     tile = names.mgrs_tile(F.col("scene_id"))
     date = times.underscore_date(F.col("acquisition_time"))
     d = paths.storage_directory(root, F.col("tile_id"), F.col("acquisition_date"), F.col("name"))
@@ -62,7 +65,7 @@ def storage_paths(parsed: DataFrame, root: str = paths.DEFAULT_STORAGE_ROOT) ->
 
 
 def tile_cloud_stats(parsed: DataFrame, clear_max: float = 10.0) -> DataFrame:
-    w = winning_copies(parsed).withColumn("tile_id", names.mgrs_tile(F.col("scene_id")))
+    w = winning_copies(parsed, "cloud_cover").withColumn("tile_id", names.mgrs_tile(F.col("scene_id")))
     return (w.filter(F.col("tile_id").isNotNull()).groupBy("tile_id")
             .agg(F.count(F.lit(1)).alias("scenes"), F.count("cloud_cover").alias("with_cloud"),
                  F.avg("cloud_cover").alias("mean_cloud"),
@@ -71,7 +74,7 @@ def tile_cloud_stats(parsed: DataFrame, clear_max: float = 10.0) -> DataFrame:
 
 def cloud_histogram(parsed: DataFrame, bins: int = 10) -> DataFrame:
     """Scenes per cloud-cover bin over [0, 100]; 100 falls in the last bin, others in bin NULL."""
-    w = winning_copies(parsed)
+    w = winning_copies(parsed, "cloud_cover")
     cc = F.col("cloud_cover")
     b = F.when((cc >= 0) & (cc <= 100), F.least(F.floor(cc * bins / 100), F.lit(bins - 1))).cast("int")
     g = w.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_scenes"))
@@ -105,7 +108,7 @@ DEFAULT_BANDS = ("B04", "B08", "B11", "B12")
 def select_bands(parsed: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
     """Per scene and wanted band (SCL always added), the finest resolution offered and its link."""
     wanted = list(dict.fromkeys([*bands, "SCL"]))
-    w = winning_copies(parsed).select(F.col("scene_id").alias("id"), F.explode("assets").alias("a"))
+    w = winning_copies(parsed, "assets").select(F.col("scene_id").alias("id"), F.explode("assets").alias("a"))
     key = F.col("a.key")
     parsed_key = w.select(
         "id", F.regexp_extract(key, r"^(.+)_(\d+)m$", 1).alias("band"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +58,18 @@ def tile_coverage(spark: SparkSession, data_dir: str, size: int = SIZE) -> DataF
 # ---------------------------------------------------------------- writes
 
 def write_patches(split_patches: DataFrame, out_path: str, run_id: str) -> DataFrame:
-    """Write split patches partitioned by tile and month, clustered for selective reads.
+    """Write split patches partitioned by run, tile and month, replacing what the same run wrote before.
 
-    Rows are shuffled by (tile_id, year_month) so each partition folder is written by few
-    tasks, sorted within partitions by split, product and position so Parquet min/max
-    statistics let readers skip row groups; every row carries the run id.
+    A retried run so leaves each patch once. Rows are dealt out by tile, month and product, so a
+    heavy tile is written by several tasks, and sorted by split, product and position so that
+    Parquet statistics let readers skip row groups.
     """
-    rows = (split_patches.withColumn("year_month", F.date_format("acquisition_date", "yyyy-MM"))
-            .withColumn("run_id", F.lit(run_id)))
-    (rows.repartition("tile_id", "year_month")
-     .sortWithinPartitions("split", "product_name", "patch_row", "patch_col")
-     .write.mode("append").partitionBy("tile_id", "year_month").parquet(out_path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(out_path).filter(F.col("run_id") == run_id)
+    rows = split_patches.withColumn("year_month", F.date_format("acquisition_date", "yyyy-MM"))
+    run_path = f"{out_path.rstrip('/')}/run_id={quote(run_id, safe='')}"
+    (rows.repartition("tile_id", "year_month", "product_name")
+     .sortWithinPartitions("tile_id", "year_month", "split", "product_name", "patch_row", "patch_col")
+     .write.mode("overwrite").partitionBy("tile_id", "year_month").parquet(run_path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(run_path).withColumn("run_id", F.lit(run_id))
 
 
 def _split_with_bands(spark, data_dir, size, cell_m):
@@ -123,7 +125,7 @@ def dataset_lineage(spark: SparkSession, data_dir: str, run_id: str = "interacti
     parameters and an order-independent digest (bit-xor of 64-bit hashes) of the scene
     set, so two builds over the same scenes and settings share a version. One lineage row
     per scene gives its sensing date, grid and the latest successful processing
-    configuration; rows are appended to the lineage table and the run's rows returned.
+    configuration. A repeated run replaces its own rows; the run's rows are returned.
     """
     import json
     import os
@@ -145,8 +147,10 @@ def dataset_lineage(spark: SparkSession, data_dir: str, run_id: str = "interacti
     build = digest.select(F.lit(run_id).alias("run_id"), F.lit(params_json).alias("params"),
                           version.alias("dataset_version"), "n_scenes", F.current_timestamp().alias("built_at"))
     base = lineage_path or new_run_dir(spark, "dataset_lineage")
-    build.write.mode("append").parquet(os.path.join(base, "builds"))
-    b = spark.read.parquet(os.path.join(base, "builds")).filter(F.col("run_id") == run_id)
-    rows.join(b.select("run_id", "dataset_version", "params"), "run_id").write.mode("append").parquet(
-        os.path.join(base, "scenes"))
-    return spark.read.parquet(os.path.join(base, "scenes")).filter(F.col("run_id") == run_id)
+    # one folder per run: a repeated run replaces its own rows
+    own = quote(run_id, safe="")
+    build.write.mode("overwrite").parquet(os.path.join(base, "builds", own))
+    b = spark.read.parquet(os.path.join(base, "builds", own))
+    rows.join(b.select("run_id", "dataset_version", "params"), "run_id").write.mode("overwrite").parquet(
+        os.path.join(base, "scenes", own))
+    return spark.read.parquet(os.path.join(base, "scenes", own))

@@ -17,16 +17,15 @@ log = logging.getLogger(__name__)
 def product_metadata(spark: SparkSession, data_dir: str, report_unparsable: bool = True) -> DataFrame:
     """Calibration per product and optical band read from each metadata document.
 
-    Products whose document is not well-formed XML give no rows; their number and the
-    first of their names are reported in the job log (``unparsable_metadata`` lists all).
+    Products whose document is not well-formed XML give no rows; their number is
+    reported in the job log, and ``unparsable_metadata`` lists them.
     """
     xml = Tables(spark, data_dir).product_xml
     if report_unparsable:
         bad = raster.unparsable_documents(xml)
         n = bad.count()
         if n:
-            sample = [r["product_name"] for r in bad.orderBy("product_name").take(20)]
-            log.error("%d product metadata documents cannot be parsed, e.g. %s", n, ", ".join(sample))
+            log.error("%d product metadata documents cannot be parsed; unparsable_metadata lists them", n)
     return raster.product_metadata(xml)
 
 

@@ -10,6 +10,7 @@ the temporary file this task created), and every scene comes back as one result
 from __future__ import annotations
 
 import hashlib
+import http.client
 import os
 import time
 import urllib.request
@@ -56,7 +57,10 @@ def _stream_once(href, tmp, opener, chunk_bytes):
     n = 0
     with opener(href) as src, open(tmp, "wb") as dst:
         while True:
-            chunk = src.read(chunk_bytes)
+            try:
+                chunk = src.read(chunk_bytes)
+            except (OSError, http.client.HTTPException) as e:  # the connection broke off
+                raise TransientError(str(e) or type(e).__name__) from e
             if not chunk:
                 break
             dst.write(chunk)
