@@ -14,7 +14,7 @@ from orbitlake.llm.lexicon_bpe import gather
 
 K1, B = 1.2, 0.75
 #: Items side by side in the index share one bound per term.
-BLOCK = 16
+BLOCK = 4
 #: Share of an item's own score that a passage must reach to be retrieved.
 THRESHOLD = 0.5
 PASSAGE, STRIDE = 64, 32
@@ -55,6 +55,11 @@ class Postings:
         keys, place = np.unique(owner * targets + gather(self.target, self.starts, self.lengths, term), return_inverse=True)
         return keys // targets, keys % targets, np.bincount(place, gather(self.weight, self.starts, self.lengths, term), len(keys))
 
+    def table(self, query: np.ndarray, term: np.ndarray, queries: int, targets: int) -> np.ndarray:
+        """The summed weight of each query (row) for each target (column); repeated terms count again."""
+        cells = np.repeat(query * targets, self.lengths[term]) + gather(self.target, self.starts, self.lengths, term)
+        return np.bincount(cells, gather(self.weight, self.starts, self.lengths, term), queries * targets).reshape(queries, targets)
+
 
 class Index(dict):
     """BM25 weights of test items, each divided by the item's score for its own text; maps a raw word to its term, or to 0."""
@@ -75,8 +80,6 @@ class Index(dict):
         highest = np.zeros(len(blocks))
         np.maximum.at(highest, place.ravel(), weight)
         self.by_block = Postings(blocks[:, 0], blocks[:, 1], highest, size)
-        self.highest = np.zeros(size)
-        np.maximum.at(self.highest, term, weight)
 
     def __missing__(self, word: str) -> int:
         if len(self) > 1 << 20:
@@ -87,29 +90,31 @@ class Index(dict):
     def retrieve(self, terms: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
         """Every (text, passage start, item) with a score of THRESHOLD or more; ``terms`` holds texts of ``sizes`` words.
 
-        A passage is dropped when the highest weights of its terms together stay below the threshold, then each block of items by
-        the block's own highest weights. Only items of blocks that are left are scored.
+        A block of items is left out for a passage when the block's highest weights for the passage's words together stay below
+        the threshold; repeated words count again there, which only raises the bound. Only items of the other blocks are scored.
         """
-        count = np.maximum(-(-(sizes - STRIDE) // STRIDE), 1)
-        text = np.repeat(np.arange(len(sizes)), count)
-        offset = (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
-        first = np.cumsum(sizes) - sizes
-        starts = first[text] + offset
-        ends = np.minimum(starts + PASSAGE, first[text] + sizes[text])
-        total = np.concatenate([[0], np.cumsum(self.highest[terms])])
-        hopeful = np.flatnonzero(total[ends] - total[starts] >= THRESHOLD - 1e-9)
-        if not len(hopeful):
-            return []
-        asked, passage = gather(terms, starts, ends - starts, hopeful), np.repeat(hopeful, (ends - starts)[hopeful])
-        keys = np.unique((passage * len(self.highest) + asked)[asked > 0])
-        passage, term = keys // len(self.highest), keys % len(self.highest)
+        # A passage is two steps of STRIDE words, so that the bounds of a step serve both passages that hold it.
+        steps = np.maximum(-(-sizes // STRIDE), 1)
+        first, first_step = np.cumsum(sizes) - sizes, np.cumsum(steps) - steps
+        known = np.flatnonzero(terms)
+        text = np.repeat(np.arange(len(sizes)), sizes)[known]
+        step = first_step[text] + (known - first[text]) // STRIDE
         blocks = len(self.tests) // BLOCK + 1
-        p, b, bound = self.by_block.sums(passage, term, blocks)
-        left = (p * blocks + b)[bound >= THRESHOLD - 1e-9]
+        bound = self.by_block.table(step, terms[known], steps.sum(), blocks)
+        text = np.repeat(np.arange(len(sizes)), steps)
+        offset = (np.arange(len(text)) - first_step[text]) * STRIDE
+        joined = np.flatnonzero(text[1:] == text[:-1])
+        bound[joined] += bound[joined + 1]
+        left = np.flatnonzero(bound.ravel() >= THRESHOLD - 1e-9)
         if not len(left):
             return []
-        again = np.isin(passage, left // blocks)
-        p, item, score = self.by_item.sums(passage[again], term[again], len(self.tests))
+        hopeful = np.unique(left // blocks)
+        starts = first[text] + offset
+        ends = np.minimum(starts + PASSAGE, first[text] + sizes[text])
+        asked, passage = gather(terms, starts, ends - starts, hopeful), np.repeat(hopeful, (ends - starts)[hopeful])
+        keys = np.unique((passage * len(self.by_item.lengths) + asked)[asked > 0])
+        passage, term = keys // len(self.by_item.lengths), keys % len(self.by_item.lengths)
+        p, item, score = self.by_item.sums(passage, term, len(self.tests))
         hit = (score >= THRESHOLD - 1e-9) & np.isin(p * blocks + item // BLOCK, left)
         return list(zip(text[p[hit]].tolist(), offset[p[hit]].tolist(), item[hit].tolist()))
 
