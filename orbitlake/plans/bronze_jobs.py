@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import os
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,37 +86,49 @@ def physical_path(logical: F.Column, root: str, store_root: str) -> F.Column:
     return F.concat(F.lit(store_root.rstrip("/")), F.substring(logical, len(root.rstrip("/")) + 1, 1 << 20))
 
 
+def store_archives(fetched: DataFrame, root: str, store_root: str) -> DataFrame:
+    """Store each verified archive and its sidecar; returns the scenes without payloads, with the time each took."""
+    place = F.col("directory")
+    files = F.array(
+        F.struct(physical_path(paths.archive_path(place, F.col("product_name")), root, store_root).alias("target"),
+                 F.col("payload").alias("content")),
+        F.struct(physical_path(paths.sidecar_path(place), root, store_root).alias("target"),
+                 F.encode(fetch.sidecar_json(), "UTF-8").alias("content")))
+    ready = (fetched.withColumn("ingested_at", F.current_timestamp())
+             .withColumn("files", F.when(F.col("status") == "success", files)).drop("payload"))
+    return sinks.publish_files(ready).withColumns({
+        "ingestion_started_at": F.timestamp_micros("started_us"),
+        "ingestion_completed_at": F.timestamp_micros("completed_us")}).drop("started_us", "completed_us")
+
+
 def ingest(items: DataFrame, areas: DataFrame, prior_log: DataFrame, registry: DataFrame,
            archives: DataFrame, log_path: str, store_root: str, root: str = paths.DEFAULT_STORAGE_ROOT,
            run_id: str = "interactive", batch_size: int = 10_000) -> IngestResult:
     """Fetch, verify, store and log every pending scene, batch by batch.
 
-    Per batch: outcomes are computed once (checkpointed), verified archives and their
-    sidecars are published atomically, then the outcome rows are appended to the log.
-    A stop between batches loses nothing; a rerun sees the logged successes and skips
-    them, so no success is fetched or logged twice.
+    Per batch: the needed objects are read once, and each verified archive is stored with its
+    sidecar by the task that read it; then the outcome rows are appended to the log. A stop between
+    batches loses nothing; a rerun sees the logged successes and skips them, so no success is
+    fetched or logged twice. A batch's scenes, without archives, are sent to every task.
     """
     spark = items.sparkSession
     log = prior_log.unionByName(read_or_empty(spark, log_path, schemas.INGESTION_LOG).select(
         *[f.name for f in schemas.INGESTION_LOG.fields]))
     rows = catalog.catalogue_rows(catalog.parse_items(items), areas)
-    work = fetch.work_list(catalog.pending_scenes(rows, log)).checkpoint()
-    n = work.count()
-    n_batches = max(1, math.ceil(n / batch_size))
+    work = fetch.resolved_scenes(fetch.work_list(catalog.pending_scenes(rows, log)), registry, root).checkpoint()
+    n_batches = max(1, math.ceil(work.count() / batch_size))
     outs, cars = [], []
     for b in range(n_batches):
+        started = F.lit(datetime.now(timezone.utc))
         part = work.filter(F.pmod(F.xxhash64("product_name"), F.lit(n_batches)) == b)
-        out = fetch.fetch_outcomes(part, registry, archives, root, run_id).checkpoint()
-        ok = out.filter(F.col("status") == "success")
-        cards = fetch.sidecar_records(out).checkpoint()
-        files = ok.select(physical_path(F.col("storage_path"), root, store_root).alias("target"),
-                          F.col("payload").alias("content")).unionByName(
-            fetch.sidecar_json(cards).select(physical_path(F.col("sidecar_path"), root, store_root).alias("target"),
-                                              F.encode(F.col("json"), "UTF-8").alias("content")))
-        sinks.publish_files(files).count()
+        fetched = store_archives(fetch.with_outcome(fetch.fetched_objects(part, archives)), root, store_root).checkpoint()
+        others = fetch.with_outcome(fetch.without_object(part.join(fetched, "product_name", "left_anti"))).withColumns({
+            "ingested_at": F.lit(None).cast("timestamp"), "ingestion_started_at": started,
+            "ingestion_completed_at": F.current_timestamp()})
+        out = fetch.log_rows(fetched.unionByName(others), run_id).checkpoint()
         out.select(*fetch.LOG_COLUMNS).coalesce(1).write.mode("append").parquet(log_path)
         outs.append(out.select(*fetch.OUTCOME_COLUMNS))
-        cars.append(cards.select(*fetch.SIDECAR_COLUMNS))
+        cars.append(fetch.sidecar_records(out).select(*fetch.SIDECAR_COLUMNS))
     o, c = outs[0], cars[0]
     for x, y in zip(outs[1:], cars[1:]):
         o, c = o.unionByName(x), c.unionByName(y)

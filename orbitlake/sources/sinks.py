@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 import pyarrow as pa
@@ -66,35 +67,36 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str], sp
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-PUBLISH_RESULT = T.StructType([
-    T.StructField("target", T.StringType()),
-    T.StructField("bytes_written", T.LongType()),
-])
-
-
-def publish_files(files: DataFrame) -> DataFrame:
-    """Write each (target, content) row to its own file on a shared file system, atomically.
+def publish_files(rows: DataFrame) -> DataFrame:
+    """Write the ``files`` of each row, an array of (target, content), to a shared file system, atomically.
 
     Content goes to a uniquely named temporary file beside the target, which is then
     renamed over it, so readers never see a partial file and a retried task simply
-    republishes the same bytes. Returns (target, bytes_written) per row.
+    republishes the same bytes. A row without files writes nothing. Returns the other columns with
+    ``started_us`` and ``completed_us``, the microseconds since 1970 between which the row was handled.
     """
+    kept = rows.drop("files")
+    columns = kept.columns
+
     def write_batches(batches):
         for batch in batches:
-            targets = batch.column("target").to_pylist()
-            contents = batch.column("content").to_pylist()
-            sizes = []
-            for target, content in zip(targets, contents):
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-                with open(tmp, "wb") as fh:
-                    fh.write(content)
-                os.replace(tmp, target)
-                sizes.append(len(content))
-            yield pa.RecordBatch.from_arrays([pa.array(targets, pa.string()), pa.array(sizes, pa.int64())],
-                                             names=["target", "bytes_written"])
-
-    return files.select("target", F.col("content").cast("binary")).mapInArrow(write_batches, PUBLISH_RESULT)
+            started, completed = [], []
+            for k in range(len(batch)):
+                started.append(time.time_ns() // 1000)
+                for file in batch.column("files")[k].as_py() or []:
+                    os.makedirs(os.path.dirname(file["target"]), exist_ok=True)
+                    tmp = f"{file['target']}.tmp-{uuid.uuid4().hex}"
+                    with open(tmp, "wb") as fh:
+                        fh.write(file["content"])
+                    os.replace(tmp, file["target"])
+                completed.append(time.time_ns() // 1000)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(started, pa.int64()), pa.array(completed, pa.int64())],
+                names=[*columns, "started_us", "completed_us"])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("started_us", T.LongType()),
+                           T.StructField("completed_us", T.LongType())])
+    return rows.select(*columns, "files").mapInArrow(write_batches, schema)
 
 
 def reset_tables(spark: SparkSession, tables: list[str], confirm: bool = False,

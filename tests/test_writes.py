@@ -1,3 +1,5 @@
+import hashlib
+import json
 import os
 import shutil
 
@@ -159,3 +161,46 @@ def test_ingest_stream_restart_fetches_no_success_twice(spark, sf001, tmp_path):
     ok = out.filter(F.col("status") == "success").count()
     batch = bj.ingest_pending(spark, sf001)
     assert ok == batch.filter(F.col("status") == "success").count()
+
+
+def test_ingest_statuses_messages_and_paths(spark, sf001):
+    # Made-up payloads and registry entries, one for each way a fetch can end.
+    t = Tables(spark, sf001)
+    pending = [r.product_name for r in bj.ingest_pending(spark, sf001).where("tile_id is not null")
+               .orderBy("product_name").limit(6).collect()]
+    body = bytearray(b"archive")
+    digest = hashlib.md5(body).hexdigest()
+    wrong = "0" * 32
+    # product_id, expected size, expected MD5, failures before the object is served
+    cases = [("good", 7, digest, 2), ("flaky", 7, digest, 3), ("short", 8, digest, 0), ("spoilt", 7, wrong, 0),
+             ("absent", 7, digest, None)]
+    registry = t.odata_products.limit(0).unionByName(spark.createDataFrame(
+        [(f"{name}.SAFE", pid, size, [("MD5", md5)]) for name, (pid, size, md5, _) in zip(pending, cases)],
+        "name string, product_id string, content_length long, sums array<struct<a string, v string>>").select(
+        "name", "product_id", "content_length",
+        F.col("sums").cast(t.odata_products.schema["checksums"].dataType).alias("checksums")), allowMissingColumns=True)
+    archives = t.archives.limit(0).unionByName(spark.createDataFrame(
+        [(pid, body, fails, 503) for pid, _, _, fails in cases if fails is not None],
+        "product_id string, payload binary, transient_failures int, failure_status int"), allowMissingColumns=True)
+    run = new_run_dir(spark, "test_outcomes")
+    result = bj.ingest(t.stac_items, t.search_areas, t.ingestion_log, registry, archives,
+                       os.path.join(run, "log"), os.path.join(run, "store"), root="/root-dir")
+    rows = {r.product_name: r for r in result.outcomes.collect()}
+    expected = [
+        ("success", None),
+        ("failed_retryable", "Download failed: HTTP 503 after 3 attempts"),
+        ("failed_permanent", "Size mismatch: expected 8 bytes, got 7"),
+        ("failed_permanent", f"Checksum mismatch: expected {wrong}, got {digest}"),
+        ("failed_retryable", "Download failed: 404 Not Found"),
+        ("failed_permanent", f"Product not found in OData for {pending[5]}")]
+    assert [(rows[n].status, rows[n].error_message) for n in pending] == expected
+    good = rows[pending[0]]
+    assert good.storage_path == f"/root-dir/{good.tile_id}/{good.acquisition_date}/{pending[0]}/{pending[0]}.zip"
+    assert good.file_size_bytes == 7 and rows[pending[5]].storage_path is None
+    assert all(r.ingestion_started_at <= r.ingestion_completed_at for r in rows.values())
+    assert good.ingestion_started_at < good.ingestion_completed_at
+    stored = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(run, "store")) for f in fs]
+    assert sorted(map(os.path.basename, stored)) == sorted([f"{pending[0]}.zip", "metadata.json"])
+    with open(next(f for f in stored if f.endswith(".json"))) as fh:
+        sidecar = json.load(fh)
+    assert sidecar["downloaded_md5"] == digest and sidecar["downloaded_bytes"] == 7
