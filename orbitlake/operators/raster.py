@@ -574,3 +574,44 @@ def aoi_window(pairs: DataFrame, grids: DataFrame, res: float = 10.0) -> DataFra
                     F.when(inside, "ok").otherwise("failed_permanent").alias("status"),
                     "row0", "col0", (F.col("row1") - F.col("row0") + 1).alias("height_px"),
                     (F.col("col1") - F.col("col0") + 1).alias("width_px"))
+
+
+def at_ten_metres(blocks: DataFrame, pixels: str) -> DataFrame:
+    """Blocks with an array column ``pixels`` on the 10 m grid: each 20 m pixel becomes 2 x 2 equal ones."""
+    coarse = F.col("res_m") == 20
+    # Pixels first, in a step of their own: inside a lambda, Spark takes a name for the new column of the same step.
+    up = blocks.withColumn(pixels, F.when(coarse, rf.upsample2(F.col(pixels), F.col("height"), F.col("width")))
+                           .otherwise(F.col(pixels)))
+    return up.withColumns({**{c: F.when(coarse, F.col(c) * 2).otherwise(F.col(c)) for c in ("height", "width")},
+                           "res_m": F.lit(10)})
+
+
+def crop(blocks: DataFrame, windows: DataFrame, pixels: str) -> DataFrame:
+    """The pixels of 10 m blocks that lie inside each area's window, and no others.
+
+    ``windows`` has aoi_id, product_name, row0, col0, height_px and width_px. Returns one row per area and block that
+    meet: the block's columns with ``pixels``, height and width cut to the window, and window_row and window_col, the
+    place of the piece's first pixel in the window.
+    """
+    step = BLOCK_GROUND_M // 10
+
+    def met(start: str, size: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(start) / step).cast("int"),
+                                    F.floor((F.col(start) + F.col(size) - 1) / step).cast("int")))
+
+    cells = (windows.select("aoi_id", "product_name", "row0", "col0", "height_px", "width_px")
+             .withColumn("block_row", met("row0", "height_px")).withColumn("block_col", met("col0", "width_px")))
+    top = F.greatest(F.col("row0") - F.col("block_row") * step, F.lit(0))
+    left = F.greatest(F.col("col0") - F.col("block_col") * step, F.lit(0))
+    bottom = F.least(F.col("row0") + F.col("height_px") - F.col("block_row") * step, F.col("height"))
+    right = F.least(F.col("col0") + F.col("width_px") - F.col("block_col") * step, F.col("width"))
+    met_blocks = (blocks.join(cells, ["product_name", "block_row", "block_col"])
+                  .withColumns({"_top": top, "_left": left, "_bottom": bottom, "_right": right})
+                  .where("_bottom > _top and _right > _left"))
+    kept = F.flatten(F.transform(F.sequence(F.col("_top"), F.col("_bottom") - 1), lambda r: F.slice(
+        F.col(pixels), r * F.col("width") + F.col("_left") + 1, F.col("_right") - F.col("_left"))))
+    return met_blocks.withColumn(pixels, kept).select(
+        "aoi_id", *[c for c in blocks.columns if c not in ("height", "width")],
+        (F.col("_bottom") - F.col("_top")).alias("height"), (F.col("_right") - F.col("_left")).alias("width"),
+        (F.col("block_row") * step + F.col("_top") - F.col("row0")).alias("window_row"),
+        (F.col("block_col") * step + F.col("_left") - F.col("col0")).alias("window_col"))

@@ -16,7 +16,7 @@ from orbitlake.functions import raster as rf
 from orbitlake.operators import catalog, raster, selection
 from orbitlake.session import new_run_dir
 from orbitlake.sources import sinks
-from orbitlake.sources.tables import Tables
+from orbitlake.sources.tables import Tables, read_or_empty
 
 # The processing settings a silver run is identified by; their hash marks which runs are current.
 DEFAULT_SILVER_CONFIG = {
@@ -74,9 +74,10 @@ def silver_process(spark: SparkSession, data_dir: str, config: dict | None = Non
 
     Pending pairs are fetched catalogue scenes without a successful run of this
     configuration for that area. Each pair gets its AOI pixel window; products failing QA
-    or windows leaving the grid fail permanently. Cropped 10 m reflectance and SCL blocks
-    of successful pairs are written per area and product, and one attempt row per pair is
-    appended to the run table, which is returned.
+    or windows leaving the grid fail permanently. Successful pairs get exactly their window's pixels:
+    ``reflectance`` with every band at 10 m, and ``invalid`` with the flags from the scene classification.
+    One attempt row per pair is appended to the run table, which is returned. A rerun into the same
+    folder replaces the pixels of its pairs and appends only attempts with a new outcome.
     """
     cfg = config or DEFAULT_SILVER_CONFIG
     out = out_dir or new_run_dir(spark, "silver_process")
@@ -94,27 +95,18 @@ def silver_process(spark: SparkSession, data_dir: str, config: dict | None = Non
                        .otherwise("failed_permanent"))).checkpoint()
     good = att.filter(F.col("status") == "success").select("aoi_id", "product_name", "row0", "col0",
                                                            "height_px", "width_px")
-    step = raster.BLOCK_GROUND_M // 10
-    cells = good.select(
-        "aoi_id", "product_name",
-        F.explode(F.sequence(F.floor(F.col("row0") / step).cast("int"),
-                             F.floor((F.col("row0") + F.col("height_px") - 1) / step).cast("int"))).alias("block_row"),
-        F.col("col0"), F.col("width_px"))
-    cells = cells.select("aoi_id", "product_name", "block_row", F.explode(F.sequence(
-        F.floor(F.col("col0") / step).cast("int"),
-        F.floor((F.col("col0") + F.col("width_px") - 1) / step).cast("int"))).alias("block_col"))
-    refl = raster.reflectance(t.band_blocks, raster.product_metadata(t.product_xml))
-    up = raster.resample(t.band_blocks).filter(F.col("band") == "SCL")
-    key = ["product_name", "block_row", "block_col"]
-    cropped = cells.join(refl, key)
-    scl = cells.join(up, key)
-    cropped.write.mode("append").partitionBy("aoi_id", "product_name").parquet(os.path.join(out, "reflectance"))
-    scl.write.mode("append").partitionBy("aoi_id", "product_name").parquet(os.path.join(out, "scl"))
+    refl = raster.at_ten_metres(raster.reflectance(t.band_blocks, raster.product_metadata(t.product_xml)), "reflectance")
+    flags = raster.scl_mask(t.band_blocks, cfg["invalid_classes"]).drop("n_invalid")
+    owner = ["aoi_id", "product_name"]
+    for name, blocks in (("reflectance", refl), ("invalid", flags)):
+        sinks.overwrite_partitions(raster.crop(blocks, good, name), os.path.join(out, name), owner, ["block_row", "block_col"])
     runs = att.select("product_name", "aoi_id", config_hash_column(cfg).alias("config_hash"),
                       "status", F.current_timestamp().alias("processed_at"), "valid_fraction",
                       "row0", "col0", "height_px", "width_px")
-    runs.write.mode("append").parquet(os.path.join(out, "silver_runs"))
-    return spark.read.parquet(os.path.join(out, "silver_runs"))
+    path = os.path.join(out, "silver_runs")
+    known = read_or_empty(spark, path, runs.schema).select(*owner, "config_hash", "status")
+    runs.join(known, known.columns, "left_anti").select(runs.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- archive decoding
