@@ -95,8 +95,9 @@ def silver_process(spark: SparkSession, data_dir: str, config: dict | None = Non
                        .otherwise("failed_permanent"))).checkpoint()
     good = att.filter(F.col("status") == "success").select("aoi_id", "product_name", "row0", "col0",
                                                            "height_px", "width_px")
-    refl = raster.at_ten_metres(raster.reflectance(t.band_blocks, raster.product_metadata(t.product_xml)), "reflectance")
-    flags = raster.scl_mask(t.band_blocks, cfg["invalid_classes"]).drop("n_invalid")
+    wanted = t.band_blocks.join(good.select("product_name").distinct(), "product_name", "left_semi")
+    refl = raster.at_ten_metres(raster.reflectance(wanted, raster.product_metadata(t.product_xml)), "reflectance")
+    flags = raster.scl_mask(wanted, cfg["invalid_classes"]).drop("n_invalid")
     owner = ["aoi_id", "product_name"]
     for name, blocks in (("reflectance", refl), ("invalid", flags)):
         sinks.overwrite_partitions(raster.crop(blocks, good, name), os.path.join(out, name), owner, ["block_row", "block_col"])
