@@ -27,8 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest id of each group whose 5-word shingles overlap by 80 % or more."""
+    return _without(docs, near_duplicates.near_duplicates(docs, percent=80).where("not kept"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from orbitlake.llm.tables import row_groups, stored
 from orbitlake.llm.words import MIX, WordHashes, mix, shingles, split_words
 from orbitlake.operators.components import connected_components
 
-BANDS, ROWS = 32, 6
-SAMPLES = BANDS * ROWS
+SAMPLES = 192
+#: Highest probability that two sets which are just similar enough share no band.
+MISSED = 1e-6
 SKETCH_BITS = 512
-#: Five standard deviations of the sketch's estimate below the similarity that counts as a link.
-MARGIN = 0.15
 #: Members of one bucket that a task compares with each other; larger buckets are compared block by block.
 BLOCK = 2000
 
@@ -45,15 +44,29 @@ def estimated_similarity(differing_bits: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(left)
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
-    for column in samples.astype(np.uint64).reshape(BANDS, ROWS).T:
+def margin(similarity: float) -> float:
+    """5.4 standard deviations of the sketch's estimate for two sets of this similarity: those of the samples and of the bits they fall on."""
+    differing = 2 * SAMPLES * (1 - similarity)
+    left = np.exp(-2 * differing / SKETCH_BITS)
+    bits = SKETCH_BITS / 4 * (1 - left ** 2) - differing * left ** 2
+    return float(5.4 * np.sqrt(similarity * (1 - similarity) / SAMPLES + bits / (2 * SAMPLES * left) ** 2))
+
+
+def band_rows(similarity: float) -> int:
+    """The most samples a band can have if sets of this similarity are to miss each other no more often than MISSED."""
+    return max((r for r in range(1, 13) if (1 - similarity ** r) ** (SAMPLES // r) <= MISSED), default=1)
+
+
+def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
+    bands = len(samples) // rows
+    keys = np.arange(bands, dtype=np.uint64) + np.uint64(1)
+    for column in samples[:bands * rows].astype(np.uint64).reshape(bands, rows).T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Per row: id, n_shingles, a 128-bit digest of the shingle set, band keys and the odd sketch."""
+def signatures(docs: DataFrame, doc_id: str, text: str, rows: int) -> DataFrame:
+    """Per row: id, n_shingles, a 128-bit digest of the shingle set, keys of bands of ``rows`` samples and the odd sketch."""
     def fn(batches):
         cache = WordHashes()
         for batch in batches:
@@ -66,7 +79,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     continue
                 digest = [np.bitwise_xor.reduce(found), np.add.reduce(mix(found))]
                 samples = minhash(found)
-                out.append((key, len(found), *np.array(digest, np.uint64).view(np.int64), band_keys(samples), odd_sketch(samples)))
+                out.append((key, len(found), *np.array(digest, np.uint64).view(np.int64), band_keys(samples, rows), odd_sketch(samples)))
             cols = list(zip(*out)) if out else [[]] * 6
             kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds)],
@@ -95,7 +108,7 @@ def _likely(similarity: float):
 
     The block is renamed after those members: the same few documents, which mostly meet in many bands, are then one block.
     """
-    limit = similarity - MARGIN
+    limit = similarity - margin(similarity)
 
     def fn(batches):
         for rows in row_groups(batches, "block"):
@@ -173,14 +186,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Returns one row per input row: the id, n_shingles, component_id (smallest id reachable over links) and kept
     (the id is that smallest one). Documents with equal sets are first folded into one, so
     copies cost one row however many there are. The others meet in MinHash bands; the odd sketches
-    drop chance meetings, and what is left is confirmed on the full sets. A link of exactly ``percent`` = 85
-    is missed with a probability of about 3 in 10 million.
+    drop chance meetings, and what is left is confirmed on the full sets. The bands are as wide as ``percent`` allows:
+    a link of exactly 85 or 80 % meets in none of them with a probability of about 3 in 10 million.
 
     Null or blank text has no shingles and is linked with nothing. A text of fewer than 5 words is one shingle.
     A row without an id is never linked: its component_id is null and it is kept. Rows that share an id share its
     component. Other columns are ignored.
     """
-    rows = stored(signatures(docs, doc_id, text), "near-duplicates")
+    rows = stored(signatures(docs, doc_id, text, band_rows(percent / 100)), "near-duplicates")
     sets = rows.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "d1", "d2").agg(
         F.min_by(F.struct("id", "bands", "sketch"), "id").alias("one"))
     members = sets.select(F.explode("one.bands").alias("bucket"), F.col("one.id").alias("id"))

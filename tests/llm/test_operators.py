@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orbitlake.llm import chat_expansion, decontamination, filter_cascade, html_content, isolation_rules, lexicon_bpe
 from orbitlake.llm import near_duplicates, personal_data, quality_discriminant, repeated_passages
 
@@ -63,6 +64,26 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()} == {0}
 
 
+def test_the_pipeline_drops_copies_that_overlap_by_80_percent(spark):
+    words = BASE.split()
+    texts = [BASE, " ".join(words[:50] + ["new"] + words[51:100] + ["new"] + words[101:150] + ["new"] + words[151:200] + ["new"] + words[201:250] + ["new"] + words[251:] + made(3, 10).split()), made(4, 300)]
+    a, b = map(shingle_set, texts[:2])
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    rows = spark.createDataFrame([(k, t, "", 0) for k, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.near_deduplication(spark, rows, "").collect()) == [0, 2]
+
+
+def test_links_are_rarely_missed_at_any_similarity():
+    for similarity in (0.7, 0.8, 0.85, 0.9):
+        rows = near_duplicates.band_rows(similarity)
+        assert (1 - similarity ** rows) ** (near_duplicates.SAMPLES // rows) <= 1e-6
+        chance = np.random.default_rng(3)
+        a = chance.integers(0, 2**32, (2000, near_duplicates.SAMPLES), dtype=np.uint32)
+        b = np.where(chance.random(a.shape) < similarity, a, chance.integers(0, 2**32, a.shape, dtype=np.uint32))
+        apart = [sum(bin(x ^ y).count("1") for x, y in zip(*map(near_duplicates.odd_sketch, pair))) for pair in zip(a, b)]
+        assert 5 < near_duplicates.margin(similarity) / np.std(near_duplicates.estimated_similarity(np.array(apart))) < 6
+
+
 def test_encoding_equals_the_library_and_comes_back(spark, docs, empty):
     library = Tokenizer.from_file(VOCABULARY)
     odd = spark.createDataFrame([(50, "a<|endoftext|> b  \n\n x's 'll ½² 漢字 \x1c\x1d _a_b 1_2 \U0001f600 é́", "", 0)], DOCS)
