@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from orbitlake.llm.lexicon_bpe import gather
 
 K1, B = 1.2, 0.75
-#: Items side by side in the index share one bound per term.
+#: Pieces of items side by side in the index share one bound per term.
 BLOCK = 4
-#: Share of an item's own score that a passage must reach to be retrieved.
+#: Share of a piece's own score that a passage must reach to retrieve its item.
 THRESHOLD = 0.5
 PASSAGE, STRIDE = 64, 32
+#: Most words of an item that are indexed as one: wherever a copy of them stands, some passage holds five sixths of it.
+PIECE = 48
 #: Share of an item's 5-word shingles, and of those of its question and its answer alone, that must stand in the document near the passage.
 OVERLAP, PART_OVERLAP = 0.8, 0.5
-#: Test items in one index; a larger set is searched index by index, each of which is broadcast.
+#: Pieces of test items in one index; a larger set is searched index by index, each of which is broadcast.
 ITEMS = 20_000
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -61,22 +63,31 @@ class Postings:
         return np.bincount(cells, gather(self.weight, self.starts, self.lengths, term), queries * targets).reshape(queries, targets)
 
 
+def pieces(words: list[str]) -> list[list[str]]:
+    """The words in as few runs of about equal length as PIECE allows."""
+    count = -(-len(words) // PIECE)
+    return [words[k * len(words) // count:(k + 1) * len(words) // count] for k in range(count)]
+
+
 class Index(dict):
-    """BM25 weights of test items, each divided by the item's score for its own text; maps a raw word to its term, or to 0."""
+    """BM25 weights of pieces of test items, each divided by the piece's score for its own text; maps a raw word to its term, or to 0."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.terms: dict[str, int] = {}
         self.tests = [(i, *question_and_answer(t)) for i, t in items]
         self.tests = [x for x in self.tests if x[1] or x[2]]
-        rows = [(self.terms.setdefault(w, len(self.terms) + 1), k) for k, (_, q, a) in enumerate(self.tests) for w in q + a]
+        parts = [(k, part) for k, (_, q, a) in enumerate(self.tests) for part in pieces(q + a)]
+        #: The item that each piece belongs to.
+        self.owner = np.array([k for k, _ in parts], np.int64)
+        rows = [(self.terms.setdefault(w, len(self.terms) + 1), k) for k, (_, part) in enumerate(parts) for w in part]
         pairs, times = np.unique(np.array(rows, np.int64).reshape(-1, 2), axis=0, return_counts=True)
-        term, item, size = pairs[:, 0], pairs[:, 1], len(self.terms) + 1
-        length = np.bincount(item, times, len(self.tests))
+        term, piece, size = pairs[:, 0], pairs[:, 1], len(self.terms) + 1
+        length = np.bincount(piece, times, len(parts))
         spread = np.bincount(term, minlength=size)[term]
-        weight = np.log(1 + (len(self.tests) - spread + 0.5) / (spread + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / max(length.mean(), 1) if len(length) else 1))
-        weight /= np.bincount(item, weight, len(self.tests))[item]
-        self.by_item = Postings(term, item, weight, size)
-        blocks, place = np.unique(np.stack([term, item // BLOCK], axis=1), axis=0, return_inverse=True)
+        weight = np.log(1 + (len(parts) - spread + 0.5) / (spread + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * length[piece] / max(length.mean(), 1) if len(length) else 1))
+        weight /= np.bincount(piece, weight, len(parts))[piece]
+        self.by_piece = Postings(term, piece, weight, size)
+        blocks, place = np.unique(np.stack([term, piece // BLOCK], axis=1), axis=0, return_inverse=True)
         highest = np.zeros(len(blocks))
         np.maximum.at(highest, place.ravel(), weight)
         self.by_block = Postings(blocks[:, 0], blocks[:, 1], highest, size)
@@ -88,10 +99,10 @@ class Index(dict):
         return number
 
     def retrieve(self, terms: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
-        """Every (text, passage start, item) with a score of THRESHOLD or more; ``terms`` holds texts of ``sizes`` words.
+        """Every (text, passage start, item) with a score of THRESHOLD or more for a piece of the item; ``terms`` holds texts of ``sizes`` words.
 
-        A block of items is left out for a passage when the block's highest weights for the passage's words together stay below
-        the threshold; repeated words count again there, which only raises the bound. Only items of the other blocks are scored.
+        A block of pieces is left out for a passage when the block's highest weights for the passage's words together stay below
+        the threshold; repeated words count again there, which only raises the bound. Only pieces of the other blocks are scored.
         """
         # A passage is two steps of STRIDE words, so that the bounds of a step serve both passages that hold it.
         steps = np.maximum(-(-sizes // STRIDE), 1)
@@ -99,7 +110,7 @@ class Index(dict):
         known = np.flatnonzero(terms)
         text = np.repeat(np.arange(len(sizes)), sizes)[known]
         step = first_step[text] + (known - first[text]) // STRIDE
-        blocks = len(self.tests) // BLOCK + 1
+        blocks = len(self.owner) // BLOCK + 1
         bound = self.by_block.table(step, terms[known], steps.sum(), blocks)
         text = np.repeat(np.arange(len(sizes)), steps)
         offset = (np.arange(len(text)) - first_step[text]) * STRIDE
@@ -112,11 +123,11 @@ class Index(dict):
         starts = first[text] + offset
         ends = np.minimum(starts + PASSAGE, first[text] + sizes[text])
         asked, passage = gather(terms, starts, ends - starts, hopeful), np.repeat(hopeful, (ends - starts)[hopeful])
-        keys = np.unique((passage * len(self.by_item.lengths) + asked)[asked > 0])
-        passage, term = keys // len(self.by_item.lengths), keys % len(self.by_item.lengths)
-        p, item, score = self.by_item.sums(passage, term, len(self.tests))
-        hit = (score >= THRESHOLD - 1e-9) & np.isin(p * blocks + item // BLOCK, left)
-        return list(zip(text[p[hit]].tolist(), offset[p[hit]].tolist(), item[hit].tolist()))
+        keys = np.unique((passage * len(self.by_piece.lengths) + asked)[asked > 0])
+        passage, term = keys // len(self.by_piece.lengths), keys % len(self.by_piece.lengths)
+        p, piece, score = self.by_piece.sums(passage, term, len(self.owner))
+        hit = (score >= THRESHOLD - 1e-9) & np.isin(p * blocks + piece // BLOCK, left)
+        return sorted(set(zip(text[p[hit]].tolist(), offset[p[hit]].tolist(), self.owner[piece[hit]].tolist())))
 
     def verify(self, words: list[str], start: int, item: int) -> tuple[float, float, float]:
         """Shares of the 5-word shingles of the item, its question and its answer that stand near a passage."""
@@ -134,15 +145,17 @@ class Index(dict):
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find the test items (item_id, text) that stand in documents.
 
-    Every document is cut into overlapping passages of 64 words. Each passage queries the index, and all items that score at least half of
-    what their own text would are retrieved. A hit counts if 80 % of the item's 5-word shingles stand near the passage, and half of
+    Every document is cut into overlapping passages of 64 words, and every item into pieces of at most 48, so that items of any length are
+    found. Each passage queries the index, and all items with a piece that scores at least half of what its own text would are retrieved.
+    A hit counts if 80 % of the item's 5-word shingles stand near the passage, and half of
     those of its question and of its answer each. Case and marks around words don't matter.
 
     Returns one row per document row and item: the id, item_id, overlap, question_overlap and answer_overlap. Null or
     blank texts and items match nothing; repeated item rows count once. Other columns are ignored.
     """
     known = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null").distinct()
-    parts = -(-known.count() // ITEMS)
+    words = F.size(F.split("text", r"(?U)\s+"))
+    parts = -(-(known.agg(F.sum(F.ceil(words / PIECE))).first()[0] or 0) // ITEMS)
     found = None
     for part in range(max(parts, 1)):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1))) == part).orderBy("item_id", "text").collect()
@@ -161,6 +174,8 @@ def _search(shared):
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             terms = np.fromiter(map(index.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
             for k, start, item in index.retrieve(terms, sizes):
+                if best.get((k, item)) == (1.0, 1.0, 1.0):
+                    continue
                 shares = index.verify(texts[k], start, item)
                 if shares[0] >= OVERLAP and min(shares) >= PART_OVERLAP:
                     best[k, item] = max(best.get((k, item), shares), shares)

@@ -180,6 +180,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, empty):
     assert decontamination.find_leaks(spark.createDataFrame(rows, DOCS), known.limit(0)).count() == 0
 
 
+def test_leaks_of_long_items_are_found(spark):
+    items = [(n, made(500 + n, n - 9) + ". " + made(900 + n, 9) + ".") for n in (49, 64, 97, 130, 160, 200, 400, 1500)]
+    rows = [(n, made(1300 + n, n % 64) + " " + t + " " + made(1700 + n, 70), "", 0) for n, t in items]
+    # Half of an item isn't a leak.
+    rows += [(-n, made(1300 + n, 40) + " " + t[:len(t) // 2] + " " + made(1700 + n, 70), "", 0) for n, t in items]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(n, n, 1.0) for n, _ in items]
+
+
 def test_main_text_without_what_surrounds_it():
     page = """<header class=top><h1>Site</h1></header><div id="cookie-notice">We use cookies.</div><article><h2>Title &amp; more</h2><p>A first
       paragraph<br>with <b>marks</b>.<p>Short</article><div class=sidebar>Popular posts, which are many and long enough to look like text.</div>
