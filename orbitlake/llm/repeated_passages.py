@@ -17,8 +17,10 @@ LENGTH = 200
 GRAM = 16
 #: Places that a GRAM can take in a passage.
 PLACES = LENGTH - GRAM + 1
-#: Text sorted at once, unless one group alone holds more.
+#: Text sorted at once.
 CHUNK = 4_000_000
+#: Bytes of stretches in a group from which on its passages are counted one by one, spread over all tasks, instead of sorted in one.
+CROWD = 1_000_000
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -169,16 +171,49 @@ def _search(batches):
         yield from found()
 
 
+def _single_passages(batches):
+    """Every passage of each segment, by its number there and a 128-bit hash of its text."""
+    for rows in (batch.slice(k, 256) for batch in batches for k in range(0, len(batch), 256)):
+        place, form, copies, segments = (rows.column(c) for c in ("place", "form", "copies", "segment"))
+        texts = segments.to_pylist()
+        sizes = np.array([len(t) - LENGTH + 1 for t in texts])
+        hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(t[k:k + LENGTH]) for t, n in zip(texts, sizes.tolist()) for k in range(n)), np.int64)
+        number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        cols = [hashes[::2], hashes[1::2], *(np.repeat(c.to_numpy(), sizes) for c in (place, form, copies)), number]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in cols], names=["h1", "h2", "place", "form", "copies", "number"])
+
+
+def _all_but(batches):
+    """The runs of passages of each segment that aren't listed in ``single``."""
+    for batch in batches:
+        left = [runs(np.setdiff1d(np.arange(n), single or [])).tolist() for n, single in zip(batch.column("size").to_pylist(), batch.column("single").to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("form"), pa.array(left, pa.list_(pa.int32()))], names=["place", "form", "passages"])
+
+
+def _count_passages(segments: DataFrame) -> DataFrame:
+    """What ``_search`` finds, for groups of any size: passages are counted by their hash, and those that come once are taken out.
+
+    Equal passages are summed up before they are shuffled, and only those that come once are traced back to their segments. So no task gets
+    more than a few rows for one passage, however common it is.
+    """
+    counted = segments.mapInArrow(_single_passages, "h1 long, h2 long, place long, form long, copies long, number long").groupBy("h1", "h2").agg(
+        F.sum("copies").alias("n"), *[F.min(c).alias(c) for c in ("place", "form", "number")])
+    single = counted.where("n = 1").groupBy("place", "form").agg(F.collect_list("number").alias("single"))
+    sizes = segments.select("place", "form", (F.octet_length("segment") - LENGTH + 1).alias("size"))
+    return sizes.join(single, ["place", "form"], "left").select("place", "form", "size", "single").mapInArrow(
+        _all_but, "place long, form long, passages array<int>").where("size(passages) > 0")
+
+
 def _cut_out(batches):
     for batch in batches:
         for row in batch.to_pylist():
             data = (row["text"] or "").encode("utf-8", "surrogatepass")
             if row["wanted"]:
-                yield pa.RecordBatch.from_pylist([{"place": w["place"], "form": w["form"], "copies": w["copies"], "segment": data[w["start"]:w["start"] + w["count"] + LENGTH - 1]}
+                yield pa.RecordBatch.from_pylist([{"place": w["place"], "form": w["form"], "copies": w["copies"], "crowded": w["crowded"], "segment": data[w["start"]:w["start"] + w["count"] + LENGTH - 1]}
                                                   for w in row["wanted"]], schema=SEGMENTS)
 
 
-SEGMENTS = pa.schema([("place", pa.int64()), ("form", pa.int64()), ("copies", pa.int64()), ("segment", pa.binary())])
+SEGMENTS = pa.schema([("place", pa.int64()), ("form", pa.int64()), ("copies", pa.int64()), ("crowded", pa.bool_()), ("segment", pa.binary())])
 
 
 def _remove(batches):
@@ -203,18 +238,25 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Passages are grouped by the smallest hash of the 16-byte grams in them: equal ones always meet. Stretches of text
     whose group has one member are done with. The others are fetched once for each different form, however many copies there are,
-    and their suffixes are sorted. Spans of one text may touch or overlap. Texts are compared as UTF-8 bytes; null and
+    and their suffixes are sorted. Large groups, as around a line that many texts share, aren't sorted in one task: their passages are
+    counted by hash. Spans of one text may touch or overlap. Texts are compared as UTF-8 bytes; null and
     short ones have no passage. Ids must be unique; rows without an id are left alone.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     every = texts.mapInArrow(_find_stretches, "place long, form long, id long, start int, count int, times int")
-    shared = stored(every.withColumn("members", F.sum("times").over(Window.partitionBy("place"))).where("members > 1").drop("members", "times"), "repeated-passages")
-    forms = shared.groupBy("place", "form").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "count")).alias("one"))
-    wanted = forms.groupBy("one.id").agg(F.collect_list(F.struct("place", "form", "copies", "one.start", "one.count")).alias("wanted"))
-    segments = texts.join(wanted, "id").mapInArrow(_cut_out, "place long, form long, copies long, segment binary")
-    found = stored(segments.repartition("place").sortWithinPartitions("place").mapInArrow(_search, "place long, form long, passages array<int>"), "repeated-passages")
+    group = Window.partitionBy("place")
+    sized = every.withColumn("members", F.sum("times").over(group)).withColumn("crowded", F.sum(F.col("count") + LENGTH - 1).over(group) > CROWD)
+    shared = stored(sized.where("members > 1").drop("members", "times"), "repeated-passages")
+    forms = shared.groupBy("place", "form").agg(F.count("*").alias("copies"), F.max("crowded").alias("crowded"), F.min(F.struct("id", "start", "count")).alias("one"))
+    wanted = forms.groupBy("one.id").agg(F.collect_list(F.struct("place", "form", "copies", "crowded", "one.start", "one.count")).alias("wanted"))
+    segments = texts.join(wanted, "id").mapInArrow(_cut_out, "place long, form long, copies long, crowded boolean, segment binary")
+    crowds = not shared.where("crowded").isEmpty()
+    if crowds:  # both ways of searching read the segments
+        segments = stored(segments, "repeated-passages")
+    found = segments.where("not crowded").repartition("place").sortWithinPartitions("place").mapInArrow(_search, "place long, form long, passages array<int>")
+    found = stored(found.union(_count_passages(segments.where("crowded"))) if crowds else found, "repeated-passages")
     pair = F.explode(F.sequence(F.lit(0), F.size("passages") - 2, F.lit(2)))
-    return (shared.join(found, ["place", "form"]).withColumn("k", pair)
+    return (shared.drop("crowded").join(found, ["place", "form"]).withColumn("k", pair)
             .select("id", (F.col("start") + F.get("passages", F.col("k"))).alias("start"), (F.col("start") + F.get("passages", F.col("k") + 1) + LENGTH).alias("end")))
 
 

@@ -96,19 +96,46 @@ def test_encoding_equals_the_library_and_comes_back(spark, docs, empty):
     assert lexicon_bpe.encode(empty, VOCABULARY).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
-    data = [(t or "").encode() for t in TEXTS]
+def sizes_and_repeats(texts):
+    """The bytes of each text, and how many of them passages of 200 bytes that come more than once cover."""
+    data, out = [(t or "").encode() for t in texts], []
     times = Counter(d[k:k + 200] for d in data for k in range(len(d) - 199))
-    got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
-    for k, d in enumerate(data):
+    for d in data:
         gone = np.zeros(len(d), bool)
         for s in range(len(d) - 199):
             if times[d[s:s + 200]] > 1:
                 gone[s:s + 200] = True
-        assert (got[k].n_bytes, got[k].n_removed) == (len(d), gone.sum())
+        out.append((len(d), gone.sum()))
+    return out
+
+
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3_000, 0])
+def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+    got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
+    assert [(got[k].n_bytes, got[k].n_removed) for k in range(len(TEXTS))] == sizes_and_repeats(TEXTS)
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_line_that_many_texts_share_is_not_sorted_in_one_task(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeated_passages, "CROWD", 20_000)
+    line, search = made(7, 60)[:300], repeated_passages._search
+
+    def watched(batches):
+        def seen():
+            for batch in batches:
+                for place, segment in zip(batch.column("place").to_pylist(), batch.column("segment").to_pylist()):
+                    with open(tmp_path / str(place), "ab") as f:
+                        f.write(segment)
+                yield batch
+        yield from search(seen())
+    monkeypatch.setattr(repeated_passages, "_search", watched)
+    texts = [made(2000 + k, 60) + line + made(3000 + k, 60) for k in range(300)] + [BASE, BASE + "x"]
+    rows = repeated_passages.remove_repeats(spark.createDataFrame([(k, t, "", 0) for k, t in enumerate(texts)], DOCS)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed) for r in rows] == sizes_and_repeats(texts)
+    assert 0 < max(f.stat().st_size for f in tmp_path.iterdir()) <= 20_000
+
+
 def test_personal_data_equals_the_plain_patterns(spark, empty):
     texts = ["a@b a.b@c.d_e@f.g@h.i", "1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.0255", "4111 1111 1111 1111-4111 4111-1111-1111-1111 漢 4111111111111111",
              "+1 (555) 010-2000+49 30 123456.", None, "", "1" * 5000, "a" * 5000 + "@x.y"]
