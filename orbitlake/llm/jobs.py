@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.llm import decontamination, html_content, isolation_rules, lexicon_bpe, near_duplicates, personal_data, quality_discriminant, repeated_passages
+from orbitlake.llm import decontamination, html_content, isolation_rules, lexicon_bpe, near_duplicates, personal_data, quality_discriminant, repeated_passages, window_packing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = html_content.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = window_packing.pack(_table(spark, data_dir, "documents"), file)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
