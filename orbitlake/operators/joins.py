@@ -1,18 +1,10 @@
-"""Join helpers: size-checked broadcast and a grid-cell box join for large area lists."""
+"""Join of boxes that meet, by the grid cells they touch."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def box_cells(bbox: Column, cell_deg: float) -> Column:
     """Every (cx, cy) grid cell of size ``cell_deg`` a proper box touches."""
@@ -28,24 +20,16 @@ def box_cells(bbox: Column, cell_deg: float) -> Column:
 
 def box_join(left: DataFrame, right: DataFrame, left_box: str, right_box: str,
              condition, equi: list[tuple[str, str]] | None = None,
-             max_broadcast_rows: int | None = None, cell_deg: float = 1.0) -> DataFrame:
+             cell_deg: float = 1.0) -> DataFrame:
     """Inner join of ``left`` rows with ``right`` rows whose boxes meet and ``condition`` holds.
 
-    ``condition(l, r)`` receives the two aliased frames. When ``right`` is small it is
-    broadcast (hash join on the equi keys, else nested loop over the small side). When
-    it is not, both sides are exploded to the 1-degree cells their boxes touch and
-    equi-joined on the cell; each pair is kept only in the cell holding the lower-left
+    ``condition(l, r)`` receives the two aliased frames. Both sides are exploded to the 1-degree cells
+    their boxes touch and equi-joined on the cell; Spark broadcasts a side if its measured size allows. Each pair is kept only in the cell holding the lower-left
     corner of the two boxes' intersection, so no pair is emitted twice.
     """
     equi = equi or []
     l = left.alias("l")
     r = right.alias("r")
-    limit = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
-    if fits_broadcast(right, limit):
-        cond = condition(l, r)
-        for a, b in equi:
-            cond = cond & (l[a] == r[b])
-        return l.join(F.broadcast(r), cond, "inner")
     lc = l.withColumn("_cell", F.explode(box_cells(F.col(left_box), cell_deg)))
     rc = r.withColumn("_cell", F.explode(box_cells(F.col(right_box), cell_deg)))
     lc = lc.alias("l")

@@ -208,21 +208,23 @@ def _footprint(size: int):
 SPLIT_RATIOS = (70, 15, 15)
 
 
-def spatial_split(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float = 10000.0,
-                  ratios=SPLIT_RATIOS) -> DataFrame:
-    """Train / val / test by coarse ground cell; patches crossing a cell border are dropped."""
+def with_split(found: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float = 10000.0, ratios=SPLIT_RATIOS) -> DataFrame:
+    """Add each patch's ground cell (cell_x, cell_y), its split, and whether it lies ``within_cell`` or crosses a border."""
     x0, y0, L = _footprint(size)
-    cx = F.floor(x0 / cell_m)
-    cy = F.floor(y0 / cell_m)
-    inside = (x0 + L <= (cx + 1) * cell_m) & (y0 - L >= cy * cell_m)
-    s = kept.select(*PATCH_KEY, "epsg", cx.alias("cell_x"), cy.alias("cell_y"), inside.alias("inside"))
-    key = F.concat_ws(":", F.col("epsg").cast("string"), F.col("cell_x").cast("string"),
-                      F.col("cell_y").cast("string"))
+    s = found.withColumns({"cell_x": F.floor(x0 / cell_m).cast("long"), "cell_y": F.floor(y0 / cell_m).cast("long")})
+    cx, cy = F.col("cell_x"), F.col("cell_y")
+    key = F.concat_ws(":", F.col("epsg").cast("string"), cx.cast("string"), cy.cast("string"))
     bucket = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long") % 100
     t1, t2 = ratios[0], ratios[0] + ratios[1]
     split = F.when(bucket < t1, "train").when(bucket < t2, "val").otherwise("test")
-    return s.filter("inside").select(*PATCH_KEY, F.col("cell_x").cast("long"), F.col("cell_y").cast("long"),
-                                     split.alias("split"))
+    return s.withColumns({"split": split, "within_cell": (x0 + L <= (cx + 1) * cell_m) & (y0 - L >= cy * cell_m)})
+
+
+def spatial_split(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float = 10000.0,
+                  ratios=SPLIT_RATIOS) -> DataFrame:
+    """Train / val / test by coarse ground cell; patches crossing a cell border are dropped."""
+    return with_split(kept.select(*PATCH_KEY, "epsg", "origin_x", "origin_y"), size, cell_m, ratios).where("within_cell").select(
+        *PATCH_KEY, "cell_x", "cell_y", "split")
 
 
 def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE) -> DataFrame:

@@ -549,15 +549,14 @@ def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     )
 
 
-def aoi_window(pairs: DataFrame, grids: DataFrame, res: float = 10.0) -> DataFrame:
-    """The 10 m pixel window of each (area, product) pair's box in the product's UTM grid.
+def with_window(pairs: DataFrame, res: float = 10.0) -> DataFrame:
+    """Add the pixel window (row0, col0, height_px, width_px) of each pair's ``aoi_bbox`` in its grid, and two verdicts.
 
-    ``pairs`` carries aoi_id, product_name and the area box ``aoi_bbox``.
+    ``pairs`` also has the grid's epsg, origin_x, origin_y, width and height. ``inside`` tells whether the whole window lies
+    in the grid, ``meets`` whether they share a pixel.
     """
     from orbitlake.functions import geo
 
-    g = b04_grids(grids)
-    j = pairs.join(g, "product_name")
     b0, b1, b2, b3 = geo.box_parts(F.col("aoi_bbox"))
     corners = [geo.lonlat_to_utm(x, y, F.col("epsg")) for x, y in ((b0, b1), (b2, b1), (b2, b3), (b0, b3))]
     es = [F.round(c["easting"], 3) for c in corners]
@@ -566,14 +565,22 @@ def aoi_window(pairs: DataFrame, grids: DataFrame, res: float = 10.0) -> DataFra
     col1 = F.floor((F.greatest(*es) - F.col("origin_x")) / res).cast("int")
     row0 = F.floor((F.col("origin_y") - F.greatest(*ns)) / res).cast("int")
     row1 = F.floor((F.col("origin_y") - F.least(*ns)) / res).cast("int")
-    w = j.select("aoi_id", "product_name", "width", "height", col0.alias("col0"), col1.alias("col1"),
-                 row0.alias("row0"), row1.alias("row1"))
-    inside = ((F.col("col0") >= 0) & (F.col("col1") < F.col("width"))
-              & (F.col("row0") >= 0) & (F.col("row1") < F.col("height")))
-    return w.select("aoi_id", "product_name",
-                    F.when(inside, "ok").otherwise("failed_permanent").alias("status"),
-                    "row0", "col0", (F.col("row1") - F.col("row0") + 1).alias("height_px"),
-                    (F.col("col1") - F.col("col0") + 1).alias("width_px"))
+    w = pairs.select("*", col0.alias("col0"), col1.alias("_col1"), row0.alias("row0"), row1.alias("_row1"))
+    return w.withColumns({
+        "height_px": F.col("_row1") - F.col("row0") + 1, "width_px": F.col("_col1") - F.col("col0") + 1,
+        "inside": (F.col("col0") >= 0) & (F.col("_col1") < F.col("width")) & (F.col("row0") >= 0) & (F.col("_row1") < F.col("height")),
+        "meets": (F.col("_col1") >= 0) & (F.col("col0") < F.col("width")) & (F.col("_row1") >= 0) & (F.col("row0") < F.col("height")),
+    }).drop("_col1", "_row1")
+
+
+def aoi_window(pairs: DataFrame, grids: DataFrame, res: float = 10.0) -> DataFrame:
+    """The 10 m pixel window of each (area, product) pair's box in the product's UTM grid.
+
+    ``pairs`` carries aoi_id, product_name and the area box ``aoi_bbox``.
+    """
+    placed = with_window(pairs.select("aoi_id", "product_name", "aoi_bbox").join(b04_grids(grids), "product_name"), res)
+    return placed.select("aoi_id", "product_name", F.when(F.col("inside"), "ok").otherwise("failed_permanent").alias("status"),
+                         "row0", "col0", "height_px", "width_px")
 
 
 def at_ten_metres(blocks: DataFrame, pixels: str) -> DataFrame:

@@ -7,7 +7,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.operators import patches
+from orbitlake.functions.raster import DEFAULT_INVALID_CLASSES
+from orbitlake.operators import lineage, patches
+from orbitlake.session import new_run_dir
 from orbitlake.sources.tables import Tables
 
 SIZE = patches.DEFAULT_PATCH_SIZE
@@ -84,7 +86,6 @@ def _split_with_bands(spark, data_dir, size, cell_m):
 def patch_write(spark: SparkSession, data_dir: str, size: int = SIZE, cell_m: float = 10000.0,
                 run_id: str = "interactive", out_path: str | None = None) -> DataFrame:
     """Write kept, split patches by tile and month; report patches per (tile, month, split)."""
-    from orbitlake.session import new_run_dir
     import os
 
     path = out_path or os.path.join(new_run_dir(spark, "patch_write"), "patches")
@@ -101,7 +102,6 @@ def gold_patch_dataset(spark: SparkSession, data_dir: str, size: int = SIZE, cel
     returned with the areas each patch's scene serves.
     """
     from orbitlake.operators import catalog
-    from orbitlake.session import new_run_dir
     import os
 
     t = Tables(spark, data_dir)
@@ -113,44 +113,16 @@ def gold_patch_dataset(spark: SparkSession, data_dir: str, size: int = SIZE, cel
     return write_patches(ds, path, run_id)
 
 
-LINEAGE_DEFAULTS = {"patch_size": SIZE, "stride": SIZE, "max_invalid_share": 0.2, "cell_m": 10000.0,
-                    "split_ratios": [70, 15, 15], "invalid_classes": [0, 1, 2, 3, 7, 8, 9, 10, 11]}
+def dataset_lineage(spark: SparkSession, data_dir: str, run_id: str = "interactive", size: int = 24, cell_m: float = 10000.0,
+                    out_path: str | None = None) -> DataFrame:
+    """Build a dataset of patches one block in size, record it, and answer which scenes, dates and thresholds fed it.
 
-
-def dataset_lineage(spark: SparkSession, data_dir: str, run_id: str = "interactive", params: dict | None = None,
-                    lineage_path: str | None = None) -> DataFrame:
-    """Record a dataset build and answer which scenes, dates and thresholds fed it.
-
-    The build's parameters are stored as JSON with a dataset version: a hash of the
-    parameters and an order-independent digest (bit-xor of 64-bit hashes) of the scene
-    set, so two builds over the same scenes and settings share a version. One lineage row
-    per scene gives its sensing date, grid and the latest successful processing
-    configuration. A repeated run replaces its own rows; the run's rows are returned.
+    The scenes are those whose patches were stored, each with its number of patches and the configuration of its latest successful
+    processing run. Builds that agree in settings and stored patches share a version.
     """
-    import json
-    import os
-
-    from orbitlake.functions import names
-    from orbitlake.session import new_run_dir
-
-    p = dict(LINEAGE_DEFAULTS, **(params or {}))
-    t = Tables(spark, data_dir)
-    scenes = t.band_grids.filter(F.col("band") == "B04").select("product_name", "epsg").distinct()
-    runs = t.silver_runs.filter(F.col("status") == "success").groupBy("product_name").agg(
+    out = out_path or new_run_dir(spark, "dataset_lineage")
+    written = write_patches(_split_with_bands(spark, data_dir, size, cell_m), f"{out}/patches", run_id)
+    settings = {"patch_size": size, "max_invalid": 0.2, "cell_m": cell_m, "split_ratios": list(patches.SPLIT_RATIOS), "invalid_classes": list(DEFAULT_INVALID_CLASSES)}
+    runs = Tables(spark, data_dir).silver_runs.where("status = 'success'").groupBy("product_name").agg(
         F.max_by("config_hash", "processed_at").alias("config_hash"), F.max("processed_at").alias("processed_at"))
-    rows = scenes.join(runs, "product_name", "left").select(
-        F.lit(run_id).alias("run_id"), "product_name", names.mgrs_tile(F.col("product_name")).alias("tile_id"),
-        names.sensing_date(F.col("product_name")).alias("acquisition_date"), "epsg", "config_hash", "processed_at")
-    digest = rows.agg(F.bit_xor(F.xxhash64("product_name")).alias("d"), F.count(F.lit(1)).alias("n_scenes"))
-    params_json = json.dumps(p, sort_keys=True)
-    version = F.sha2(F.concat(F.lit(params_json), F.lit("|"), F.col("d").cast("string")), 256)
-    build = digest.select(F.lit(run_id).alias("run_id"), F.lit(params_json).alias("params"),
-                          version.alias("dataset_version"), "n_scenes", F.current_timestamp().alias("built_at"))
-    base = lineage_path or new_run_dir(spark, "dataset_lineage")
-    # one folder per run: a repeated run replaces its own rows
-    own = quote(run_id, safe="")
-    build.write.mode("overwrite").parquet(os.path.join(base, "builds", own))
-    b = spark.read.parquet(os.path.join(base, "builds", own))
-    rows.join(b.select("run_id", "dataset_version", "params"), "run_id").write.mode("overwrite").parquet(
-        os.path.join(base, "scenes", own))
-    return spark.read.parquet(os.path.join(base, "scenes", own))
+    return lineage.record_build(written, run_id, settings, out).join(runs, "product_name", "left")

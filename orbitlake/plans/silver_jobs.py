@@ -1,16 +1,11 @@
-"""Silver jobs that write: calibrated rasters, processing attempts and archive decoding."""
+"""Silver jobs that write: calibrated rasters and processing attempts."""
 
 from __future__ import annotations
 
-import io
 import os
-import zipfile
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orbitlake.functions import raster as rf
 from orbitlake.operators import catalog, raster, selection
@@ -110,94 +105,6 @@ def silver_process(spark: SparkSession, data_dir: str, config: dict | None = Non
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- archive decoding
-
-DECODED = T.StructType([
-    T.StructField("product_id", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("band", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("dn", T.ArrayType(T.IntegerType())),
-])
-
-BAND_MEMBER_SUFFIXES = {"B04": "_B04_10m", "B08": "_B08_10m", "B11": "_B11_20m", "B12": "_B12_20m",
-                        "SCL": "_SCL_20m"}
-
-
-def _decode_archives(batches):
-    for batch in batches:
-        out = {f.name: [] for f in DECODED.fields}
-
-        def emit(pid, member, band, status, arr=None):
-            out["product_id"].append(pid)
-            out["member"].append(member)
-            out["band"].append(band)
-            out["status"].append(status)
-            out["height"].append(None if arr is None else int(arr.shape[0]))
-            out["width"].append(None if arr is None else int(arr.shape[1]))
-            out["dn"].append(None if arr is None else arr.astype(np.int64).ravel().tolist())
-
-        for pid, payload in zip(batch.column("product_id").to_pylist(), batch.column("payload").to_pylist()):
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(payload))
-            except zipfile.BadZipFile:
-                emit(pid, None, None, "not_an_archive")
-                continue
-            found = False
-            for name in zf.namelist():
-                band = next((b for b, sfx in BAND_MEMBER_SUFFIXES.items() if name.endswith(sfx + ".npy")), None)
-                if band is None:
-                    continue
-                found = True
-                try:
-                    arr = np.load(io.BytesIO(zf.read(name)), allow_pickle=False)
-                    emit(pid, name, band, "decoded" if arr.ndim == 2 else "bad_shape", arr if arr.ndim == 2 else None)
-                except (ValueError, OSError):
-                    emit(pid, name, band, "undecodable")
-            if not found:
-                emit(pid, None, None, "no_band_members")
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("product_id", pa.string()), ("member", pa.string()), ("band", pa.string()), ("status", pa.string()),
-            ("height", pa.int32()), ("width", pa.int32()), ("dn", pa.list_(pa.int32()))]))
-
-
-def read_band_blocks(spark: SparkSession, data_dir: str, block_px_10m: int = 24) -> DataFrame:
-    """Decode the band members of each stored archive into pixel blocks.
-
-    Only members named like ``*_B04_10m.npy`` (the wanted bands and SCL) are read; each
-    decoded raster is cut into 240 m blocks. Objects that are not zip archives, or carry
-    no band member, are reported with a status and no pixels.
-    """
-    t = Tables(spark, data_dir)
-    names = t.odata_products.select("product_id", F.regexp_replace("name", r"\.SAFE$", "").alias("product_name"))
-    dec = t.archives.select("product_id", "payload").mapInArrow(_decode_archives, DECODED)
-    dec = dec.join(names, "product_id", "left")
-    res = F.when(F.col("band").isin("B04", "B08"), 10).otherwise(20)
-    px = (F.lit(raster.BLOCK_GROUND_M) / res).cast("int")
-    d = dec.withColumn("res_m", res).withColumn("px", px)
-    ok = d.filter(F.col("status") == "decoded")
-    blocks = (ok.withColumn("block_row", F.explode(F.sequence(F.lit(0), ((F.col("height") - 1) / F.col("px")).cast("int"))))
-              .withColumn("block_col", F.explode(F.sequence(F.lit(0), ((F.col("width") - 1) / F.col("px")).cast("int")))))
-    r0 = F.col("block_row") * F.col("px")
-    c0 = F.col("block_col") * F.col("px")
-    bh = F.least(F.col("px"), F.col("height") - r0)
-    bw = F.least(F.col("px"), F.col("width") - c0)
-    cut = F.transform(F.sequence(F.lit(0), bh * bw - 1),
-                      lambda k: F.get(F.col("dn"), (r0 + F.floor(k / bw).cast("int")) * F.col("width")
-                                      + c0 + (k % bw)))
-    out = blocks.select("product_id", "product_name", "band", "res_m", "block_row", "block_col",
-                        bh.alias("block_height"), bw.alias("block_width"), cut.alias("block_dn"), "status")
-    failed = d.filter(F.col("status") != "decoded").select(
-        "product_id", "product_name", "band", F.lit(None).cast("int").alias("res_m"),
-        F.lit(None).cast("int").alias("block_row"), F.lit(None).cast("int").alias("block_col"),
-        F.lit(None).cast("int").alias("block_height"), F.lit(None).cast("int").alias("block_width"),
-        F.lit(None).cast("array<int>").alias("block_dn"), "status")
-    return out.unionByName(failed).withColumnsRenamed(
-        {"block_height": "height", "block_width": "width", "block_dn": "dn"})
-
-
 def reproject(spark: SparkSession, data_dir: str, target_epsg: int = 32719) -> DataFrame:
     """Every product's bands on one target UTM zone at 10 m, nearest neighbour."""
     from orbitlake.operators import reproject as rp

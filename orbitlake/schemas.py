@@ -113,6 +113,11 @@ PRODUCT_XML = T.StructType([
     T.StructField("xml", _S),
 ])
 
+SCENE_ARCHIVES = T.StructType([
+    T.StructField("product_name", _S),
+    T.StructField("payload", T.BinaryType()),
+])
+
 SILVER_RUNS = T.StructType([
     T.StructField("product_name", _S),
     T.StructField("aoi_id", _S),
@@ -144,4 +149,5 @@ TABLES = {
     "band_blocks": BAND_BLOCKS,
     "product_xml": PRODUCT_XML,
     "silver_runs": SILVER_RUNS,
+    "scene_archives": SCENE_ARCHIVES,
 }

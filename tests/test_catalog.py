@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from orbitlake.plans import catalog_jobs as cj
 from tests.oracle import assert_matches_sql
 
@@ -19,21 +21,13 @@ def test_catalogue_jobs_match_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
-def test_cell_join_fallback_equals_broadcast(spark, sf001, monkeypatch):
-    from orbitlake.operators import catalog, joins
-    from orbitlake.sources.tables import Tables
-
-    t = Tables(spark, sf001)
-    parsed = catalog.parse_items(t.stac_items)
-    cols = ["aoi_id", "id", "acquisition_time", "cloud_cover", "harvested_at"]
-    broadcast = catalog.catalogue(parsed, t.search_areas).select(*cols)
-    search_b = catalog.catalog_search(parsed, t.search_areas)
-    # force the grid-cell equi-join used when the area list is too large to broadcast
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    cells = catalog.catalogue(parsed, t.search_areas).select(*cols)
-    search_c = catalog.catalog_search(parsed, t.search_areas)
-    assert broadcast.count() > 0
-    assert broadcast.exceptAll(cells).count() == 0 and cells.exceptAll(broadcast).count() == 0
-    assert search_b.exceptAll(search_c).count() == 0 and search_c.exceptAll(search_b).count() == 0
-    plan = cells._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan
+def test_boxes_that_meet_are_paired_once(spark):
+    """Boxes over several grid cells, touching ones, points and repeated ones."""
+    from orbitlake.functions import geo
+    from orbitlake.operators.joins import box_join
+
+    boxes = [[0.0, 0.0, 2.5, 1.5], [2.5, 1.5, 3.0, 3.0], [-0.5, -0.5, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1.2, 0.3, 1.4, 0.4], [0.0, 0.0, 2.5, 1.5], [-9.0, -9.0, -8.0, 9.0]]
+    left = spark.createDataFrame(list(enumerate(boxes)), "a int, box array<double>")
+    right = left.select(F.col("a").alias("b"), F.col("box").alias("other"))
+    got = sorted(tuple(r) for r in box_join(left, right, "box", "other", lambda l, r: geo.boxes_meet(l["box"], r["other"])).select("a", "b").collect())
+    assert got == [(i, j) for i, x in enumerate(boxes) for j, y in enumerate(boxes) if x[0] <= y[2] and y[0] <= x[2] and x[1] <= y[3] and y[1] <= x[3]]

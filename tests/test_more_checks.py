@@ -1,7 +1,5 @@
-import io
 import math
 import os
-import zipfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -74,45 +72,6 @@ def test_aoi_coverage_against_sampling(spark, sf001):
         assert math.isclose(cov, _sampled_coverage(shape, cat[key]), abs_tol=0.01)
 
 
-def test_read_band_blocks_decodes_test_archives(spark, tmp_path):
-    # made-up archives for the test: one zip with a B04 member, one zip without band members,
-    # and one object that is not a zip file at all
-    def npy(a):
-        buf = io.BytesIO()
-        np.save(buf, a)
-        return buf.getvalue()
-
-    b04 = np.arange(30 * 50, dtype=np.int32).reshape(30, 50)
-    good = io.BytesIO()
-    with zipfile.ZipFile(good, "w") as z:
-        z.writestr("X.SAFE/GRANULE/IMG_DATA/R10m/T19JDH_20240101T000000_B04_10m.npy", npy(b04))
-        z.writestr("X.SAFE/MTD_MSIL2A.xml", "<a/>")
-    empty = io.BytesIO()
-    with zipfile.ZipFile(empty, "w") as z:
-        z.writestr("readme.txt", "no bands")
-    data = tmp_path / "tables"
-    data.mkdir()
-    spark.createDataFrame([("p1", "u1", good.getvalue(), 0, None), ("p2", "u2", empty.getvalue(), 0, None),
-                           ("p3", "u3", b"PK\x03\x04 truncated", 0, None)],
-                          "product_id string, href string, payload binary, transient_failures int, failure_status int") \
-        .write.parquet(str(data / "archives.parquet"))
-    spark.createDataFrame([("p1", "S2A_X_T19JDH.SAFE"), ("p2", "S2A_Y.SAFE"), ("p3", "S2A_Z.SAFE")],
-                          "product_id string, name string").select(
-        "product_id", "name", F.lit(None).cast("long").alias("content_length"),
-        F.lit(None).cast("array<struct<algorithm:string,value:string>>").alias("checksums"),
-        F.current_timestamp().alias("publication_date"), F.lit(True).alias("online")) \
-        .write.parquet(str(data / "odata_products.parquet"))
-    out = sj.read_band_blocks(spark, str(data)).collect()
-    status = {r["product_id"]: r["status"] for r in out}
-    assert status == {"p1": "decoded", "p2": "no_band_members", "p3": "not_an_archive"}
-    blocks = [r for r in out if r["status"] == "decoded"]
-    assert len(blocks) == 2 * 3
-    for r in blocks:
-        exp = b04[r["block_row"] * 24:r["block_row"] * 24 + 24, r["block_col"] * 24:r["block_col"] * 24 + 24]
-        assert (r["height"], r["width"]) == exp.shape and r["dn"] == exp.ravel().tolist()
-        assert r["product_name"] == "S2A_X_T19JDH"
-
-
 def test_silver_write_counts_blocks(spark, sf001):
     res = {r["product_name"]: r for r in sj.silver_write(spark, sf001).collect()}
     t = Tables(spark, sf001)
@@ -132,13 +91,13 @@ def test_patch_write_counts_match_split(spark, sf001):
     assert sum(r["n_patches"] for r in written) == sum(r["count"] for r in split)
 
 
-def test_dataset_lineage_version_is_stable(spark, sf001):
-    a = gj.dataset_lineage(spark, sf001, run_id="r1").select("dataset_version").distinct().collect()
-    b = gj.dataset_lineage(spark, sf001, run_id="r2").select("dataset_version").distinct().collect()
-    c = gj.dataset_lineage(spark, sf001, run_id="r3", params={"cell_m": 5000.0}).select("dataset_version").distinct().collect()
-    assert len(a) == 1 and a == b and a != c
-    n = duck_rows("SELECT count(DISTINCT product_name) FROM band_grids WHERE band = 'B04'", sf001)[1][0][0]
-    assert gj.dataset_lineage(spark, sf001, run_id="r4").count() == n
+def test_dataset_lineage_lists_the_stored_scenes(spark, sf001, tmp_path):
+    a = gj.dataset_lineage(spark, sf001, run_id="r1", out_path=str(tmp_path)).collect()
+    stored = spark.read.parquet(str(tmp_path / "patches")).groupBy("product_name").count().collect()
+    assert {r.product_name: r.n_patches for r in a} == {r[0]: r[1] for r in stored} and a
+    b = gj.dataset_lineage(spark, sf001, run_id="r2").first()
+    c = gj.dataset_lineage(spark, sf001, run_id="r3", cell_m=5000.0).first()
+    assert a[0].dataset_version == b.dataset_version != c.dataset_version
 
 
 def test_streaming_fetch_by_link(spark, tmp_path):
