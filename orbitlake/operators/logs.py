@@ -107,3 +107,20 @@ def storage_usage(log: DataFrame) -> DataFrame:
     return (per_scene.groupBy(F.col("s.tile_id").alias("tile_id"), month.alias("month"))
             .agg(F.count(F.lit(1)).alias("scenes"),
                  F.sum(F.coalesce(F.col("s.file_size_bytes"), F.lit(0))).cast("long").alias("bytes")))
+
+
+def repeat_downloads(log: DataFrame) -> DataFrame:
+    """Scenes with two or more successful downloads: the bytes that all but the first cost, and signs of the cause.
+
+    Rows equal in every column are one download that was logged twice. ``mixed_names`` tells that some were logged with '.SAFE' and
+    some without, which hides an earlier success from a comparison of names.
+    """
+    size = F.coalesce("file_size_bytes", F.lit(0))
+    with_suffix = F.col("product_name").contains(names.SAFE_SUFFIX)
+    g = _scene(log.where(F.col("status") == outcomes.SUCCESS).distinct()).groupBy("scene").agg(
+        F.count(F.lit(1)).alias("n_downloads"),
+        (F.sum(size) - F.min(F.struct("ingestion_completed_at", size.alias("size")))["size"]).alias("wasted_bytes"),
+        F.count_distinct("aoi_id").alias("n_areas"), F.count_distinct("run_id").alias("n_runs"),
+        (F.max(with_suffix) & ~F.min(with_suffix)).alias("mixed_names"),
+        F.min("ingestion_completed_at").alias("first_completed"), F.max("ingestion_completed_at").alias("last_completed"))
+    return g.where("n_downloads > 1").withColumnRenamed("scene", "product_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake.functions import geo, names, paths, times
@@ -160,3 +160,39 @@ def skip_stored(rows: DataFrame, stored_paths: DataFrame, root: str = paths.DEFA
                       paths.archive_path(d, F.col("id")).alias("expected_path"))
     stored = stored_paths.select(F.col("path").alias("expected_path")).filter(F.col("expected_path").isNotNull())
     return r.join(stored, "expected_path", "left_anti").select("aoi_id", "product_name", "expected_path")
+
+
+def mosaic_days(rows: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Per area and UTC day: the number of scenes, and the share of the area's box that they cover together.
+
+    Ground under several scenes counts once. The part of the area that each scene covers is cut along a grid, so that a day's
+    scenes meet in small groups. In each cell a line sweeps from west to east: between two neighbouring edges, the covered length is that of the
+    union of the intervals, found from the highest end so far. Areas without extent are left out.
+    """
+    a0, a1, a2, a3 = geo.box_parts(F.col("aoi_bbox"))
+    b0, b1, b2, b3 = geo.box_parts(F.col("bbox"))
+    day = ["aoi_id", "acquisition_day"]
+    scenes = rows.withColumns({
+        "acquisition_day": times.utc_date(F.col("acquisition_time")), "area": (a2 - a0) * (a3 - a1),
+        "part": F.struct(F.greatest(a0, b0).alias("x0"), F.greatest(a1, b1).alias("y0"), F.least(a2, b2).alias("x1"), F.least(a3, b3).alias("y1"))}).where("area > 0")
+    share = F.greatest(F.col("part.x1") - F.col("part.x0"), F.lit(0.0)) * F.greatest(F.col("part.y1") - F.col("part.y0"), F.lit(0.0)) / F.col("area")
+    counted = scenes.groupBy(*day).agg(F.count(F.lit(1)).alias("n_scenes"), F.first("area").alias("area"),
+                                       F.max(share).alias("largest"), F.sum(share).alias("together"))
+
+    def steps(start: str, end: str) -> Column:
+        return F.sequence(F.floor(F.col(start) / cell_deg), F.ceil(F.col(end) / cell_deg) - 1)
+
+    parts = scenes.select(*day, "part.*").distinct().where("x1 > x0 and y1 > y0")
+    cut = parts.withColumn("cx", F.explode(steps("x0", "x1"))).withColumn("cy", F.explode(steps("y0", "y1"))).withColumns({
+        "x0": F.greatest("x0", F.col("cx") * cell_deg), "x1": F.least("x1", (F.col("cx") + 1) * cell_deg),
+        "y0": F.greatest("y0", F.col("cy") * cell_deg), "y1": F.least("y1", (F.col("cy") + 1) * cell_deg)}).where("x1 > x0 and y1 > y0").distinct()
+    cell = [*day, "cx", "cy"]
+    edges = cut.select(*cell, F.explode(F.array("x0", "x1")).alias("left")).distinct()
+    strips = edges.withColumn("right", F.lead("left").over(Window.partitionBy(*cell).orderBy("left"))).where("right is not null")
+    within = cut.join(strips, cell).where("x0 <= left and right <= x1")
+    before = Window.partitionBy(*cell, "left").orderBy("y0", "y1").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.col("y1") - F.greatest("y0", F.coalesce(F.max("y1").over(before), F.col("y0"))), F.lit(0.0))
+    covered = within.withColumn("new", new * (F.col("right") - F.col("left"))).groupBy(*day).agg(F.sum("new").alias("covered"))
+    # The limits only take away what rounding adds.
+    coverage = F.greatest("largest", F.least(F.coalesce("covered", F.lit(0.0)) / F.col("area"), "together"))
+    return counted.join(covered, day, "left").select(*day, "n_scenes", F.least(coverage, F.lit(1.0)).alias("coverage"))

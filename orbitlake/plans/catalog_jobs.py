@@ -142,6 +142,11 @@ def acquisition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.acquisition_gaps(_catalogue_rows(Tables(spark, data_dir)))
 
 
+def mosaic_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and day, how much of the area that day's scenes cover together."""
+    return selection.mosaic_days(_catalogue_rows(Tables(spark, data_dir)))
+
+
 def approx_tiles_per_aoi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tiles contributing scenes to each area."""
     return selection.approx_tiles_per_aoi(_catalogue_rows(Tables(spark, data_dir)))

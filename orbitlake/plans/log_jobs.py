@@ -176,3 +176,19 @@ SELECT product_id, CAST(least(transient_failures + 1, 3) AS INTEGER) AS attempts
        CAST(CASE WHEN transient_failures >= 3 THEN failure_status END AS INTEGER) AS last_http_status
 FROM archives
 """
+
+
+def repeat_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenes that were downloaded more than once, with the bytes wasted."""
+    return logs.repeat_downloads(Tables(spark, data_dir).ingestion_log)
+
+
+REPEAT_DOWNLOADS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ingestion_log WHERE status = 'success'),
+s AS (SELECT replace(product_name, '.SAFE', '') AS scene, *, row_number() OVER (
+        PARTITION BY replace(product_name, '.SAFE', '') ORDER BY ingestion_completed_at, coalesce(file_size_bytes, 0)) AS k FROM d)
+SELECT scene AS product_name, count(*) AS n_downloads, CAST(sum(CASE WHEN k > 1 THEN coalesce(file_size_bytes, 0) ELSE 0 END) AS BIGINT) AS wasted_bytes,
+       count(DISTINCT aoi_id) AS n_areas, count(DISTINCT run_id) AS n_runs,
+       count(DISTINCT product_name LIKE '%.SAFE%') > 1 AS mixed_names, min(ingestion_completed_at) AS first_completed, max(ingestion_completed_at) AS last_completed
+FROM s GROUP BY scene HAVING count(*) > 1
+"""

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake.operators import catalog, raster
+from orbitlake.operators import catalog, persistence, raster
 from orbitlake.plans.catalog_jobs import CATALOGUE_CTE_SQL
 from orbitlake.sources.tables import Tables
 
@@ -372,3 +372,21 @@ def masked_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
 UNPARSABLE_METADATA_SQL = """
 SELECT product_name FROM product_xml WHERE NOT contains(xml, '</n1:Level-2A_User_Product>')
 """
+
+
+def class_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground pixels per grid by how often they were seen and how often they had each scene class."""
+    t = Tables(spark, data_dir)
+    return persistence.class_persistence(t.band_blocks, t.band_grids)
+
+
+CLASS_PERSISTENCE_SQL = """
+WITH blk AS (SELECT DISTINCT ON (product_name, block_row, block_col) * FROM band_blocks WHERE band = 'SCL' AND dn IS NOT NULL),
+g AS (SELECT DISTINCT product_name, epsg, origin_x, origin_y, width, height FROM band_grids WHERE band = 'SCL'),
+px AS (SELECT product_name, block_row, block_col, unnest(dn) AS class, unnest(range(len(dn))) AS k FROM blk),
+held AS (SELECT epsg, origin_x, origin_y, width, height, block_row, block_col, k, class, count(*) AS n_held
+         FROM px JOIN g USING (product_name) WHERE class <> 0 GROUP BY ALL),
+seen AS (SELECT *, sum(n_held) OVER (PARTITION BY epsg, origin_x, origin_y, width, height, block_row, block_col, k) AS n_seen FROM held)
+SELECT epsg, origin_x, origin_y, width, height, CAST(class AS INTEGER) AS class, CAST(n_seen AS BIGINT) AS n_seen, n_held, count(*) AS n_pixels
+FROM seen GROUP BY ALL
+"""

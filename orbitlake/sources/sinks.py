@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import time
-import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,8 @@ from pyspark.sql import types as T
 
 from orbitlake import schemas
 from orbitlake.session import shared_dir
-from orbitlake.sources.tables import read_or_empty
+from orbitlake.sources.storage import published
+from orbitlake.sources.tables import path_exists, read_or_empty
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +67,9 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str], sp
 
 
 def publish_files(rows: DataFrame) -> DataFrame:
-    """Write the ``files`` of each row, an array of (target, content), to a shared file system, atomically.
+    """Write the ``files`` of each row, an array of (target, content), to shared storage, atomically.
 
-    Content goes to a uniquely named temporary file beside the target, which is then
-    renamed over it, so readers never see a partial file and a retried task simply
+    Content appears under the target's name at once, so readers never see a partial file and a retried task simply
     republishes the same bytes. A row without files writes nothing. Returns the other columns with
     ``started_us`` and ``completed_us``, the microseconds since 1970 between which the row was handled.
     """
@@ -84,11 +82,8 @@ def publish_files(rows: DataFrame) -> DataFrame:
             for k in range(len(batch)):
                 started.append(time.time_ns() // 1000)
                 for file in batch.column("files")[k].as_py() or []:
-                    os.makedirs(os.path.dirname(file["target"]), exist_ok=True)
-                    tmp = f"{file['target']}.tmp-{uuid.uuid4().hex}"
-                    with open(tmp, "wb") as fh:
-                        fh.write(file["content"])
-                    os.replace(tmp, file["target"])
+                    with published(file["target"]) as out:
+                        out.write(file["content"])
                 completed.append(time.time_ns() // 1000)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(started, pa.int64()), pa.array(completed, pa.int64())],
@@ -99,15 +94,23 @@ def publish_files(rows: DataFrame) -> DataFrame:
     return rows.select(*columns, "files").mapInArrow(write_batches, schema)
 
 
+class NotConfirmed(Exception):
+    """A job that empties tables was started without confirmation."""
+
+
+def _confirmed(confirm: bool, tables) -> None:
+    if confirm is not True:
+        raise NotConfirmed(f"pass confirm=True to empty {', '.join(tables)}")
+
+
 def reset_tables(spark: SparkSession, tables: list[str], confirm: bool = False,
                  namespace: str | None = None) -> list[str]:
     """Empty the named metastore tables (e.g. the catalogue or the log), keeping their schemas.
 
-    Nothing happens unless ``confirm`` is true. The namespace is created when absent and a
+    Fails, and changes nothing, unless ``confirm`` is true. The namespace is created when absent and a
     table that does not exist is skipped. Returns the tables emptied.
     """
-    if not confirm:
-        return []
+    _confirmed(confirm, tables)
     if namespace:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     done = []
@@ -117,3 +120,21 @@ def reset_tables(spark: SparkSession, tables: list[str], confirm: bool = False,
             spark.sql(f"TRUNCATE TABLE {full}")
             done.append(full)
     return done
+
+
+def reset_stored_tables(spark: SparkSession, tables: dict[str, str], confirm: bool = False) -> DataFrame:
+    """Empty the Parquet tables at the given paths (by name), keeping their columns and types, ready for appends.
+
+    Fails, and changes nothing, unless ``confirm`` is true. Every table is read before the first one is emptied, so one that is
+    unreadable stops the reset while all are still whole; after a stop in between, the reset can be repeated. A missing table stays missing.
+    Returns per name: table_name, existed, rows_before and rows_after.
+    """
+    _confirmed(confirm, tables)
+    found = {name: spark.read.option("mergeSchema", "true").parquet(path) for name, path in tables.items() if path_exists(spark, path)}
+    before = {name: df.count() for name, df in found.items()}
+    for name, df in found.items():
+        # An empty table has no partition folders; appends bring their own.
+        overwrite_table(spark.createDataFrame([], df.schema), tables[name])
+    after = {name: spark.read.parquet(tables[name]).count() for name in found}
+    return spark.createDataFrame([(name, name in found, before.get(name, 0), after.get(name, 0)) for name in tables],
+                                 "table_name string, existed boolean, rows_before bigint, rows_after bigint")

@@ -4,7 +4,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from orbitlake.operators import catalog
+from orbitlake.operators import catalog, selection
 from orbitlake.plans import bronze_jobs as bj, catalog_jobs as cj, gold_jobs as gj, silver_jobs as sj
 from orbitlake.sources.tables import Tables
 from tests.oracle import assert_matches_sql, duck_rows
@@ -137,3 +137,33 @@ def test_streaming_fetch_by_link(spark, tmp_path):
     # a missing object is a failed download, which is retried on later runs
     assert out["missing"]["status"] == "failed_retryable" and out["missing"]["attempts"] == 3
     assert sorted(os.listdir(store)) == ["ok.zip"]
+    # a second run opens no link of what is stored
+    again = fetch.fetch_archives(work.where("product_name = 'ok'"), opener=None).first()
+    assert (again.status, again.attempts, again.md5) == ("success", 0, hashlib.md5(payloads["ok"]).hexdigest())
+
+
+def test_mosaic_days_equal_counting_small_squares(spark):
+    """Overlapping, touching, repeated, split and foreign boxes over areas that cross grid cells; all edges lie on quarters of a degree."""
+    import random
+    from datetime import datetime, timezone
+
+    chance = random.Random(3)
+    areas = {"a": [-1.5, 0.25, 1.75, 2.5], "b": [0.0, 0.0, 0.5, 0.5], "flat": [0.0, 0.0, 0.0, 1.0]}
+    rows, days = [], {}
+    for name, box in areas.items():
+        for day in range(1, 9):
+            boxes = []
+            for _ in range(chance.randint(1, 9)):
+                x, y = chance.randint(-10, 8) / 4, chance.randint(-4, 10) / 4
+                boxes.append([x, y, x + chance.randint(0, 8) / 4, y + chance.randint(0, 6) / 4])
+            boxes += boxes[:1]
+            days[name, day] = boxes
+            rows += [(name, box, b, datetime(2024, 1, day, 23, tzinfo=timezone.utc)) for b in boxes]
+    table = spark.createDataFrame(rows, "aoi_id string, aoi_bbox array<double>, bbox array<double>, acquisition_time timestamp")
+    got = {(r.aoi_id, r.acquisition_day.day): (r.n_scenes, r.coverage) for r in selection.mosaic_days(table).collect()}
+    assert got.keys() == {k for k in days if k[0] != "flat"}
+    for (name, day), (n, coverage) in got.items():
+        x0, y0, x1, y1 = (round(v * 4) for v in areas[name])
+        squares = [(x / 4, y / 4) for x in range(x0, x1) for y in range(y0, y1)]
+        covered = sum(any(b[0] <= x < b[2] and b[1] <= y < b[3] for b in days[name, day]) for x, y in squares)
+        assert n == len(days[name, day]) and math.isclose(coverage, covered / len(squares), abs_tol=1e-12)

@@ -18,6 +18,7 @@ CASES = [
     (rj.qa_summary, rj.QA_SUMMARY_SQL),
     (rj.aoi_window, rj.AOI_WINDOW_SQL),
     (rj.unparsable_metadata, rj.UNPARSABLE_METADATA_SQL),
+    (rj.class_persistence, rj.CLASS_PERSISTENCE_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (lj.verify_archives, lj.VERIFY_ARCHIVES_SQL),
     (lj.registry_duplicates, lj.REGISTRY_DUPLICATES_SQL),
     (lj.retry_outcome, lj.RETRY_OUTCOME_SQL),
+    (lj.repeat_downloads, lj.REPEAT_DOWNLOADS_SQL),
     (ij.asset_keys, ij.ASSET_KEYS_SQL),
     (ij.band_hrefs, ij.BAND_HREFS_SQL),
     (ij.product_tiles, ij.PRODUCT_TILES_SQL),

@@ -3,6 +3,7 @@ import json
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from orbitlake.plans import bronze_jobs as bj
@@ -91,12 +92,32 @@ def test_stream_ingest_equals_batch(spark, sf001):
 def test_reset_tables_needs_confirmation(spark):
     spark.sql("CREATE SCHEMA IF NOT EXISTS control_test")
     spark.range(3).write.mode("overwrite").saveAsTable("control_test.log_copy")
-    assert sinks.reset_tables(spark, ["log_copy", "missing"], confirm=False, namespace="control_test") == []
+    with pytest.raises(sinks.NotConfirmed):
+        sinks.reset_tables(spark, ["log_copy", "missing"], namespace="control_test")
     assert spark.table("control_test.log_copy").count() == 3
     done = sinks.reset_tables(spark, ["log_copy", "missing"], confirm=True, namespace="control_test")
     assert done == ["control_test.log_copy"] and spark.table("control_test.log_copy").count() == 0
 
 
+def test_stored_tables_are_emptied_together(spark, tmp_path):
+    """One is partitioned; afterwards both take appends, and a table that wasn't named stays."""
+    tables = {n: str(tmp_path / n) for n in ("parts", "plain", "missing", "other")}
+    rows = spark.range(6).selectExpr("id", "cast(id % 2 as string) as part", "array(id) as held")
+    for name in ("parts", "plain", "other"):
+        rows.write.partitionBy(*["part"] * (name == "parts")).parquet(tables[name])
+    named = {n: tables[n] for n in ("parts", "plain", "missing")}
+    with pytest.raises(sinks.NotConfirmed):
+        sinks.reset_stored_tables(spark, named)
+    assert spark.read.parquet(tables["parts"]).count() == 6
+    report = sinks.reset_stored_tables(spark, named, confirm=True).collect()
+    assert sorted(map(tuple, report)) == [("missing", False, 0, 0), ("parts", True, 6, 0), ("plain", True, 6, 0)]
+    assert spark.read.parquet(tables["plain"]).dtypes == rows.dtypes and spark.read.parquet(tables["other"]).count() == 6
+    for name in ("parts", "plain"):
+        rows.write.mode("append").partitionBy(*["part"] * (name == "parts")).parquet(tables[name])
+        assert spark.read.parquet(tables[name]).select("id", "held").exceptAll(rows.select("id", "held")).count() == 0
+        assert spark.read.parquet(tables[name]).count() == 6
+
+
 def _split_table(spark, data_dir, name, folder, parts):
     rows = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     paths = []
