@@ -28,6 +28,10 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: Names that secrets are assigned to.
 GAZETTEER = ["api", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token"]
 CONTEXT = 24
+#: Numbers that are added up at once.
+LOT = 256
+#: Code points of the parts that a text is cut into before it is redacted.
+PART = 1024
 
 
 def luhn(digits: Column) -> Column:
@@ -49,20 +53,38 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it stands in lambdas, which compute what they hold for every element."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running_totals(values: Column) -> Column:
+    """Sums of the first 1, 2, ... elements; ``values`` is a bound array. Added up in lots, as each step copies the sums before it."""
+    def lot(k: Column) -> Column:
+        return F.aggregate(F.slice(values, k * LOT + 1, F.lit(LOT)), F.array(F.lit(0)), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+    def joined(lots: Column) -> Column:
+        before = F.aggregate(lots, F.array(F.lit(0)), lambda sums, own: F.array_append(sums, F.element_at(sums, -1) + F.element_at(own, -1)))
+        shifted = F.zip_with(lots, F.slice(before, F.lit(1), F.size(lots)), lambda own, start: F.transform(F.slice(own, F.lit(2), F.size(own)), lambda v: v + start))
+        return F.flatten(shifted)
+
+    return bound(F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / LOT).cast("int")), lot), joined)
+
+
 def spans(text: Column, kind: str) -> Column:
     """Valid matches of one kind: start and end (code points, end exclusive), the match and a little text on either side."""
-    gaps, found = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    pattern = F.lit(PATTERNS[kind])
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
 
-    def add(state: Column, k: Column) -> Column:
-        start = state["end"] + F.length(F.get(gaps, k))
-        end, hit = start + F.length(F.get(found, k)), F.get(found, k)
-        span = F.struct(start.alias("start"), end.alias("end"), hit.alias("found"), F.right(F.get(gaps, k), F.lit(CONTEXT)).alias("before"), F.left(F.get(gaps, k + 1), F.lit(1)).alias("after"))
-        return F.struct(end.alias("end"), F.array_append(state["out"], span).alias("out"))
+    def placed(x: Column) -> Column:
+        return bound(F.zip_with(F.slice(x["gaps"], F.lit(1), F.size(x["found"])), x["found"], lambda gap, hit: F.length(gap) + F.length(hit)), lambda sizes: bound(
+            running_totals(sizes), lambda ends: F.transform(x["found"], lambda hit, k: F.struct(
+                (F.get(ends, k) - F.length(hit)).alias("start"), F.get(ends, k).alias("end"), hit.alias("found"),
+                F.right(F.get(x["gaps"], k), F.lit(CONTEXT)).alias("before"), F.left(F.get(x["gaps"], k + 1), F.lit(1)).alias("after")))))
 
-    every = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("end"), none.alias("out")), add, lambda s: s["out"])
+    every = bound(F.struct(F.split(text, PATTERNS[kind], -1).alias("gaps"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found")), placed)
     there = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else F.lit(True)
-    return F.when(there & (F.regexp_count(text, F.lit(PATTERNS[kind])) > 0), F.filter(every, lambda s: _valid(kind, s["found"]))).otherwise(none)
+    return F.when(there & (F.regexp_count(text, pattern) > 0), F.filter(every, lambda s: _valid(kind, s["found"]))).otherwise(none)
 
 
 def votes(span: Column) -> dict[str, Column]:
@@ -148,11 +170,25 @@ def redact(text: Column, found: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of spans that overlap, the first and longest is named."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def step(state: Column, s: Column) -> Column:
-        end = -s["back"]
-        piece = F.when(s["start"] >= state["end"], F.concat(F.substring(text, state["end"] + 1, s["start"] - state["end"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["end"], end).alias("end"), F.array_append(state["out"], piece).alias("out"))
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        """Taken from the parts around it, as substring counts from the start of what it is given."""
+        first = F.floor(start / PART).cast("int")
+        near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+        return F.substring(near, start - first * PART + 1, end - start)
+
+    def cleaned(x: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            piece = F.when(s["start"] >= state["end"], F.concat(between(x["parts"], state["end"], s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+            return F.struct(F.greatest(state["end"], -s["back"]).alias("end"), F.array_append(state["out"], piece).alias("out"))
+
+        def lot(state: Column, k: Column) -> Column:
+            own = F.aggregate(F.slice(x["ordered"], k * LOT + 1, F.lit(LOT)), F.struct(state["end"].alias("end"), none.alias("out")), step)
+            return bound(own, lambda own: F.struct(own["end"].alias("end"), F.array_append(state["out"], F.array_join(own["out"], "")).alias("out")))
+
+        none = F.array().cast("array<string>")
+        lots = F.sequence(F.lit(0), F.floor((F.size(x["ordered"]) - 1) / LOT).cast("int"))
+        return F.aggregate(lots, F.struct(F.lit(0).alias("end"), none.alias("out")), lot,
+                           lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["end"] + 1, F.length(text))))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
-    clean = F.aggregate(ordered, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["end"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, clean).otherwise(text)
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    return F.when(F.size(found) > 0, bound(F.struct(ordered.alias("ordered"), parts.alias("parts")), cleaned)).otherwise(text)

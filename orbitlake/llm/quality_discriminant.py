@@ -14,6 +14,8 @@ from orbitlake.llm.tables import stored
 LABELLED_ROWS = 50_000
 #: Weight of the common covariance, and of its mean variance, in each class's own covariance.
 POOLED, SPHERICAL = 0.1, 0.01
+#: Variance that every direction has at least, even if all labelled rows of a class are copies.
+LEAST_VARIANCE = 1e-6
 
 
 class Discriminant:
@@ -27,7 +29,7 @@ class Discriminant:
         for c in (0, 1):
             own = np.cov(x[labels == c], rowvar=False)
             mixed = (1 - POOLED) * own + POOLED * common
-            mixed = (1 - SPHERICAL) * mixed + SPHERICAL * np.trace(mixed) / len(mixed) * np.eye(len(mixed))
+            mixed = (1 - SPHERICAL) * mixed + (SPHERICAL * np.trace(mixed) / len(mixed) + LEAST_VARIANCE) * np.eye(len(mixed))
             factor = np.linalg.cholesky(mixed)
             prior = np.log((labels == c).mean()) - np.log(np.diag(factor)).sum()
             self.classes.append((x[labels == c].mean(axis=0), np.linalg.inv(factor), prior))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -154,6 +155,18 @@ def test_personal_data_equals_the_plain_patterns(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_long_lists_of_addresses_take_seconds(spark):
+    """Each match costs the same however many there are; offsets pass the borders of the lots and parts that texts are cut into."""
+    hits = [f"漢{'x' * (k % 50)} user{k}@mail.example.org" for k in range(10_000)]
+    text = "\n".join(hits)
+    docs = spark.createDataFrame([(1, text, "", 0)], DOCS)
+    start = time.monotonic()
+    found = personal_data.find_personal_data(docs).withColumn("clean", personal_data.redact(F.col("text"), F.col("spans"))).first()
+    assert time.monotonic() - start < 60
+    assert [(s.start, s.end) for s in found.spans] == [m.span() for m in re.finditer(r"[\w.]+@[\w.]+", text, re.ASCII)]
+    assert found.clean == re.sub(r"[\w.]+@[\w.]+", "<email>", text, flags=re.ASCII)
+
+
 def test_secrets_are_told_from_other_long_strings(spark):
     chance = random.Random(5)
     rows = [(k, f"{made(k, 5)} token = \"{chance.randbytes(20).hex()}\" end", "secret", 1) for k in range(40)]
@@ -224,6 +237,25 @@ def test_main_text_without_what_surrounds_it():
     assert {html_content.main_text(x) for x in (None, "", "<nav>Menu</nav>")} == {""}
 
 
+ARTICLE = "<article><h1>Title</h1><p>A sentence of the story that goes on for quite a while, and then for a while longer.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Site</title><body>%s", "<body><form action=search><input name=q>%s", "<form id=page>%s</form>",
+    '<div class="content-with-sidebar">%s<div class="sidebar">Popular</div></div>', '<div class="widget">%s</div><nav>Menu</nav>',
+    '<div class="post comments-open">%s<div class="comments"><div class="comment-body"><p>Nice post! I liked it very much.</p></div></div></div>',
+    "%s<form>Your name <button>Send</button></form><aside><article>Another story that you may like.</article></aside>",
+])
+def test_no_wrapper_or_open_element_takes_the_article_away(page):
+    assert html_content.main_text(page % ARTICLE) == "Title A sentence of the story that goes on for quite a while, and then for a while longer."
+
+
+def test_pages_with_many_blocks_take_seconds():
+    page = "<main>" + "".join(f"<p>Line {k} of a list." if k % 3 else "<div class=ad>Buy</div>" for k in range(20_000))
+    start = time.monotonic()
+    assert html_content.main_text(page).count("Line") == sum(k % 3 > 0 for k in range(20_000)) and time.monotonic() - start < 20
+
+
 def test_a_minimum_cut_costs_no_more_than_any_other():
     chance = random.Random(2)
     for _ in range(60):
@@ -236,6 +268,13 @@ def test_a_minimum_cut_costs_no_more_than_any_other():
         assert cost(html_content.minimum_cut(source, sink, edges)) == min(cost([m >> k & 1 == 1 for k in range(n)]) for m in range(2 ** n))
 
 
+def test_classes_of_copies_are_told_apart(spark):
+    texts = [BASE, "BUY!!! | BUY!!! | 555 " * 40]
+    docs = spark.createDataFrame([(k, texts[k % 2], "", 0) for k in range(20)], DOCS)
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(20)], "doc_id long, quality int")
+    assert {(r.doc_id % 2, r.predicted) for r in quality_discriminant.score_quality(docs, labels).collect()} == {(0, 1), (1, 0)}
+
+
 def test_quality_verdicts_on_held_out_rows(spark, sf001, docs, empty):
     table, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     judged = isolation_rules.judge(table, labels).join(labels, "doc_id").collect()
