@@ -237,7 +237,11 @@ class Encoder(dict):
 
 
 def frequent_words(docs: DataFrame, text: str, model, count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` words that occur most often over all documents; ``model`` is the broadcast vocabulary file."""
+    """The ``count`` words that occur most often over all documents; ``model`` is the broadcast vocabulary file.
+
+    Words that make up less than one in 4 * ``count`` of the text's pieces between white space are left out before anything is sorted. As only about 4 * ``count``
+    words can be more frequent than that, little is sent to the driver, however many words and tasks there are.
+    """
     def fn(batches):
         words, seen = vocabulary(model.value).words, Counter()
 
@@ -253,7 +257,8 @@ def frequent_words(docs: DataFrame, text: str, model, count: int = LEXICON_WORDS
         yield counted()
 
     counts = docs.select(text).mapInArrow(fn, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(count).collect()]
+    spaces = docs.agg(F.sum(F.length(text) - F.length(F.translate(text, " \t\r\n", "")))).first()[0] or 0
+    return [r.word for r in counts.where(F.col("n") * 4 * count >= spaces).orderBy(F.desc("n"), "word").limit(count).collect()]
 
 
 def share_file(spark: SparkSession, content: bytes, name: str) -> str:

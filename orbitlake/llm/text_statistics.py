@@ -75,6 +75,9 @@ def labelled_sample(statistics: DataFrame, labels: DataFrame, label: str, rows:
     known = labels.select(F.col("doc_id").cast("bigint").alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     if condition is not None:
         known = known.where(condition)
-    picked = (statistics.where("n_words > 0").join(known, "id").select("shares", "label", F.xxhash64("id").alias("order"), "id")
+    # Rows are picked by the smallest hashes. Of more labels than needed, only the share that can be among them is sorted and sent.
+    share = min(1.0, 1.2 * (rows + 1000) / max(known.count(), 1))
+    known = known.withColumn("order", F.xxhash64("id")).where(F.col("order") <= min(round(share * 2.0 ** 64) - 2 ** 63, 2 ** 63 - 1))
+    picked = (statistics.where("n_words > 0").join(known, "id").select("shares", "label", "order", "id")
               .orderBy("order", "id", "label").limit(rows).collect())
     return np.array([r.shares for r in picked]).reshape(-1, len(SHARES)), np.array([r.label for r in picked], np.int64)
