@@ -243,3 +243,8 @@ def utm_to_lonlat(easting: Column, northing: Column, epsg: Column) -> Column:
         )
 
     return _let(_let(scaled, unseries), solve)
+
+
+def between_zones(easting: Column, northing: Column, source_epsg: Column, target_epsg: Column) -> Column:
+    """struct(easting, northing) in the target's UTM zone of a point in the source's; the point in between is computed once."""
+    return _let(utm_to_lonlat(easting, northing, source_epsg), lambda p: lonlat_to_utm(p["lon"], p["lat"], target_epsg))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.functions import raster as rf
-from orbitlake.operators import catalog, raster, selection
+from orbitlake.operators import catalog, mosaic, raster, selection
 from orbitlake.session import new_run_dir
 from orbitlake.sources import sinks
 from orbitlake.sources.tables import Tables, read_or_empty
@@ -111,3 +111,13 @@ def reproject(spark: SparkSession, data_dir: str, target_epsg: int = 32719) -> D
 
     t = Tables(spark, data_dir)
     return rp.reproject(t.band_blocks, t.band_grids, target_epsg)
+
+
+def seamless_mosaic(spark: SparkSession, data_dir: str, target_epsg: int = 32719, out_dir: str | None = None) -> DataFrame:
+    """Store one mosaic per quarter from all products, with a grid row per band, and return its blocks."""
+    t, out = Tables(spark, data_dir), out_dir or new_run_dir(spark, "seamless_mosaic")
+    found = mosaic.seamless_mosaic(t.band_blocks, t.band_grids, t.product_xml, target_epsg)
+    found.write.mode("overwrite").partitionBy("quarter").parquet(os.path.join(out, "mosaic"))
+    stored = spark.read.schema(found.schema).parquet(os.path.join(out, "mosaic")).select(found.columns)
+    mosaic.mosaic_grids(stored).write.mode("overwrite").parquet(os.path.join(out, "grids"))
+    return stored
