@@ -10,6 +10,8 @@ MESSAGE_LIMIT = 500
 SUCCESS = "success"
 FAILED_PERMANENT = "failed_permanent"
 FAILED_RETRYABLE = "failed_retryable"
+#: A scene that was handled, but that a revised catalogue item has taken off the work list since.
+WITHDRAWN = "withdrawn"
 
 
 def attempts(transient_failures: Column, max_attempts: int = MAX_ATTEMPTS) -> Column:

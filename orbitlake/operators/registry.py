@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.functions import checksums, names, outcomes
+from orbitlake.functions import checksums, names, outcomes, paths
 
 
 def chosen_entries(registry: DataFrame) -> DataFrame:
@@ -80,3 +80,23 @@ def retry_outcome(archives: DataFrame, max_attempts: int = outcomes.MAX_ATTEMPTS
 def scene_names(items: DataFrame) -> DataFrame:
     """Distinct scene names ('.SAFE' removed) of the harvested items."""
     return items.select(names.strip_safe(F.col("id")).alias("product_name")).distinct()
+
+
+def unlogged_archives(registry: DataFrame, archives: DataFrame, log: DataFrame, root: str = paths.DEFAULT_STORAGE_ROOT) -> DataFrame:
+    """Scenes whose stored archive is whole and as registered, but that no log row calls fetched, with the row's values.
+
+    A scene listed more than once goes by its smallest product_id. Names without a tile or a date have no place in storage and are left out.
+    """
+    entry = F.struct("product_id", "content_length", "checksums")
+    scenes = (registry.withColumn("product_name", names.strip_safe(F.col("name"))).groupBy("product_name")
+              .agg(F.min_by(entry, F.col("product_id")).alias("e")).select("product_name", "e.*"))
+    logged = log.where(F.col("status") == outcomes.SUCCESS).select(names.strip_safe(F.col("product_name")).alias("product_name"))
+    tile, date = names.mgrs_tile(F.col("product_name")), F.date_format(names.sensing_date(F.col("product_name")), "yyyy_MM_dd")
+    missing = (scenes.join(logged, "product_name", "left_anti").withColumns({"tile_id": tile, "acquisition_date": date})
+               .where("tile_id is not null and acquisition_date is not null"))
+    whole = verify_archives(missing.withColumnRenamed("product_name", "name"), archives).where("verdict = 'pass'")
+    folder = paths.storage_directory(root, F.col("tile_id"), F.col("acquisition_date"), F.col("product_name"))
+    return missing.join(whole.select("product_id", "actual_bytes", "actual_md5"), "product_id").select(
+        "product_name", "tile_id", "acquisition_date", F.lit(outcomes.SUCCESS).alias("status"), F.col("actual_bytes").alias("file_size_bytes"),
+        F.col("actual_md5").alias("md5"), paths.archive_path(folder, F.col("product_name")).alias("storage_path"),
+        checksums.checksum_json(F.col("checksums")).alias("checksum"))

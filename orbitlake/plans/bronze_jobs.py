@@ -18,6 +18,7 @@ from orbitlake import schemas
 from orbitlake.functions import paths
 from orbitlake.operators import catalog
 from orbitlake.operators import ingest as fetch
+from orbitlake.operators.registry import unlogged_archives
 from orbitlake.session import new_run_dir
 from orbitlake.sources import sinks
 from orbitlake.sources.tables import Tables, read_or_empty
@@ -152,3 +153,40 @@ def ingest_pending(spark: SparkSession, data_dir: str, run_id: str = "interactiv
 def write_sidecars(spark: SparkSession, data_dir: str, run_id: str = "interactive") -> DataFrame:
     """Metadata records written beside each archive stored by an ingestion run."""
     return _ingest_fresh(spark, data_dir, run_id).sidecars
+
+
+def restore_log(spark: SparkSession, data_dir: str, log_path: str | None = None, run_id: str = "restore") -> DataFrame:
+    """Log the whole archives in storage whose success was never logged, as after a stop between storing and logging.
+
+    The rows are appended to the log table at ``log_path``, which counts together with the given log, so a second run finds
+    nothing. Returns the rows added.
+    """
+    path = log_path or os.path.join(new_run_dir(spark, "restore_log"), "ingestion_log")
+    t = Tables(spark, data_dir)
+    columns = [f.name for f in schemas.INGESTION_LOG.fields]
+    log = t.ingestion_log.select(*columns).unionByName(read_or_empty(spark, path, schemas.INGESTION_LOG).select(*columns))
+    found = unlogged_archives(t.odata_products, t.archives, log).checkpoint()
+    if not found.isEmpty():
+        now, nothing = F.current_timestamp(), F.lit(None).cast("string")
+        found.withColumns({"error_message": nothing, "aoi_id": nothing, "run_id": F.lit(run_id), "ingestion_started_at": now,
+                           "ingestion_completed_at": now}).select(*fetch.LOG_COLUMNS).write.mode("append").parquet(path)
+    return found.drop("checksum")
+
+
+RESTORE_LOG_SQL = """
+WITH scenes AS (
+  SELECT replace(name, '.SAFE', '') AS product_name, arg_min(struct_pack(id := product_id, size := content_length, sums := checksums), product_id) AS e
+  FROM odata_products GROUP BY 1),
+named AS (
+  SELECT *, list_filter(string_split(product_name, '_'), lambda x: x LIKE 'T%' AND length(x) = 6)[1] AS tile_id,
+         strftime(try_strptime(nullif(regexp_extract(product_name, '([0-9]{8})T[0-9]{6}', 1), ''), '%Y%m%d'), '%Y_%m_%d') AS acquisition_date,
+         list_filter(e.sums, lambda c: upper(c.algorithm) = 'MD5')[1] AS md5_entry
+  FROM scenes)
+SELECT n.product_name, tile_id, acquisition_date, 'success' AS status, octet_length(payload) AS file_size_bytes, md5(payload) AS md5,
+       '/mnt/raw/optical_l2/' || tile_id || '/' || acquisition_date || '/' || n.product_name || '/' || n.product_name || '.zip' AS storage_path
+FROM named n JOIN archives a ON a.product_id = n.e.id
+WHERE tile_id IS NOT NULL AND acquisition_date IS NOT NULL
+  AND (e.size IS NULL OR e.size = octet_length(payload))
+  AND (md5_entry IS NULL OR lower(coalesce(md5_entry.value, '')) = md5(payload))
+  AND n.product_name NOT IN (SELECT replace(product_name, '.SAFE', '') FROM ingestion_log WHERE status = 'success')
+"""

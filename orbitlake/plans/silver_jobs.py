@@ -42,9 +42,9 @@ def write_silver(blocks: DataFrame, grids: DataFrame, xml: DataFrame, out_dir: s
     refl = raster.reflectance(blocks, raster.product_metadata(xml)).join(ok, "product_name", "left_semi")
     scl = raster.distinct_blocks(blocks.filter(F.col("band") == "SCL")).join(ok, "product_name", "left_semi")
     cell = ["block_row", "block_col"]
-    sinks.overwrite_partitions(refl, os.path.join(out_dir, "reflectance"), ["product_name"], cell,
+    sinks.overwrite_partitions(refl, os.path.join(out_dir, "reflectance"), ["product_name"],
                                sort_by=["band", *cell])
-    sinks.overwrite_partitions(scl, os.path.join(out_dir, "scl"), ["product_name"], cell, sort_by=cell)
+    sinks.overwrite_partitions(scl, os.path.join(out_dir, "scl"), ["product_name"], sort_by=cell)
     qa.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(out_dir, "qa"))
     spark = blocks.sparkSession
     written = (spark.read.parquet(os.path.join(out_dir, "reflectance")).select("product_name")
@@ -95,7 +95,7 @@ def silver_process(spark: SparkSession, data_dir: str, config: dict | None = Non
     flags = raster.scl_mask(wanted, cfg["invalid_classes"]).drop("n_invalid")
     owner = ["aoi_id", "product_name"]
     for name, blocks in (("reflectance", refl), ("invalid", flags)):
-        sinks.overwrite_partitions(raster.crop(blocks, good, name), os.path.join(out, name), owner, ["block_row", "block_col"])
+        sinks.overwrite_partitions(raster.crop(blocks, good, name), os.path.join(out, name), owner, sort_by=["block_row", "block_col"])
     runs = att.select("product_name", "aoi_id", config_hash_column(cfg).alias("config_hash"),
                       "status", F.current_timestamp().alias("processed_at"), "valid_fraction",
                       "row0", "col0", "height_px", "width_px")

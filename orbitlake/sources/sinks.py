@@ -49,20 +49,15 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: list[str] | None =
     w.parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str], spread_by: list[str] | None = None,
-                         spread: int = 4, sort_by: list[str] | None = None) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``rows`` (dynamic partition overwrite).
 
-    Rows are shuffled by the partition columns plus a salt of ``spread`` values taken
-    from ``spread_by``, so each partition folder gets at most ``spread`` files and a very
-    large partition (a heavy product) is still written by several tasks.
+    Rows are gathered by the partition columns, in as many tasks as their measured size asks for: small partitions share
+    one, and a very large one (a heavy product) is split over many, each writing a file of its own.
     """
-    keys = [F.col(c) for c in partition_by]
-    if spread_by:
-        keys.append(F.pmod(F.xxhash64(*spread_by), F.lit(spread)))
-    out = rows.repartition(*keys)
+    out = rows.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

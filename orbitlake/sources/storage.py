@@ -50,3 +50,18 @@ def digest(place: str) -> tuple[int, str] | None:
             size += len(part)
             md5.update(part)
     return size, md5.hexdigest()
+
+
+def copy(source: str, target: str) -> None:
+    """Copy a stored file in pieces; it appears under ``target`` only when it is whole."""
+    store, path = located(source)
+    with store.open_input_stream(path) as stream, published(target) as out:
+        while part := stream.read(CHUNK_BYTES):
+            out.write(part)
+
+
+def read(place: str) -> bytes:
+    """The content of a small stored file."""
+    store, path = located(place)
+    with store.open_input_stream(path) as stream:
+        return stream.read()

@@ -3,6 +3,7 @@ import json
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from orbitlake.session import new_run_dir
 from orbitlake.sources import sinks
 from orbitlake.sources.tables import Tables
 from orbitlake.streaming import catalog_stream, ingest_stream, log_stream
+from tests.oracle import assert_matches_sql
 
 CAT_COLS = ["aoi_id", "id", "collection", "bbox", "acquisition_time", "cloud_cover", "harvested_at"]
 
@@ -184,6 +186,47 @@ def test_ingest_stream_restart_fetches_no_success_twice(spark, sf001, tmp_path):
     assert ok == batch.filter(F.col("status") == "success").count()
 
 
+def _next_day_or_clouded(properties: str, next_day: bool) -> str:
+    held = json.loads(properties)
+    if next_day:
+        held["datetime"] = (pd.Timestamp(held["datetime"]) + pd.Timedelta(days=1)).isoformat()
+    else:
+        held["eo:cloud_cover"] = 100.5
+    return json.dumps(held)
+
+
+@pytest.mark.parametrize("decisive_first", [False, True])
+def test_ingest_stream_gives_the_same_in_any_order(spark, sf001, tmp_path, decisive_first):
+    """Made-up copies of earlier harvests, which count, move some pending scenes to another day and make others too cloudy."""
+    for name in ("search_areas", "ingestion_log", "odata_products", "archives"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    fetched = bj.ingest_pending(spark, sf001).where("status = 'success'").orderBy("product_name")
+    moved, clouded = [[r.product_name for r in fetched.offset(k).limit(3).collect()] for k in (0, 3)]
+    items = spark.read.parquet(os.path.join(sf001, "stac_items.parquet")).toPandas()
+    copies = items[items.id.str.replace(".SAFE", "").isin(moved + clouded)].drop_duplicates("id").copy()
+    copies["harvested_at"] = items.harvested_at.min() - pd.Timedelta(days=1)
+    copies["properties"] = [_next_day_or_clouded(p, i.replace(".SAFE", "") in moved) for i, p in zip(copies.id, copies.properties)]
+    parts = [copies, items] if decisive_first else [items, copies]
+    for k, part in enumerate(parts):
+        part.to_parquet(tmp_path / f"stac_items-{k}.parquet", coerce_timestamps="us")
+        os.utime(tmp_path / f"stac_items-{k}.parquet", (1e9 + k, 1e9 + k))
+    run = new_run_dir(spark, "test_ingest_stream_order")
+    out = ingest_stream.stream_ingest_new_scenes(spark, str(tmp_path), files_per_trigger=1, run_dir=run)
+    pd.concat(parts).to_parquet(tmp_path / "stac_items.parquet", coerce_timestamps="us")
+    cols = ["product_name", "aoi_id", "status", "error_message", "tile_id", "acquisition_date", "file_size_bytes", "storage_path"]
+    batch = bj.ingest_pending(spark, str(tmp_path))
+    assert sorted(map(str, out.select(*cols).collect())) == sorted(map(str, batch.select(*cols).collect()))
+    names = {r.product_name for r in out.collect()}
+    assert set(moved) <= names and not set(clouded) & names
+    for row in out.where("status = 'success'").collect():
+        place = os.path.join(run, "store", row.storage_path.removeprefix("/mnt/raw/optical_l2/"))
+        with open(os.path.join(os.path.dirname(place), "metadata.json")) as f:
+            held = json.load(f)
+        assert os.path.getsize(place) == row.file_size_bytes == held["downloaded_bytes"]
+        assert held["downloaded_md5"] == hashlib.md5(open(place, "rb").read()).hexdigest()
+        assert held["acquisition_time"][:10].replace("-", "_") == row.acquisition_date
+
+
 def test_ingest_statuses_messages_and_paths(spark, sf001):
     # Made-up payloads and registry entries, one for each way a fetch can end.
     t = Tables(spark, sf001)
@@ -225,3 +268,14 @@ def test_ingest_statuses_messages_and_paths(spark, sf001):
     with open(next(f for f in stored if f.endswith(".json"))) as fh:
         sidecar = json.load(fh)
     assert sidecar["downloaded_md5"] == digest and sidecar["downloaded_bytes"] == 7
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_unlogged_archives_are_logged_once(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    path = os.path.join(new_run_dir(spark, "test_restore_log"), "log")
+    added = bj.restore_log(spark, data_dir, path)
+    assert_matches_sql(added, bj.RESTORE_LOG_SQL, data_dir)
+    n = added.count()
+    assert n and bj.restore_log(spark, data_dir, path).count() == 0
+    assert spark.read.parquet(path).where("status = 'success'").count() == n
