@@ -19,8 +19,10 @@ GRAM = 16
 PLACES = LENGTH - GRAM + 1
 #: Text sorted at once.
 CHUNK = 4_000_000
-#: Bytes of stretches in a group from which on its passages are counted one by one, spread over all tasks, instead of sorted in one.
+#: Bytes that one group may hold. Larger ones are split by a longer key, see ``pieces``.
 CROWD = 1_000_000
+#: Passages in a piece, in the first and second splitting. A piece of one passage is equal to all others in its group, so that two are enough.
+WIDTHS = (32, 1)
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -32,6 +34,14 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
     return best(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
 
 
+def _grams(data: bytes) -> np.ndarray:
+    """A hash of the GRAM bytes from each place on."""
+    words = np.frombuffer(data, np.uint8).astype(np.uint64)
+    for shift in (1, 2, 4):
+        words = words[:-shift] | words[shift:] << np.uint64(8 * shift)
+    return mix(words[:-8] * MIX + words[8:])
+
+
 def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut a text's passages into stretches that share their smallest gram hash.
 
@@ -40,10 +50,7 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     """
     if len(data) < LENGTH:
         return (np.zeros(0, np.uint64),) * 4
-    words = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for shift in (1, 2, 4):
-        words = words[:-shift] | words[shift:] << np.uint64(8 * shift)
-    grams = mix(words[:-8] * MIX + words[8:])
+    grams = _grams(data)
     least = _slide(grams, PLACES, np.minimum)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     padded = np.concatenate([np.zeros(PLACES - 1, np.uint64), least, np.zeros(PLACES - 1, np.uint64)])
@@ -99,6 +106,7 @@ def sort_suffixes(text: np.ndarray, words: np.ndarray, wanted: np.ndarray) -> np
     step = np.flatnonzero(text[1:] != text[:-1])
     change = np.minimum(np.searchsorted(step, np.arange(len(text))), len(step) - 1)
     smaller = text[step[change]] < text[np.minimum(step[change] + 1, len(text) - 1)]
+    smaller[-1] = True  # the end of the text comes before all else, and puts a last run of larger suffixes in place
     following = np.flatnonzero(smaller)
     # A larger suffix is put in place by its successor, so all up to the next smaller one take part.
     last = following[np.minimum(np.searchsorted(following, np.flatnonzero(wanted)), len(following) - 1)]
@@ -171,37 +179,59 @@ def _search(batches):
         yield from found()
 
 
-def _single_passages(batches):
-    """Every passage of each segment, by its number there and a 128-bit hash of its text."""
-    for rows in (batch.slice(k, 256) for batch in batches for k in range(0, len(batch), 256)):
-        place, form, copies, segments = (rows.column(c) for c in ("place", "form", "copies", "segment"))
-        texts = segments.to_pylist()
-        sizes = np.array([len(t) - LENGTH + 1 for t in texts])
-        hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(t[k:k + LENGTH]) for t, n in zip(texts, sizes.tolist()) for k in range(n)), np.int64)
-        number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        cols = [hashes[::2], hashes[1::2], *(np.repeat(c.to_numpy(), sizes) for c in (place, form, copies)), number]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in cols], names=["h1", "h2", "place", "form", "copies", "number"])
-
-
-def _all_but(batches):
-    """The runs of passages of each segment that aren't listed in ``single``."""
-    for batch in batches:
-        left = [runs(np.setdiff1d(np.arange(n), single or [])).tolist() for n, single in zip(batch.column("size").to_pylist(), batch.column("single").to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("form"), pa.array(left, pa.list_(pa.int32()))], names=["place", "form", "passages"])
+def pieces(stretch: bytes, place: int, width: int) -> list[tuple[int, int, int]]:
+    """Cut a stretch, whose smallest gram has the hash ``place``, into pieces of at most ``width`` passages: (key, first passage, end).
 
-
-def _count_passages(segments: DataFrame) -> DataFrame:
-    """What ``_search`` finds, for groups of any size: passages are counted by their hash, and those that come once are taken out.
-
-    Equal passages are summed up before they are shuffled, and only those that come once are traced back to their segments. So no task gets
-    more than a few rows for one passage, however common it is.
+    Passages of one piece have that gram at neighbouring offsets, so all of them hold the same LENGTH - width + 1 bytes around it.
+    These bytes and the offsets make the key. Equal passages have the gram at equal offsets, so they meet again under one key; no two
+    passages of one piece are equal. With a ``width`` of 1, each passage is its own key and ``place`` doesn't count.
+    """
+    gram = number = np.arange(len(stretch) - LENGTH + 1)
+    if width > 1:
+        grams = np.flatnonzero(_grams(stretch) == np.uint64(place))
+        gram = grams[np.searchsorted(grams, number)]
+    block = (gram - number) // width
+    start = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (block[1:] != block[:-1])))
+    held = gram[start] - block[start] * width
+    return [(xxhash.xxh3_64_intdigest(stretch[h:h + LENGTH - width + 1], k), a, b)
+            for h, k, a, b in zip(held.tolist(), block[start].tolist(), start.tolist(), [*start[1:].tolist(), len(number)])]
+
+
+def _cut_pieces(width: int):
+    def cut(batches):
+        for rows in (batch.slice(k, 1024) for batch in batches for k in range(0, len(batch), 1024)):
+            out = []
+            for place, form, copies, segment in zip(*(rows.column(c).to_pylist() for c in ("place", "form", "copies", "segment"))):
+                for key, a, b in pieces(segment, place % 2**64, width):
+                    text = segment[a:b + LENGTH - 1]
+                    out.append((key, xxhash.xxh3_64_intdigest(text), place, form, a, copies, text))
+            if out:
+                key, piece, *rest = zip(*out)
+                cols = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in (key, piece)]
+                cols += [pa.array(c, t) for c, t in zip(rest, [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()])]
+                yield pa.RecordBatch.from_arrays(cols, names=["place", "form", "of_place", "of_form", "first", "copies", "segment"])
+    return cut
+
+
+def _repeated(segments: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+    """The runs of passages in each segment that also start elsewhere, found by sorting the suffixes of each group.
+
+    Crowded groups, as around a line that many texts share, are split into groups of pieces first, and equal pieces are folded into one.
     """
-    counted = segments.mapInArrow(_single_passages, "h1 long, h2 long, place long, form long, copies long, number long").groupBy("h1", "h2").agg(
-        F.sum("copies").alias("n"), *[F.min(c).alias(c) for c in ("place", "form", "number")])
-    single = counted.where("n = 1").groupBy("place", "form").agg(F.collect_list("number").alias("single"))
-    sizes = segments.select("place", "form", (F.octet_length("segment") - LENGTH + 1).alias("size"))
-    return sizes.join(single, ["place", "form"], "left").select("place", "form", "size", "single").mapInArrow(
-        _all_but, "place long, form long, passages array<int>").where("size(passages) > 0")
+    # Once pieces are single passages, a group is one form: small, whatever the limit.
+    calm = segments.where("not crowded") if widths else segments
+    found = calm.repartition("place").sortWithinPartitions("place").mapInArrow(_search, "place long, form long, passages array<int>")
+    crowded = segments.where("crowded")
+    if not widths or crowded.isEmpty():
+        return found
+    cut = stored(crowded.mapInArrow(_cut_pieces(widths[0]), "place long, form long, of_place long, of_form long, first int, copies long, segment binary"), "repeated-passages")
+    forms = cut.groupBy("place", "form").agg(F.sum("copies").alias("copies"), F.first("segment").alias("segment"))
+    # A group of one piece has no equal passages.
+    groups = cut.groupBy("place", "form").agg(F.sum("copies").alias("copies"), F.first(F.octet_length("segment")).alias("size")).groupBy("place").agg(
+        F.sum("copies").alias("members"), (F.sum("size") > CROWD).alias("crowded")).where("members > 1").drop("members")
+    inner = _repeated(stored(forms.join(groups, "place"), "repeated-passages"), widths[1:])
+    back = cut.select("place", "form", "of_place", "of_form", "first").join(inner, ["place", "form"])
+    return found.union(back.select("of_place", "of_form", F.transform("passages", lambda k: k + F.col("first"))))
 
 
 def _cut_out(batches):
@@ -238,8 +268,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Passages are grouped by the smallest hash of the 16-byte grams in them: equal ones always meet. Stretches of text
     whose group has one member are done with. The others are fetched once for each different form, however many copies there are,
-    and their suffixes are sorted. Large groups, as around a line that many texts share, aren't sorted in one task: their passages are
-    counted by hash. Spans of one text may touch or overlap. Texts are compared as UTF-8 bytes; null and
+    and their suffixes are sorted. Large groups, as around a line that many texts share, are split by a longer key and sorted in parts. Spans of one text may touch or overlap. Texts are compared as UTF-8 bytes; null and
     short ones have no passage. Ids must be unique; rows without an id are left alone.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
@@ -250,11 +279,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     forms = shared.groupBy("place", "form").agg(F.count("*").alias("copies"), F.max("crowded").alias("crowded"), F.min(F.struct("id", "start", "count")).alias("one"))
     wanted = forms.groupBy("one.id").agg(F.collect_list(F.struct("place", "form", "copies", "crowded", "one.start", "one.count")).alias("wanted"))
     segments = texts.join(wanted, "id").mapInArrow(_cut_out, "place long, form long, copies long, crowded boolean, segment binary")
-    crowds = not shared.where("crowded").isEmpty()
-    if crowds:  # both ways of searching read the segments
-        segments = stored(segments, "repeated-passages")
-    found = segments.where("not crowded").repartition("place").sortWithinPartitions("place").mapInArrow(_search, "place long, form long, passages array<int>")
-    found = stored(found.union(_count_passages(segments.where("crowded"))) if crowds else found, "repeated-passages")
+    found = stored(_repeated(stored(segments, "repeated-passages")), "repeated-passages")
     pair = F.explode(F.sequence(F.lit(0), F.size("passages") - 2, F.lit(2)))
     return (shared.drop("crowded").join(found, ["place", "form"]).withColumn("k", pair)
             .select("id", (F.col("start") + F.get("passages", F.col("k"))).alias("start"), (F.col("start") + F.get("passages", F.col("k") + 1) + LENGTH).alias("end")))

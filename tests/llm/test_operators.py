@@ -118,6 +118,15 @@ def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, crowd):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("segments", [[b"a" * 230], [b"b" * 150 + b"a" * 250], [b"\0" * 220, b"xy" * 120], [bytes(range(255, 0, -1)), b"c" * 201]])
+def test_passages_at_the_end_of_the_sorted_text_are_found(segments):
+    """No suffix that is smaller than its successor follows them."""
+    held = [[s[k:k + 200] for k in range(len(s) - 199)] for s in segments]
+    times = Counter(p for each in held for p in each)
+    got = repeated_passages.repeated_starts(segments, [1] * len(segments))
+    assert [g.tolist() for g in got] == [[k for k, p in enumerate(each) if times[p] > 1] for each in held]
+
+
 def test_a_line_that_many_texts_share_is_not_sorted_in_one_task(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(repeated_passages, "CROWD", 20_000)
     line, search = made(7, 60)[:300], repeated_passages._search
