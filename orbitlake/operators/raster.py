@@ -445,8 +445,7 @@ def temporal_composite(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
 
     A pixel is usable when its reflectance is present and the classification under it is
     present and valid. Block cells bring each product's bands and SCL together in one
-    shuffle; each output group then holds one block array per product of that grid and
-    quarter (bounded by the revisit frequency), reduced element-wise on the JVM.
+    shuffle; the products' arrays are then summed element-wise on the JVM, day by day.
     """
     ok = usable_products(grids, xml)
     g = b04_grids(grids).join(ok, "product_name", "left_semi")
@@ -460,19 +459,64 @@ def temporal_composite(blocks: DataFrame, grids: DataFrame, xml: DataFrame,
     u = cells.select("product_name", "epsg", "origin_x", "origin_y", "width", "height", "block_row", "block_col",
                      F.explode(F.filter(F.array(*per_band), lambda x: x.isNotNull())).alias("b"))
     quarter = times.year_quarter(names.sensing_date(F.col("product_name")))
-    grouped = u.groupBy("epsg", "origin_x", "origin_y", "width", "height", quarter.alias("quarter"),
-                        F.col("b.band").alias("band"), "block_row", "block_col").agg(
-        F.collect_list("b.vals").alias("stack"))
-    n = F.size(F.get(F.col("stack"), 0))
-    idx = F.sequence(F.lit(0), n - 1)
-    # per pixel, count and sum the products' usable values with plain numeric accumulators
-    counts = F.transform(idx, lambda k: F.aggregate(
-        F.col("stack"), F.lit(0), lambda acc, a: acc + F.when(F.get(a, k).isNotNull(), 1).otherwise(0)))
-    sums = F.transform(idx, lambda k: F.aggregate(
-        F.col("stack"), F.lit(0.0), lambda acc, a: acc + F.coalesce(F.get(a, k), F.lit(0.0))))
-    return grouped.withColumn("n_used", counts).withColumn("s", sums).select(
-        "epsg", "origin_x", "origin_y", "quarter", "band", "block_row", "block_col", "n_used",
-        F.zip_with("n_used", "s", lambda c, x: F.when(c > 0, (x / c).cast("float"))).alias("mean"))
+    keys = ["epsg", "origin_x", "origin_y", "width", "height", "quarter", "band", "block_row", "block_col"]
+    summed = pixel_sums(u.select("*", quarter.alias("quarter"), "b.band", "b.vals"), keys, "vals")
+    return summed.select(
+        "epsg", "origin_x", "origin_y", "quarter", "band", "block_row", "block_col", F.col("n").alias("n_used"),
+        F.zip_with("n", "s", lambda c, x: F.when(c > 0, (x / c).cast("float"))).alias("mean"))
+
+
+def pixel_sums(values: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Per key and pixel, the count (n) and sum (s) of the present values in the arrays of ``column``.
+
+    Products of one sensing day are summed first, and the days then merged, so no group ever holds more arrays than a
+    grid has passes in a day or days with a pass, however many products there are.
+    """
+    def over(stack: str, zero, value):
+        pixels = F.sequence(F.lit(0), F.size(F.get(F.col(stack), 0)) - 1)
+        return F.transform(pixels, lambda k: F.aggregate(F.col(stack), zero, lambda total, held: total + value(held, k)))
+
+    daily = values.groupBy(*keys, names.sensing_date(F.col("product_name")).alias("day")).agg(F.collect_list(column).alias("stack"))
+    n = over("stack", F.lit(0), lambda held, k: F.when(F.get(held, k).isNotNull(), 1).otherwise(0))
+    s = over("stack", F.lit(0.0), lambda held, k: F.coalesce(F.get(held, k), F.lit(0.0)))
+    merged = daily.select(*keys, n.alias("n"), s.alias("s")).groupBy(*keys).agg(
+        F.collect_list("n").alias("counts"), F.collect_list("s").alias("sums"))
+    return merged.select(*keys, over("counts", F.lit(0), F.get).alias("n"), over("sums", F.lit(0.0), F.get).alias("s"))
+
+
+def baseline_shift(blocks: DataFrame, grids: DataFrame, xml: DataFrame, classes=rf.DEFAULT_INVALID_CLASSES) -> DataFrame:
+    """How far reflectance of the same ground lies apart between processing baselines, per band and pair of baselines.
+
+    Each ground pixel of a grid counts once, by its mean over all products of a baseline. A calibration that applies a
+    baseline's offset wrongly shows as a mean difference near that offset; one that is right leaves only the seasons' noise.
+    """
+    calibration = product_metadata(xml)
+    ok = validate_grids(grids).filter(F.col("verdict") == "ok")
+    baselines = calibration.filter(F.col("baseline").isNotNull()).select("product_name", "baseline").distinct()
+    products = b04_grids(grids).join(ok, "product_name", "left_semi").join(baselines, "product_name").select(
+        "product_name", "baseline", F.struct("epsg", "origin_x", "origin_y", "width", "height").alias("grid"))
+    values = blank_invalid(reflectance(blocks, calibration), blocks, classes).join(products, "product_name")
+    place = ["grid", "band", "block_row", "block_col"]
+    mean = F.zip_with("n", "s", lambda c, x: F.when(c > 0, x / c))
+    means = pixel_sums(values, [*place, "baseline"], "reflectance").groupBy(*place).agg(
+        F.collect_list(F.struct("baseline", mean.alias("mean"))).alias("held"))
+
+    def with_later(a):
+        later = F.filter("held", lambda b: b["baseline"] > a["baseline"])
+        return F.transform(later, lambda b: F.struct(
+            a["baseline"].alias("baseline_a"), b["baseline"].alias("baseline_b"),
+            F.zip_with(b["mean"], a["mean"], lambda y, x: y - x).alias("diffs")))
+
+    pairs = means.select("grid", "band", F.explode(F.flatten(F.transform("held", with_later))).alias("p"))
+    pair = ["band", "baseline_a", "baseline_b"]
+    by_grid = (pairs.select("grid", "band", "p.baseline_a", "p.baseline_b", F.explode("p.diffs").alias("d")).filter(F.col("d").isNotNull())
+               .groupBy(*pair, "grid").agg(F.count("d").alias("n"), F.avg("d").alias("m"), F.var_pop("d").alias("v")))
+    every = Window.partitionBy(*pair)
+    centred = by_grid.withColumn("mean_diff", F.sum(F.col("n") * F.col("m")).over(every) / F.sum("n").over(every))
+    spread = F.sum(F.col("n") * (F.col("v") + F.pow(F.col("m") - F.col("mean_diff"), 2)))
+    return centred.groupBy(*pair, "mean_diff").agg(
+        F.count("*").alias("n_grids"), F.sum("n").alias("n_pixels"), F.sqrt(spread / F.sum("n")).alias("std_diff")).select(
+        *pair, "n_grids", "n_pixels", "mean_diff", "std_diff")
 
 
 def scene_qa(blocks: DataFrame, grids: DataFrame, xml: DataFrame,

@@ -88,6 +88,12 @@ def temporal_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     return raster.temporal_composite(t.band_blocks, t.band_grids, t.product_xml)
 
 
+def baseline_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reflectance differences of the same ground between processing baselines, a check of the calibration."""
+    t = Tables(spark, data_dir)
+    return raster.baseline_shift(t.band_blocks, t.band_grids, t.product_xml)
+
+
 def scene_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality row per product."""
     t = Tables(spark, data_dir)
