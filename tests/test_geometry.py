@@ -210,3 +210,32 @@ def test_coarsen_mean_against_numpy(spark, sf001):
             q = a[2 * r:2 * r + 2, 2 * c:2 * c + 2].ravel()
             q = q[(q != 0) & (q != 65535)]
             assert b["dn"][k] == (int(np.floor(q.mean() + 0.5)) if q.size else 0)
+
+
+def test_points_move_between_zones_as_by_way_of_longitude_and_latitude(spark):
+    from orbitlake.functions import grid_sampling
+
+    points = [(e, n, s, t) for e in (300_000.0, 500_000.0, 720_000.0) for n in (6_000_000.0, 7_400_000.0) for s in (32718, 32719, 32721) for t in (32719, 32720)]
+    exact = [r.p for r in spark.createDataFrame(points, "e double, n double, s int, t int").select(geo.between_zones(F.col("e"), F.col("n"), F.col("s"), F.col("t")).alias("p")).collect()]
+    moved = grid_sampling.between_zones(*np.array(points).T)
+    assert np.allclose(np.array(exact).T, moved, rtol=0, atol=1e-6)
+
+
+def test_large_products_are_reprojected_in_seconds(spark):
+    import time
+
+    from orbitlake.operators import reproject
+
+    side = 200
+    cell = F.col("id")
+    dn = F.array_repeat((cell + 1).cast("int"), 576)
+    blocks = spark.range(0, side * side, 1, 16).select(
+        F.lit("P").alias("product_name"), F.lit("B04").alias("band"), F.lit(10).alias("res_m"), F.floor(cell / side).cast("int").alias("block_row"),
+        (cell % side).cast("int").alias("block_col"), F.lit(24).alias("height"), F.lit(24).alias("width"), dn.alias("dn"))
+    grids = spark.createDataFrame([("P", "B04", 32720, 400_000.0, 7_000_000.0, 10, side * 24, side * 24)],
+                                  "product_name string, band string, epsg int, origin_x double, origin_y double, res_m int, width int, height int")
+    start = time.monotonic()
+    pixels, sources = reproject.reproject(blocks, grids).select(F.explode("dn").alias("v")).agg(F.count("v"), F.count_distinct("v")).first()
+    assert time.monotonic() - start < 40
+    # The scale of the two zones differs by a few parts in a thousand.
+    assert abs(pixels / (side * side * 576) - 1) < 0.02 and sources == side * side
