@@ -52,14 +52,15 @@ def corner_range(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum.reduce(four), np.maximum.reduce(four)
 
 
-def pixel_places(places: np.ndarray) -> np.ndarray:
-    """The source pixel (a whole number along one axis) in which each pixel's centre falls: rows, columns, SIDE, SIDE.
+def pixel_places(places: np.ndarray, at=...) -> np.ndarray:
+    """The source pixel (a whole number along one axis) in which each pixel's centre falls, for the blocks ``at`` an index or all.
 
     Between a block's corners, coordinates are interpolated. Over 240 m that departs from the exact mapping by far less than a millimetre.
     """
     u = (np.arange(SIDE) + 0.5) / SIDE
-    v, p = u[:, None], places[..., None, None]
-    top, bottom = p[:-1, :-1] * (1 - u) + p[:-1, 1:] * u, p[1:, :-1] * (1 - u) + p[1:, 1:] * u
+    v = u[:, None]
+    p00, p01, p10, p11 = (corner[at][..., None, None] for corner in (places[:-1, :-1], places[:-1, 1:], places[1:, :-1], places[1:, 1:]))
+    top, bottom = p00 * (1 - u) + p01 * u, p10 * (1 - u) + p11 * u
     return np.floor(top * (1 - v) + bottom * v).astype(np.int64)
 
 
@@ -80,8 +81,9 @@ class SourceBlocks:
     def take(self, values: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Values at 10 m pixels; NaN where no block has one."""
         block = self._blocks(y // SIDE, x // SIDE)
-        place = y % SIDE // self.factor * self.widths[block] + x % SIDE // self.factor
-        found = (block >= 0) & (place < self.lengths[block])
+        column = x % SIDE // self.factor
+        place = y % SIDE // self.factor * self.widths[block] + column
+        found = (block >= 0) & (column < self.widths[block]) & (place < self.lengths[block])
         return np.where(found, values[np.where(found, self.starts[block] + place, 0)], np.nan)
 
     def any_within(self, rows: tuple[np.ndarray, np.ndarray], cols: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -6,10 +6,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.functions import geo, names, times
+from orbitlake.functions import grid_sampling as gs, names, times
 from orbitlake.functions.raster import DEFAULT_INVALID_CLASSES
 from orbitlake.operators import raster
 
@@ -19,63 +19,90 @@ ORIGIN_X, ORIGIN_Y = 0, 41_667 * raster.BLOCK_GROUND_M
 #: Metres by which a block's box is widened in the other zone, where its edges bend a little.
 BENT_EDGES = 0.01
 
-TARGET = ["quarter", "band", "block_row", "block_col"]
-CORNERS = ("00", "01", "10", "11")
+#: Target blocks along an area, which is merged in one go.
+AREA = 8
+STEP = AREA * raster.BLOCK_GROUND_M
+_MERGED = "band string, block_row int, block_col int, reflectance array<float>"
 
 
-def target_blocks(cells: DataFrame, target_epsg: int) -> DataFrame:
-    """Each source block with every target block that it touches, and where the target block's corners lie in the source grid (10 m pixels)."""
-    target, span = F.lit(target_epsg), float(raster.BLOCK_GROUND_M)
-    left, top = F.col("origin_x") + F.col("src_col") * span, F.col("origin_y") - F.col("src_row") * span
-    # Projected points are columns of their own before anything refers to them, so that each is computed once.
-    placed = cells.withColumns({f"corner{k}": geo.between_zones(left + dx, top - dy, F.col("epsg"), target) for k, (dx, dy) in enumerate(((0.0, 0.0), (0.0, span), (span, 0.0), (span, span)))})
-
-    def numbers(axis: str, place) -> Column:
-        found = [place(F.col(f"corner{k}")[axis], edge) for k in range(4) for edge in (-BENT_EDGES, BENT_EDGES)]
-        return F.explode(F.sequence(F.floor(F.least(*found)).cast("int"), F.floor(F.greatest(*found)).cast("int")))
-
-    touched = (placed.withColumn("block_col", numbers("easting", lambda e, edge: (e + edge - ORIGIN_X) / span))
-               .withColumn("block_row", numbers("northing", lambda n, edge: (F.lit(ORIGIN_Y) - n + edge) / span)))
-    touched = touched.withColumns({f"point{n}": geo.between_zones((F.col("block_col") + int(n[1])) * span + ORIGIN_X, F.lit(ORIGIN_Y) - (F.col("block_row") + int(n[0])) * span,
-                                                       target, F.col("epsg")) for n in CORNERS})
-    return touched.select("product_name", "src_row", "src_col", "block_row", "block_col",
-                          *(((F.col(f"point{n}.easting") - F.col("origin_x")) / RES).alias(f"x{n}") for n in CORNERS),
-                          *(((F.col("origin_y") - F.col(f"point{n}.northing")) / RES).alias(f"y{n}") for n in CORNERS))
-
-
-def _lists(rows: np.ndarray) -> pa.ListArray:
-    flat = rows.astype(np.float32).ravel()
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * SIDE * SIDE, pa.int32()), pa.array(flat, mask=np.isnan(flat)))
-
-
-def _sample(batches):
-    """The source block's values at the target block's pixels; those in other source blocks stay empty. Blocks without a value go."""
-    across = (np.arange(SIDE) + 0.5) / SIDE
+def _to_areas(target_epsg: int, batches):
+    """Each source block once for every area of the target zone that it touches."""
     for batch in batches:
-        get = {c: batch.column(c).to_numpy(zero_copy_only=False)[:, None, None] for c in batch.schema.names if c[0] in "xy" or c in ("res_m", "height", "width", "src_row", "src_col")}
-
-        def place(axis: str, first: str) -> np.ndarray:
-            top, bottom = (get[f"{axis}{k}0"] * (1 - across) + get[f"{axis}{k}1"] * across for k in "01")
-            return np.floor(top * (1 - across[:, None]) + bottom * across[:, None]).astype(np.int64) - get[first] * SIDE
-
-        x, y, factor = place("x", "src_col"), place("y", "src_row"), get["res_m"] // RES
-        inside = (x >= 0) & (y >= 0) & (x < get["width"] * factor) & (y < get["height"] * factor)
-        held = batch.column("reflectance")
-        starts = np.cumsum([0, *held.value_lengths().to_numpy()])[:-1, None, None]
-        found = np.where(inside, starts + y // factor * get["width"] + x // factor, 0)
-        values = np.where(inside, np.append(held.flatten().to_numpy(zero_copy_only=False), np.nan)[found], np.nan).reshape(-1, SIDE * SIDE)
-        kept = pa.array(~np.isnan(values).all(axis=1))
-        out = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("product_name", "band", "block_row", "block_col")), _lists(values)],
-                                         names=["product_name", "band", "block_row", "block_col", "reflectance"])
-        yield out.filter(kept)
-
-
-def _latest(keys: list[str], order: list[tuple[str, str]], key: tuple, table: pa.Table) -> pa.Table:
-    """Each pixel's first value in ``order``."""
-    held = table.sort_by(order)["reflectance"].combine_chunks()
-    values = held.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
-    first = np.argmax(~np.isnan(values), axis=0)
-    return pa.table([*(pa.array([k.as_py()], k.type) for k in key), _lists(values[first, np.arange(values.shape[1])][None])], names=[*keys, "reflectance"])
+        if not len(batch):
+            continue
+        get = {c: batch.column(c).to_numpy() for c in ("src_row", "src_col", "epsg", "origin_x", "origin_y")}
+        span = float(raster.BLOCK_GROUND_M)
+        left, top = get["origin_x"] + get["src_col"] * span, get["origin_y"] - get["src_row"] * span
+        corners = [gs.between_zones(left + dx, top - dy, get["epsg"], target_epsg) for dx in (0.0, span) for dy in (0.0, span)]
+        eastings, northings = np.array([e for e, _ in corners]), np.array([n for _, n in corners])
+        c0, c1 = (np.floor((e - ORIGIN_X) / STEP).astype(np.int64) for e in (eastings.min(0) - BENT_EDGES, eastings.max(0) + BENT_EDGES))
+        r0, r1 = (np.floor((ORIGIN_Y - n) / STEP).astype(np.int64) for n in (northings.max(0) + BENT_EDGES, northings.min(0) - BENT_EDGES))
+        across = c1 - c0 + 1
+        times_sent = (r1 - r0 + 1) * across
+        row = np.repeat(np.arange(len(batch)), times_sent)
+        k = np.arange(len(row)) - np.repeat(np.cumsum(times_sent) - times_sent, times_sent)
+        # A few rows at a time, as taking copies the pixels.
+        for part in np.array_split(np.arange(len(row)), len(row) // 4096 + 1):
+            held, r = batch.take(pa.array(row[part])), row[part]
+            yield pa.RecordBatch.from_arrays([*held.columns, pa.array((r0[r] + k[part] // across[r]).astype(np.int32)), pa.array((c0[r] + k[part] % across[r]).astype(np.int32))],
+                                             names=[*held.schema.names, "area_row", "area_col"])
+
+
+def _rows(found: dict[str, np.ndarray], area_row: int, area_col: int) -> pa.Table:
+    """A row for every block that has a value; ``found`` has each band's pixels by block row and column of the area."""
+    tables = []
+    for band, pixels in found.items():
+        r, c = np.nonzero(~np.isnan(pixels).all(axis=(2, 3)))
+        flat = pixels[r, c].ravel()
+        tables.append(pa.table({
+            "band": pa.array([band] * len(r), pa.string()), "block_row": pa.array(area_row * AREA + r, pa.int32()), "block_col": pa.array(area_col * AREA + c, pa.int32()),
+            "reflectance": pa.ListArray.from_arrays(pa.array(np.arange(len(r) + 1) * SIDE * SIDE, pa.int32()), pa.array(flat, mask=np.isnan(flat)))}))
+    return pa.concat_tables(tables)
+
+
+def _empty_area() -> np.ndarray:
+    return np.full((AREA, AREA, SIDE, SIDE), np.nan, np.float32)
+
+
+def _merge_products(target_epsg: int, key: tuple, table: pa.Table) -> pa.Table:
+    """Each pixel's value from the latest of the products that has one there."""
+    quarter, week, area_row, area_col = (k.as_py() for k in key)
+    table = table.sort_by([("sensed", "descending"), ("product_name", "ascending")]).combine_chunks()
+    held = table["reflectance"].combine_chunks()
+    values, lengths = held.flatten().to_numpy(zero_copy_only=False), held.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    get = {c: table[c].to_numpy() for c in ("src_row", "src_col", "res_m", "width", "epsg", "origin_x", "origin_y")}
+    bands, products = (table[c].to_numpy(zero_copy_only=False) for c in ("band", "product_name"))
+    found: dict[str, np.ndarray] = {}
+    edges = [0, *(np.flatnonzero(products[1:] != products[:-1]) + 1), len(products)]
+    for first, end in zip(edges, edges[1:]):
+        x, y = gs.corner_places(ORIGIN_X + area_col * STEP, ORIGIN_Y - area_row * STEP, AREA, AREA, target_epsg, *(get[c][first] for c in ("epsg", "origin_x", "origin_y")))
+        rows, cols = ([np.floor(edge / SIDE).astype(np.int64) for edge in gs.corner_range(places)] for places in (y, x))
+        for band in sorted(set(bands[first:end])):
+            own = first + np.flatnonzero(bands[first:end] == band)
+            source = gs.SourceBlocks(get["src_row"][own], get["src_col"][own], get["width"][own], starts[own], lengths[own], int(get["res_m"][own[0]]))
+            at = np.nonzero(source.any_within(rows, cols))
+            pixels = found.setdefault(band, _empty_area())
+            taken = source.take(values, gs.pixel_places(x, at), gs.pixel_places(y, at))
+            pixels[at] = np.where(np.isnan(pixels[at]), taken, pixels[at])
+    merged = _rows(found, area_row, area_col)
+    for name, value in (("area_col", area_col), ("area_row", area_row), ("week", week), ("quarter", quarter)):
+        merged = merged.add_column(0, name, pa.array([value] * len(merged), key[("quarter", "week", "area_row", "area_col").index(name)].type))
+    return merged
+
+
+def _merge_weeks(key: tuple, table: pa.Table) -> pa.Table:
+    """Each pixel's value from the latest week that has one."""
+    quarter, area_row, area_col = (k.as_py() for k in key)
+    table = table.sort_by([("week", "descending")]).combine_chunks()
+    values = table["reflectance"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, SIDE, SIDE)
+    places = zip(table["band"].to_pylist(), table["block_row"].to_numpy() % AREA, table["block_col"].to_numpy() % AREA)
+    found: dict[str, np.ndarray] = {}
+    for (band, r, c), later in zip(places, values):
+        pixels = found.setdefault(band, _empty_area())[r, c]
+        np.copyto(pixels, later, where=np.isnan(pixels))
+    merged = _rows(found, area_row, area_col)
+    return merged.add_column(0, "quarter", pa.array([quarter] * len(merged), pa.string()))
 
 
 def seamless_mosaic(blocks: DataFrame, grids: DataFrame, xml: DataFrame, target_epsg: int = 32719, invalid_classes=DEFAULT_INVALID_CLASSES) -> DataFrame:
@@ -84,26 +111,21 @@ def seamless_mosaic(blocks: DataFrame, grids: DataFrame, xml: DataFrame, target_
     Pixels over invalid classes, no data and saturated ones have none, and a gap is filled from any other product that covers it. Ties in
     sensing time go to the smaller name; values are never averaged. Products whose grids don't fit together or whose metadata can't be read take no part.
 
-    A pixel takes the value of the source pixel that its centre falls in. A week's products are merged first and the weeks' results then, so even for ground that is seen
-    very often, no task holds more than a week of one block.
+    A pixel takes the value of the source pixel that its centre falls in. Ground is merged in areas of 8 x 8 blocks, a week's products first and the weeks'
+    results then, so even for ground that is seen very often, no task holds more than a week of one area.
     """
     valid = raster.validate_grids(grids).where("verdict = 'ok'").select("product_name")
-    sources = raster.b04_grids(grids).join(valid, "product_name", "left_semi").select("product_name", "epsg", "origin_x", "origin_y")
-    values = raster.blank_invalid(raster.reflectance(blocks.join(valid, "product_name", "left_semi"), raster.product_metadata(xml)), blocks, invalid_classes)
-    values = values.withColumnsRenamed({"block_row": "src_row", "block_col": "src_col"})
-    cells = blocks.where(F.col("band").isin(list(raster.OPTICAL_BANDS))).select("product_name", F.col("block_row").alias("src_row"), F.col("block_col").alias("src_col")).distinct()
-    met = values.join(target_blocks(cells.join(sources, "product_name"), target_epsg), ["product_name", "src_row", "src_col"])
-    placed = met.mapInArrow(_sample, "product_name string, band string, block_row int, block_col int, reflectance array<float>")
-
     day = names.sensing_date(F.col("product_name"))
-    dated = placed.withColumns({"quarter": times.year_quarter(day), "week": F.date_trunc("week", day).cast("date"),
-                                "sensed": F.regexp_extract("product_name", r"\d{8}T\d{6}", 0)})
-    schema = "quarter string, band string, block_row int, block_col int, "
-    newest = partial(_latest, [*TARGET, "week"], [("sensed", "descending"), ("product_name", "ascending")])
-    weekly = dated.groupBy(*TARGET, "week").applyInArrow(lambda key, table: newest(key, table), schema + "week date, reflectance array<float>")
-    newest_week = partial(_latest, TARGET, [("week", "descending")])
-    return weekly.groupBy(*TARGET).applyInArrow(lambda key, table: newest_week(key, table), schema + "reflectance array<float>").select(
-        "quarter", "band", F.lit(target_epsg).alias("epsg"), F.lit(RES).alias("res_m"), "block_row", "block_col", "reflectance")
+    sources = raster.b04_grids(grids).join(valid, "product_name", "left_semi").select(
+        "product_name", "epsg", "origin_x", "origin_y", times.year_quarter(day).alias("quarter"), F.date_trunc("week", day).cast("date").alias("week"),
+        F.regexp_extract("product_name", r"\d{8}T\d{6}", 0).alias("sensed"))
+    values = raster.blank_invalid(raster.reflectance(blocks.join(valid, "product_name", "left_semi"), raster.product_metadata(xml)), blocks, invalid_classes)
+    values = values.withColumnsRenamed({"block_row": "src_row", "block_col": "src_col"}).drop("height").join(sources, "product_name")
+    sent = values.mapInArrow(partial(_to_areas, target_epsg), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in values.schema) + ", area_row int, area_col int")
+    weekly = sent.groupBy("quarter", "week", "area_row", "area_col").applyInArrow(
+        lambda key, table: _merge_products(target_epsg, key, table), "quarter string, week date, area_row int, area_col int, " + _MERGED)
+    merged = weekly.groupBy("quarter", "area_row", "area_col").applyInArrow(lambda key, table: _merge_weeks(key, table), "quarter string, " + _MERGED)
+    return merged.select("quarter", "band", F.lit(target_epsg).alias("epsg"), F.lit(RES).alias("res_m"), "block_row", "block_col", "reflectance")
 
 
 def mosaic_grids(mosaic: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The mosaic against reprojecting every product on its own and laying the results over each other."""
 
 import os
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -42,3 +43,18 @@ def test_mosaic_takes_the_latest_valid_value(spark, tmp_path):
     assert differ <= 1e-4 * len(wanted)
     grids = spark.read.parquet(str(tmp_path / "grids"))
     assert grids.count() == len({(r.quarter, r.band) for r in rows}) and grids.where(F.col("width") % 24 != 0).count() == 0
+
+
+def test_large_products_are_merged_in_seconds(spark):
+    xml = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).product_xml
+    name, side = raster.product_metadata(xml).agg(F.min("product_name")).first()[0], 150
+    cells = spark.range(0, side * side, 1, 16).select(F.lit(name).alias("product_name"), F.floor(F.col("id") / side).cast("int").alias("block_row"),
+                                                      (F.col("id") % side).cast("int").alias("block_col"))
+    bands = F.array(*[F.struct(F.lit(b).alias("band"), F.lit(r).alias("res_m"), F.lit(240 // r).alias("height"), F.lit(240 // r).alias("width"),
+                               F.array_repeat(F.lit(v), (240 // r) ** 2).alias("dn")) for b, r, v in (("B04", 10, 3000), ("SCL", 20, 4))])
+    blocks = cells.select("*", F.inline(bands))
+    grids = spark.createDataFrame([(name, "B04", 32720, 400_000.0, 7_000_000.0, 10, side * 24, side * 24)],
+                                  "product_name string, band string, epsg int, origin_x double, origin_y double, res_m int, width int, height int")
+    start = time.monotonic()
+    pixels = mosaic.seamless_mosaic(blocks, grids, xml).select(F.explode("reflectance").alias("v")).agg(F.count("v")).first()[0]
+    assert time.monotonic() - start < 30 and abs(pixels / (side * side * 576) - 1) < 0.02
