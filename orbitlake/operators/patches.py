@@ -1,9 +1,9 @@
 """Gold-layer patch operators: cutting, quality, geographic split and overlap groups.
 
-Patches are assembled per (product, patch_row, patch_col) group with grouped Arrow
-batches: every block row that overlaps a patch is routed to that patch's group (a block
-overlaps at most a few patches), and numpy pastes the pieces into the patch arrays. A
-group never holds more than one patch's pixels, whatever the size of its product.
+Patches are assembled in square areas of neighbouring patches with grouped Arrow batches:
+every block row that overlaps an area is routed to that area's group (a block overlaps at
+most a few), and numpy pastes the pieces into the area's arrays and cuts them. A group never
+holds more than one large patch or about as many pixels of small ones, whatever the size of its product.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from orbitlake.operators.components import connected_components
 PATCH_BANDS = ("B04", "B08", "B11", "B12")
 PATCH_KEY = ["product_name", "patch_row", "patch_col"]
 DEFAULT_PATCH_SIZE = 256
+#: Pixels along an area of patches; larger patches are areas of their own.
+AREA_PX = 192
 
 _OUT_FIELDS = [
     T.StructField("product_name", T.StringType()),
@@ -43,7 +45,7 @@ _ARROW_TYPES = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType
 
 
 def _routed_blocks(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size: int) -> DataFrame:
-    """Block rows of usable products tagged with every whole patch they overlap, plus calibration."""
+    """Block rows of usable products tagged with every area of whole patches they overlap, plus calibration."""
     ok = raster.usable_products(grids, xml)
     g = raster.b04_grids(grids).join(ok, "product_name", "left_semi").select(
         "product_name", "epsg", "origin_x", "origin_y", F.col("width").alias("W"), F.col("height").alias("H"))
@@ -61,19 +63,28 @@ def _routed_blocks(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size: in
     pr_hi = F.least(((r0 + F.col("height") * f - 1) / size).cast("int"), n_pr - 1)
     pc_lo = (c0 / size).cast("int")
     pc_hi = F.least(((c0 + F.col("width") * f - 1) / size).cast("int"), n_pc - 1)
+    side = _area_side(size)
+
+    def areas(first, last):
+        return F.explode(F.sequence(F.floor(first / side).cast("int"), F.floor(last / side).cast("int")))
+
     b = b.filter((pr_lo <= pr_hi) & (pc_lo <= pc_hi))
-    b = b.withColumn("patch_row", F.explode(F.sequence(pr_lo, pr_hi))) \
-        .withColumn("patch_col", F.explode(F.sequence(pc_lo, pc_hi)))
-    found = b.select("product_name", "patch_row", "patch_col", "band", "res_m", "block_row", "block_col",
+    b = b.withColumn("area_row", areas(pr_lo, pr_hi)).withColumn("area_col", areas(pc_lo, pc_hi))
+    found = b.select("product_name", "area_row", "area_col", "band", "res_m", "block_row", "block_col",
                      "height", "width", "dn", "quantification", "add_offset", "nodata", "saturated",
-                     "epsg", "origin_x", "origin_y")
+                     "epsg", "origin_x", "origin_y", n_pr.alias("n_rows"), n_pc.alias("n_cols"))
     # every whole patch of a grid exists, even where none of its blocks does
-    every = (g.filter((n_pr > 0) & (n_pc > 0)).withColumn("patch_row", F.explode(F.sequence(F.lit(0), n_pr - 1)))
-             .withColumn("patch_col", F.explode(F.sequence(F.lit(0), n_pc - 1)))
-             .select("product_name", "patch_row", "patch_col", "epsg", "origin_x", "origin_y"))
+    every = (g.filter((n_pr > 0) & (n_pc > 0)).withColumn("area_row", areas(F.lit(0), n_pr - 1))
+             .withColumn("area_col", areas(F.lit(0), n_pc - 1))
+             .select("product_name", "area_row", "area_col", "epsg", "origin_x", "origin_y", n_pr.alias("n_rows"), n_pc.alias("n_cols")))
     return found.unionByName(every, allowMissingColumns=True)
 
 
+def _area_side(size: int) -> int:
+    """Patches along an area."""
+    return max(1, AREA_PX // size)
+
+
 def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
     invalid = np.array(sorted(invalid_classes), dtype=np.int16)
     cloud = np.array(sorted(cloud_classes), dtype=np.int16)
@@ -81,15 +92,17 @@ def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
     schema = T.StructType(fields)
 
     def fn(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
         rows = table.drop_columns(["dn"]).to_pylist()
-        dn_col = table.column("dn").combine_chunks()
-        offsets = dn_col.offsets.to_numpy()
-        values = dn_col.values.to_numpy(zero_copy_only=False).astype(np.float64)
-        first = rows[0]
-        pr, pc = first["patch_row"], first["patch_col"]
-        top, left = pr * size, pc * size
-        bands = {b: np.full((size, size), np.nan, dtype=np.float64) for b in PATCH_BANDS}
-        scl = np.full((size, size), -1, dtype=np.int16)
+        dn_col = table["dn"].combine_chunks()
+        values, lengths = dn_col.flatten().to_numpy(zero_copy_only=False).astype(np.float64), dn_col.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(lengths)
+        first, side = rows[0], _area_side(size)
+        first_row, first_col = first["area_row"] * side, first["area_col"] * side
+        n_rows, n_cols = min(side, first["n_rows"] - first_row), min(side, first["n_cols"] - first_col)
+        top, left, high, wide = first_row * size, first_col * size, n_rows * size, n_cols * size
+        bands = {b: np.full((high, wide), np.nan, dtype=np.float64) for b in PATCH_BANDS}
+        scl = np.full((high, wide), -1, dtype=np.int16)
         seen = set()
         for i, r in enumerate(rows):
             if r["band"] is None:
@@ -100,13 +113,13 @@ def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
             seen.add(key)
             f = r["res_m"] // 10
             h, w = r["height"], r["width"]
-            dn = values[offsets[i]:offsets[i + 1]].reshape(h, w)
+            dn = values[ends[i] - lengths[i]:ends[i]].reshape(h, w)
             if f > 1:
                 dn = np.repeat(np.repeat(dn, f, axis=0), f, axis=1)
             br = r["block_row"] * raster.BLOCK_GROUND_M // 10 - top
             bc = r["block_col"] * raster.BLOCK_GROUND_M // 10 - left
-            y0, y1 = max(br, 0), min(br + dn.shape[0], size)
-            x0, x1 = max(bc, 0), min(bc + dn.shape[1], size)
+            y0, y1 = max(br, 0), min(br + dn.shape[0], high)
+            x0, x1 = max(bc, 0), min(bc + dn.shape[1], wide)
             if y0 >= y1 or x0 >= x1:
                 continue
             piece = dn[y0 - br:y1 - br, x0 - bc:x1 - bc]
@@ -122,36 +135,30 @@ def _assemble(size: int, with_arrays: bool, invalid_classes, cloud_classes):
                 off = r["add_offset"] or 0
                 val = (piece + off) / q if q else np.full(piece.shape, np.nan)
                 bands[r["band"]][y0:y1, x0:x1] = np.where(bad, np.nan, val)
-        present = scl >= 0
-        n_invalid = int((~present | np.isin(scl, invalid)).sum())
-        n_cloud = int(np.isin(scl, cloud).sum())
-        nodata_any = np.zeros((size, size), dtype=bool)
-        out = {"product_name": [first["product_name"]], "patch_row": [pr], "patch_col": [pc],
-               "epsg": [first["epsg"]], "origin_x": [first["origin_x"]], "origin_y": [first["origin_y"]],
-               "n_invalid": [n_invalid], "n_cloud": [n_cloud]}
+
+        def cut(pixels: np.ndarray) -> np.ndarray:
+            """One row of pixels per patch."""
+            return pixels.reshape(n_rows, size, n_cols, size).swapaxes(1, 2).reshape(n_rows * n_cols, size * size)
+
+        n = n_rows * n_cols
+        classes, nodata_any = cut(scl), np.zeros((n, size * size), dtype=bool)
+        out = {c: [first[c]] * n for c in ("product_name", "epsg", "origin_x", "origin_y")}
+        out |= {"patch_row": first_row + np.arange(n) // n_cols, "patch_col": first_col + np.arange(n) % n_cols,
+                "n_invalid": ((classes < 0) | np.isin(classes, invalid)).sum(axis=1), "n_cloud": np.isin(classes, cloud).sum(axis=1)}
+        starts = pa.array(np.arange(n + 1) * size * size, pa.int32())
         for b in PATCH_BANDS:
-            a = bands[b].astype(np.float32)
+            a = cut(bands[b]).astype(np.float32)
             nan = np.isnan(a)
             nodata_any |= nan
-            v = a[~nan].astype(np.float64)
-            out[f"{b.lower()}_n"] = [float(v.size)]
-            out[f"{b.lower()}_s1"] = [float(v.sum())]
-            out[f"{b.lower()}_s2"] = [float((v * v).sum())]
+            v = np.where(nan, 0, a).astype(np.float64)
+            out |= {f"{b.lower()}_n": (~nan).sum(axis=1).astype(np.float64), f"{b.lower()}_s1": v.sum(axis=1), f"{b.lower()}_s2": (v * v).sum(axis=1)}
             if with_arrays:
-                flat = a.ravel()
-                out[b.lower()] = [pa.array(flat, type=pa.float32(), mask=np.isnan(flat))]
-        out["n_nodata_any"] = [int(nodata_any.sum())]
+                out[b.lower()] = pa.ListArray.from_arrays(starts, pa.array(a.ravel(), type=pa.float32(), mask=nan.ravel()))
+        out["n_nodata_any"] = nodata_any.sum(axis=1)
         if with_arrays:
-            flat = scl.ravel()
-            out["scl"] = [pa.array(flat, type=pa.int16(), mask=flat < 0)]
-        arrays = []
-        for fld in fields:
-            col = out[fld.name]
-            if fld.name in ("b04", "b08", "b11", "b12", "scl"):
-                arrays.append(pa.ListArray.from_arrays(pa.array([0, len(col[0])], pa.int32()), col[0]))
-            else:
-                arrays.append(pa.array(col, type=_ARROW_TYPES[type(fld.dataType)]))
-        return pa.Table.from_arrays(arrays, names=[f.name for f in fields])
+            out["scl"] = pa.ListArray.from_arrays(starts, pa.array(classes.ravel(), type=pa.int16(), mask=classes.ravel() < 0))
+        return pa.table([out[f.name] if isinstance(out[f.name], pa.Array) else pa.array(out[f.name], type=_ARROW_TYPES[type(f.dataType)]) for f in fields],
+                        names=[f.name for f in fields])
 
     return fn, schema
 
@@ -162,7 +169,7 @@ def assemble_patches(blocks: DataFrame, grids: DataFrame, xml: DataFrame, size:
     """One row per whole patch of every usable product, with quality counts and band moments."""
     routed = _routed_blocks(blocks, grids, xml, size)
     fn, schema = _assemble(size, with_arrays, invalid_classes, cloud_classes)
-    return routed.groupBy(*PATCH_KEY).applyInArrow(fn, schema)
+    return routed.groupBy("product_name", "area_row", "area_col").applyInArrow(fn, schema)
 
 
 def _patch_bbox(size: int):
@@ -176,20 +183,24 @@ def _patch_bbox(size: int):
                    F.greatest(*[p["lon"] for p in pts]), F.greatest(*[p["lat"] for p in pts]))
 
 
-def make_patches(assembled: DataFrame, size: int = DEFAULT_PATCH_SIZE) -> DataFrame:
-    """Patch rows with stacked reflectance bands, classification, date, tile and WGS84 box."""
+def make_patches(assembled: DataFrame, size: int = DEFAULT_PATCH_SIZE, others=()) -> DataFrame:
+    """Patch rows with stacked reflectance bands, classification, date, tile and WGS84 box, and the columns ``others``."""
     return assembled.select(
         "product_name", names.mgrs_tile(F.col("product_name")).alias("tile_id"),
         names.sensing_date(F.col("product_name")).alias("acquisition_date"), "patch_row", "patch_col",
         "b04", "b08", "b11", "b12", F.col("scl").cast("array<tinyint>").alias("scl"),
-        _patch_bbox(size).alias("bbox"))
+        _patch_bbox(size).alias("bbox"), *others)
+
+
+def _is_kept(size: int):
+    return F.col("n_invalid") * 5 <= F.lit(size * size)
 
 
 def patch_quality(assembled: DataFrame, size: int = DEFAULT_PATCH_SIZE,
                   nodata_tolerance: float | None = None) -> DataFrame:
     """Cloud and valid shares per patch; kept when at most one fifth of pixels are invalid."""
     n = size * size
-    kept = F.col("n_invalid") * 5 <= F.lit(n)
+    kept = _is_kept(size)
     if nodata_tolerance is not None:
         kept = kept & (F.col("n_nodata_any") / F.lit(float(n)) <= F.lit(float(nodata_tolerance)))
     return assembled.select(
@@ -227,6 +238,14 @@ def spatial_split(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float
         *PATCH_KEY, "cell_x", "cell_y", "split")
 
 
+def kept_and_split(assembled: DataFrame, size: int = DEFAULT_PATCH_SIZE, cell_m: float = 10000.0, ratios=SPLIT_RATIOS) -> DataFrame:
+    """The rows of ``make_patches`` that ``patch_quality`` keeps, with their ``spatial_split``, in one pass and without moving any pixels."""
+    found = with_split(assembled.where(_is_kept(size)), size, cell_m, ratios).where("within_cell")
+    placed = ["cell_x", "cell_y", "split"]
+    rows = make_patches(found, size, placed)
+    return rows.select(*PATCH_KEY, *[c for c in rows.columns if c not in PATCH_KEY])
+
+
 def overlap_groups(kept: DataFrame, size: int = DEFAULT_PATCH_SIZE) -> DataFrame:
     """Connected components of patches whose footprints overlap with positive area (same EPSG).
 

@@ -76,11 +76,7 @@ def write_patches(split_patches: DataFrame, out_path: str, run_id: str) -> DataF
 
 def _split_with_bands(spark, data_dir, size, cell_m):
     t = Tables(spark, data_dir)
-    a = patches.assemble_patches(t.band_blocks, t.band_grids, t.product_xml, size, True).checkpoint()
-    kept = a.join(patches.patch_quality(a, size).filter("kept").select(*patches.PATCH_KEY),
-                  patches.PATCH_KEY, "left_semi")
-    split = patches.spatial_split(kept, size, cell_m)
-    return patches.make_patches(a, size).join(split, patches.PATCH_KEY)
+    return patches.kept_and_split(patches.assemble_patches(t.band_blocks, t.band_grids, t.product_xml, size, True), size, cell_m)
 
 
 def patch_write(spark: SparkSession, data_dir: str, size: int = SIZE, cell_m: float = 10000.0,

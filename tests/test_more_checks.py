@@ -167,3 +167,19 @@ def test_mosaic_days_equal_counting_small_squares(spark):
         squares = [(x / 4, y / 4) for x in range(x0, x1) for y in range(y0, y1)]
         covered = sum(any(b[0] <= x < b[2] and b[1] <= y < b[3] for b in days[name, day]) for x, y in squares)
         assert n == len(days[name, day]) and math.isclose(coverage, covered / len(squares), abs_tol=1e-12)
+
+
+def test_sparse_products_are_cut_into_patches_in_seconds(spark):
+    import time
+
+    from orbitlake.operators import patches
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    name = t.product_xml.selectExpr("min(product_name)").first()[0]
+    blocks = t.band_blocks.filter(F.col("product_name") == name)
+    side = 250
+    grids = spark.createDataFrame([(name, "B04", 32719, 400_000.0, 7_000_000.0, 10, side * 24, side * 24)],
+                                  "product_name string, band string, epsg int, origin_x double, origin_y double, res_m int, width int, height int")
+    start = time.monotonic()
+    assert patches.assemble_patches(blocks, grids, t.product_xml, 24).select(*patches.PATCH_KEY).distinct().count() == side * side
+    assert time.monotonic() - start < 15
