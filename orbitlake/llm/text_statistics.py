@@ -67,6 +67,12 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         fn, f"id long, {', '.join(f'{c} long' for c in COUNTS)}, shares array<double>")
 
 
+def labelled_rows(statistics: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The shares and label (0 or 1) of every labelled row with words; labels that are null or neither 0 nor 1 teach nothing."""
+    known = labels.select(F.col("doc_id").cast("bigint").alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    return statistics.where("n_words > 0").join(known, "id").select("shares", "label")
+
+
 def labelled_sample(statistics: DataFrame, labels: DataFrame, label: str, rows: int, condition=None) -> tuple[np.ndarray, np.ndarray]:
     """At most ``rows`` labelled rows, the same ones in every run: a matrix of their shares and their labels (0 or 1).
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orbitlake.llm import chat_expansion, decontamination, filter_cascade, html_content, isolation_rules, lexicon_bpe
-from orbitlake.llm import near_duplicates, personal_data, quality_discriminant, repeated_passages
+from orbitlake.llm import near_duplicates, personal_data, quality_discriminant, repeated_passages, text_statistics
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, id string, label int"
@@ -299,3 +299,16 @@ def test_quality_verdicts_on_held_out_rows(spark, sf001, docs, empty):
     assert {r.doc_id for r in isolation_rules.judge(docs, none).where("kept").collect()} == {5, 6, 7, 8, 9, 10}
     assert {r.score for r in quality_discriminant.score_quality(docs, none).collect()} == {0.0, 0.5}
     assert isolation_rules.judge(empty, labels).count() == quality_discriminant.score_quality(empty, labels).count() == 0
+
+
+def test_every_labelled_row_counts_for_the_quality_rules(spark):
+    # Shares made up for the test: all good rows are alike but one in 1,000, and each row must reach a leaf.
+    rows = spark.range(50_000).select(F.array(*[F.when(F.col("id") % 1_000 == 0, 0.9).otherwise(0.1)] * len(text_statistics.SHARES)).alias("shares"), F.lit(1).alias("label"))
+    seen = []
+    weigh = isolation_rules.IsolationForest.weigh
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(isolation_rules.IsolationForest, "weigh", lambda self, good: (seen.append(good), weigh(self, good))[1])
+        forest, limit = isolation_rules.grow(rows)
+    assert (seen[0].sum(axis=1) == 50_000).all() and 0 < limit <= 1
+    common, rare = forest.score(np.array([[0.1] * len(text_statistics.SHARES), [0.9] * len(text_statistics.SHARES)]))
+    assert common < rare
