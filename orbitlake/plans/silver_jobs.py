@@ -30,26 +30,28 @@ def config_hash_column(config: dict) -> F.Column:
     return F.sha2(F.lit(json.dumps(config, sort_keys=True, separators=(",", ":"))), 256)
 
 
+def calibrated_blocks(blocks: DataFrame, xml: DataFrame) -> DataFrame:
+    """Every product's optical blocks as ``reflectance``, and its SCL blocks unchanged, with their classes in ``dn``."""
+    refl = raster.reflectance(blocks, raster.product_metadata(xml))
+    scl = raster.distinct_blocks(blocks.filter(F.col("band") == "SCL"))
+    return refl.unionByName(scl, allowMissingColumns=True)
+
+
 def write_silver(blocks: DataFrame, grids: DataFrame, xml: DataFrame, out_dir: str) -> DataFrame:
     """Store reflectance and SCL blocks of every product whose QA succeeds, then append QA rows.
 
-    Rasters go to ``reflectance`` and ``scl`` tables partitioned by product, replacing only
-    the partitions of the products written; the QA table is appended after the rasters.
-    Returns per product: status and the number of block rows written.
+    Rasters go to the table ``blocks`` partitioned by product, replacing only the partitions of the products
+    written. All bands of a product lie together, as creating files takes most of the time where products are small.
+    The QA table is appended after the rasters. Returns per product: status and the number of block rows written.
     """
     qa = raster.scene_qa(blocks, grids, xml).checkpoint()
     ok = qa.filter(F.col("status") == "success").select("product_name")
-    refl = raster.reflectance(blocks, raster.product_metadata(xml)).join(ok, "product_name", "left_semi")
-    scl = raster.distinct_blocks(blocks.filter(F.col("band") == "SCL")).join(ok, "product_name", "left_semi")
-    cell = ["block_row", "block_col"]
-    sinks.overwrite_partitions(refl, os.path.join(out_dir, "reflectance"), ["product_name"],
-                               sort_by=["band", *cell])
-    sinks.overwrite_partitions(scl, os.path.join(out_dir, "scl"), ["product_name"], sort_by=cell)
+    sinks.overwrite_partitions(calibrated_blocks(blocks, xml).join(ok, "product_name", "left_semi"),
+                               os.path.join(out_dir, "blocks"), ["product_name"], sort_by=["band", "block_row", "block_col"])
     qa.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(out_dir, "qa"))
-    spark = blocks.sparkSession
-    written = (spark.read.parquet(os.path.join(out_dir, "reflectance")).select("product_name")
-               .unionByName(spark.read.parquet(os.path.join(out_dir, "scl")).select("product_name"))
-               .groupBy("product_name").agg(F.count(F.lit(1)).alias("n")))
+    # The same rows are counted with a hash in place of their pixels, which is quicker than listing and opening every file.
+    hashed = blocks.withColumn("dn", F.when(F.col("dn").isNotNull(), F.array(F.xxhash64("dn"))))
+    written = calibrated_blocks(hashed, xml).groupBy("product_name").agg(F.count(F.lit(1)).alias("n"))
     return qa.select("product_name", "status").join(written, "product_name", "left").select(
         "product_name", "status",
         F.when(F.col("status") == "success", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))

@@ -1,10 +1,11 @@
+import glob
 import math
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from orbitlake.operators import catalog, selection
+from orbitlake.operators import catalog, raster, selection
 from orbitlake.plans import bronze_jobs as bj, catalog_jobs as cj, gold_jobs as gj, silver_jobs as sj
 from orbitlake.sources.tables import Tables
 from tests.oracle import assert_matches_sql, duck_rows
@@ -84,6 +85,28 @@ def test_silver_write_counts_blocks(spark, sf001):
         assert r["blocks_written"] == (n.get(name, 0) if r["status"] == "success" else 0)
 
 
+def test_silver_write_keeps_the_bands_of_a_product_together(spark, sf0001, tmp_path):
+    out, t = str(tmp_path), Tables(spark, sf0001)
+    written = {r.product_name: r.blocks_written for r in sj.silver_write(spark, sf0001, out).collect() if r.blocks_written}
+    assert written and len(glob.glob(f"{out}/**/product_name=*/*.parquet", recursive=True)) == len(written)
+
+    def same_rows(a, b):
+        return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    stored = spark.read.parquet(f"{out}/blocks")
+    ok = F.col("product_name").isin(list(written))
+    refl = raster.reflectance(t.band_blocks, raster.product_metadata(t.product_xml)).where(ok)
+    assert same_rows(stored.where("band != 'SCL'").select(refl.columns), refl)
+    scl = t.band_blocks.where(ok & (F.col("band") == "SCL")).distinct()
+    assert same_rows(stored.where("band = 'SCL'").select(scl.columns), scl)
+
+    # a later run with fewer blocks of one product replaces that product alone
+    one = F.col("product_name") == min(written)
+    sj.write_silver(t.band_blocks.where(one & (F.col("band") == "SCL")), t.band_grids.where(one), t.product_xml.where(one), out)
+    again = {r.product_name: r["count"] for r in spark.read.parquet(f"{out}/blocks").groupBy("product_name").count().collect()}
+    assert again == written | {min(written): scl.where(one).count()}
+
+
 def test_patch_write_counts_match_split(spark, sf001):
     size = 24
     written = gj.patch_write(spark, sf001, size=size).collect()
